@@ -1,0 +1,19 @@
+"""Size-checked broadcasting.
+
+A side is broadcast only after counting it against a row limit, so a table that grows with the
+data falls back to a shuffle join instead of overrunning executor memory.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count broadcast without question; the full public suffix list is about 10,000.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def small_side(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``row_limit`` rows, else ``df`` for a shuffle join."""
+    n = df.limit(row_limit + 1).count()
+    return F.broadcast(df) if n <= row_limit else df

@@ -20,7 +20,6 @@ from html.parser import HTMLParser
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -193,7 +192,7 @@ def _in_pager(row: Node, table: Node) -> bool:
     return False
 
 
-def _cells(row: Node) -> list[str]:
+def row_cells(row: Node) -> list[str]:
     return [c.text() for c in row.elements() if c.tag in ("td", "th")]
 
 
@@ -224,14 +223,14 @@ def direct_grid_rows(table: Node) -> list[Node]:
     return rows
 
 
-def _table(page: Page, match) -> Node | None:
+def find_table(page: Page, match) -> Node | None:
     for n in page.all:
         if n.tag == "table" and n.get("id") and match(n.get("id")):
             return n
     return None
 
 
-_TEXT_FIELDS: dict[str, tuple[str | None, tuple[str, ...], tuple[str, ...]]] = {
+TEXT_FIELDS: dict[str, tuple[str | None, tuple[str, ...], tuple[str, ...]]] = {
     # column: (tag, attributes checked, attribute endings) - the detail page's field elements.
     "raw_application_number": ("span", ("id", "name"), ("txtAppNr",)),
     "raw_registration_number": ("span", ("id", "name"), ("txtRegNr",)),
@@ -249,7 +248,7 @@ _TEXT_FIELDS: dict[str, tuple[str | None, tuple[str, ...], tuple[str, ...]]] = {
 }
 
 # Child ``div.data`` of an element whose id ends with one of these.
-_DATA_FIELDS: dict[str, tuple[str | None, tuple[str, ...]]] = {
+DATA_FIELDS: dict[str, tuple[str | None, tuple[str, ...]]] = {
     "raw_characters": (None, ("_divTMName",)),
     "raw_feature": ("div", ("ctrlTM_divTMType", "ctrlIRD_divTMNature")),
     "raw_transliteration": (None, ("_divTransliteration",)),
@@ -287,9 +286,9 @@ PAGE_SCHEMA = StructType(
             ArrayType(StructType([StructField("text", StringType()), StructField("href", StringType())])),
         ),
         StructField("pager_span", StringType()),
-        *[StructField(c, StringType()) for c in _TEXT_FIELDS],
+        *[StructField(c, StringType()) for c in TEXT_FIELDS],
         StructField("raw_status", StringType()),
-        *[StructField(c, StringType()) for c in _DATA_FIELDS],
+        *[StructField(c, StringType()) for c in DATA_FIELDS],
         *[StructField(g, _CELL_GRID) for g in _PARTY_GRIDS],
         StructField("documents", _CELL_GRID),
         StructField("doc_links", ArrayType(StringType())),
@@ -368,17 +367,17 @@ def extract_page(html: str | None) -> dict:
 
     if not tabs:
         return out
-    for col, (tag, attrs, suffixes) in _TEXT_FIELDS.items():
+    for col, (tag, attrs, suffixes) in TEXT_FIELDS.items():
         out[col] = page.field(tag, attrs, suffixes)
     out["raw_status"] = _status(page)
-    for col, (tag, suffixes) in _DATA_FIELDS.items():
+    for col, (tag, suffixes) in DATA_FIELDS.items():
         out[col] = page.data_child(suffixes, tag)
     for grid, match in _PARTY_GRIDS.items():
-        table = _table(page, match)
-        out[grid] = [_cells(r) for r in party_grid_rows(table)] if table is not None else []
-    docs = _table(page, lambda i: i == _DOCUMENTS_TABLE)
+        table = find_table(page, match)
+        out[grid] = [row_cells(r) for r in party_grid_rows(table)] if table is not None else []
+    docs = find_table(page, lambda i: i == _DOCUMENTS_TABLE)
     doc_rows = direct_grid_rows(docs) if docs is not None else []
-    out["documents"] = [_cells(r) for r in doc_rows]
+    out["documents"] = [row_cells(r) for r in doc_rows]
     links = []
     for r in doc_rows:
         href = None
@@ -391,8 +390,8 @@ def extract_page(html: str | None) -> dict:
                 break
         links.append(href)
     out["doc_links"] = links
-    hist = _table(page, lambda i: i == _HISTORY_TABLE)
-    out["histories"] = [_cells(r) for r in direct_grid_rows(hist)] if hist is not None else []
+    hist = find_table(page, lambda i: i == _HISTORY_TABLE)
+    out["histories"] = [row_cells(r) for r in direct_grid_rows(hist)] if hist is not None else []
     return out
 
 
@@ -437,11 +436,3 @@ def parse_pages(captures: DataFrame, keep: list[str] | None = None) -> DataFrame
         src = src.repartition(cores)
     out_schema = StructType([src.schema[k] for k in keep] + PAGE_SCHEMA.fields)
     return src.mapInArrow(lambda it: _extract_batches(it, keep), out_schema)
-
-
-def page_columns() -> list[str]:
-    return [f.name for f in PAGE_SCHEMA.fields]
-
-
-def col_or_empty(name: str):
-    return F.coalesce(F.col(name), F.array())

@@ -549,3 +549,60 @@ def export_failures(spark: SparkSession, folder: str) -> DataFrame:
     attempts = navs.select("id", "attempt", "request_id", "outcome", "content_location", "screenshot_location")
     out = art.failure_exports(attempts, _t(spark, folder, "artifact_files"))
     return out.select("request_id", "kind", "navigation_id", "attempt", "file_name", "bytes")
+
+
+# --- streams -------------------------------------------------------------------------------
+
+
+def stream_dedupe_requests(spark: SparkSession, folder: str, delay: str = "1 hour") -> DataFrame:
+    """Run the request queue through the streaming de-duplication and return what it emitted."""
+    from trademill.sources.tables import scratch_folder
+    from trademill.streaming import streams
+
+    work = scratch_folder(spark, "stream-requests")
+    schema = _t(spark, folder, "requests").schema
+    q = streams.start_request_dedupe(
+        spark, streams.one_file_glob(folder, "requests"), schema, f"{work}/out", f"{work}/checkpoint", delay
+    )
+    q.awaitTermination()
+    return spark.read.parquet(f"{work}/out").select("run_id", "unique_key", "case_number", "requested_at")
+
+
+def stream_navigations(
+    spark: SparkSession, folder: str, lateness: str = "1 day", timeout_seconds: int = 12_000
+) -> DataFrame:
+    """Run the event log through the streaming navigation fold and return the final rows."""
+    from trademill.sources.tables import scratch_folder
+    from trademill.streaming import streams
+
+    work = scratch_folder(spark, "stream-navigations")
+    schema = _t(spark, folder, "navigation_events").schema
+    suffixes = _t(spark, folder, "domain_suffixes")
+    q = streams.start_navigation_stream(
+        spark, streams.one_file_glob(folder, "navigation_events"), schema, f"{work}/out", f"{work}/checkpoint",
+        suffixes, lateness,
+    )
+    q.awaitTermination()
+    rows = streams.read_navigations(spark, f"{work}/out", suffixes, timeout_seconds)
+    return rows.select(
+        "id", "attempt", "outcome", "started_at", "ended_at", "url", "status_code", "landing_url", "redirected",
+        "exception_present",
+    )
+
+
+def stream_marks(spark: SparkSession, folder: str, clock=None) -> DataFrame:
+    """Run captures through the streaming marks build and return the final marks table."""
+    from trademill.sources.tables import scratch_folder
+    from trademill.streaming import streams
+
+    work = scratch_folder(spark, "stream-marks")
+    schema = _t(spark, folder, "captures").schema
+    q = streams.start_mark_stream(
+        spark, streams.one_file_glob(folder, "captures"), schema, f"{work}/marks", f"{work}/rejects",
+        f"{work}/checkpoint", _t(spark, folder, "image_fetches"), _t(spark, folder, "artifact_files"),
+        _t(spark, folder, "domain_suffixes"), json_folder=f"{work}/json", clock=clock,
+    )
+    q.awaitTermination()
+    return spark.read.parquet(f"{work}/marks").select(
+        "id", "navigation_id", "application_number", "collected_at", "name", "status_date", "application_date", "id_date"
+    )

@@ -27,3 +27,20 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``, if any."""
     value = spark.conf.get("spark.checkpoint.dir", None)
     return value or spark.sparkContext.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder for a job's own state and output under the shared checkpoint folder.
+
+    On a cluster the folder named in ``spark.checkpoint.dir`` is required; only a local-mode
+    session without one falls back to a new temporary folder on this machine.
+    """
+    import tempfile
+    import uuid
+
+    base = checkpoint_dir(spark)
+    if base is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for streaming jobs")
+        return tempfile.mkdtemp(prefix=f"{purpose}-")
+    return os.path.join(base, f"{purpose}-{uuid.uuid4().hex}")

@@ -420,3 +420,121 @@ def navigation_roots(events: DataFrame) -> DataFrame:
         if walkers.where("moving").isEmpty():
             break
     return walkers.select("id", F.col("cur").alias("root_id"), F.col("depth").cast("int").alias("depth"), "broken")
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) -----------------
+# Independent statements of the attempt views; tests compare the jobs with them.
+
+_ATTEMPT_PARTS_SQL = """
+ev AS (SELECT * REPLACE (CAST(coalesce(attempt, 0) AS SMALLINT) AS attempt) FROM navigation_events),
+starts AS (
+  SELECT * FROM ev WHERE kind = 'start'
+  QUALIFY row_number() OVER (PARTITION BY id, attempt ORDER BY seq) = 1),
+ends AS (
+  SELECT * FROM ev WHERE kind = 'end'
+  QUALIFY row_number() OVER (PARTITION BY id, attempt ORDER BY seq) = 1),
+excs AS (
+  SELECT * FROM ev WHERE kind = 'exception'
+  QUALIFY row_number() OVER (PARTITION BY id, attempt ORDER BY seq DESC) = 1)
+"""
+
+LABEL_ATTEMPTS_SQL = f"""
+WITH {_ATTEMPT_PARTS_SQL},
+n AS (
+  SELECT run_id, request_id, id, attempt,
+         CAST(row_number() OVER (PARTITION BY run_id, request_id ORDER BY ts, seq) - 1 AS INTEGER) AS number,
+         first_value(id) OVER (PARTITION BY run_id, request_id ORDER BY ts, seq) AS first_id
+  FROM starts)
+SELECT n.run_id, n.request_id, n.number, n.first_id, n.attempt,
+  CASE WHEN e.id IS NULL THEN NULL
+       WHEN e.outcome = 'Success' THEN 'Success'
+       WHEN e.outcome IN ('Retry', 'Failure') OR x.id IS NOT NULL THEN
+         CASE WHEN n.number < {DEFAULT_MAX_ATTEMPTS - 1} THEN 'Retry' ELSE 'Failure' END
+  END AS label
+FROM n LEFT JOIN ends e ON e.id = n.id AND e.attempt = n.attempt
+LEFT JOIN excs x ON x.id = n.id AND x.attempt = n.attempt
+"""
+
+RETRY_BACKLOG_SQL = f"""
+WITH {_ATTEMPT_PARTS_SQL},
+a AS (
+  SELECT s.run_id, s.request_id, s.id, s.attempt, s.url, s.user_data, e.outcome,
+         x.error.type AS etype, x.error.message AS emsg
+  FROM starts s LEFT JOIN ends e ON e.id = s.id AND e.attempt = s.attempt
+  LEFT JOIN excs x ON x.id = s.id AND x.attempt = s.attempt),
+last AS (SELECT * FROM a QUALIFY row_number() OVER (PARTITION BY run_id, request_id ORDER BY attempt DESC) = 1),
+cnt AS (SELECT run_id, request_id, count(DISTINCT attempt) AS attempts FROM a GROUP BY ALL)
+SELECT l.run_id, l.request_id, l.id, c.attempts, l.etype AS last_error_type, l.emsg AS last_error_message,
+       l.url, l.user_data
+FROM last l JOIN cnt c ON c.run_id = l.run_id AND c.request_id = l.request_id
+WHERE l.outcome = 'Failure'
+"""
+
+NAVIGATION_EXCEPTIONS_SQL = f"""
+WITH {_ATTEMPT_PARTS_SQL},
+k AS (SELECT DISTINCT id, attempt FROM ev)
+SELECT k.id, k.attempt, x.id IS NOT NULL AS exception_present, x.error.name AS exception_name,
+       x.error.type AS exception_type, x.error.message AS exception_message, x.error.stack AS exception_stack_trace
+FROM k LEFT JOIN excs x ON x.id = k.id AND x.attempt = k.attempt
+"""
+
+COLLECT_URLS_SQL = f"""
+WITH {_ATTEMPT_PARTS_SQL},
+u AS (
+  SELECT id, attempt, seq, label, url FROM ev WHERE kind = 'url'
+  QUALIFY row_number() OVER (PARTITION BY seq) = 1)
+SELECT s.id, s.attempt,
+  coalesce(list({{'label': u.label, 'url': u.url}} ORDER BY u.seq) FILTER (WHERE u.seq IS NOT NULL), []) AS collected_urls
+FROM starts s LEFT JOIN u ON u.id = s.id AND u.attempt = s.attempt
+GROUP BY s.id, s.attempt
+"""
+
+CRAWL_HEALTH_SQL = f"""
+WITH {_ATTEMPT_PARTS_SQL},
+a AS (
+  SELECT s.run_id, s.request_id, s.id, s.attempt, CAST(s.ts AT TIME ZONE 'UTC' AS DATE) AS day,
+         e.id IS NOT NULL AS has_end, e.outcome
+  FROM starts s LEFT JOIN ends e ON e.id = s.id AND e.attempt = s.attempt),
+last AS (
+  SELECT run_id, request_id, outcome AS last_outcome FROM a
+  QUALIFY row_number() OVER (PARTITION BY run_id, request_id ORDER BY attempt DESC) = 1),
+d AS (
+  SELECT a.day, count(*) AS attempts,
+    count(*) FILTER (WHERE a.outcome = 'Success') AS success,
+    count(*) FILTER (WHERE a.outcome = 'Retry') AS retry,
+    count(*) FILTER (WHERE a.outcome = 'Failure') AS failure,
+    count(*) FILTER (WHERE NOT a.has_end) AS open_attempts,
+    count(DISTINCT (a.run_id, a.request_id)) AS requests,
+    count(DISTINCT (a.run_id, a.request_id)) FILTER (WHERE l.last_outcome = 'Failure') AS failed_requests
+  FROM a JOIN last l ON l.run_id = a.run_id AND l.request_id = a.request_id
+  GROUP BY a.day),
+x AS (
+  SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, error.type AS t, count(DISTINCT seq) AS n
+  FROM ev WHERE kind = 'exception' AND error.type IS NOT NULL GROUP BY ALL),
+top AS (SELECT day, t AS top_error FROM x QUALIFY row_number() OVER (PARTITION BY day ORDER BY n DESC, t) = 1)
+SELECT d.day, d.attempts, d.success, d.retry, d.failure, d.open_attempts, d.requests, d.failed_requests,
+       top.top_error
+FROM d LEFT JOIN top ON top.day = d.day
+"""
+
+RESPONSE_ERRORS_SQL = f"""
+WITH {_ATTEMPT_PARTS_SQL},
+land AS (
+  SELECT id, attempt,
+    arg_max(status_code, seq) FILTER (WHERE status_code IS NOT NULL AND status_code <> 0) AS status_code,
+    arg_max(response_headers, seq) FILTER (WHERE response_headers IS NOT NULL) AS response_headers
+  FROM ev WHERE kind = 'landing' GROUP BY ALL),
+errs AS (
+  SELECT * FROM ev
+  WHERE kind = 'exception' AND error.type IN ('ResponseTimeoutError', 'ResponseStatusError', 'ResponseBodyError')
+  QUALIFY row_number() OVER (PARTITION BY seq) = 1)
+SELECT x.seq, x.id, x.attempt,
+  CASE x.error.type WHEN 'ResponseTimeoutError' THEN 'timeout' WHEN 'ResponseStatusError' THEN 'status'
+                    ELSE 'body' END AS kind,
+  x.error.message AS message, s.method, s.url,
+  CASE WHEN x.error.type <> 'ResponseTimeoutError' THEN coalesce(x.status_code, l.status_code) END AS status_code,
+  CASE WHEN x.error.type <> 'ResponseTimeoutError' THEN l.response_headers END AS response_headers,
+  CASE WHEN x.error.type <> 'ResponseTimeoutError' THEN x.response_body END AS response_body
+FROM errs x LEFT JOIN starts s ON s.id = x.id AND s.attempt = x.attempt
+LEFT JOIN land l ON l.id = x.id AND l.attempt = x.attempt
+"""

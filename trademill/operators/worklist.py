@@ -456,3 +456,99 @@ def coverage_records(captures: DataFrame, clock=None) -> DataFrame:
         F.lit(None).cast("timestamp").alias("updated_at"), F.col("reported").alias("records_count"),
         day.alias("earliest_date"), day.alias("latest_date"), F.col("page1_navigation").alias("navigation_id"),
     )
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) -----------------
+# Independent statements of what the request jobs return; tests compare the jobs with them.
+
+_TRIM = r"regexp_replace({0}, '^[\s\p{{Z}}\x{{FEFF}}]+|[\s\p{{Z}}\x{{FEFF}}]+$', '', 'g')"
+
+
+def _sql_clean(col: str) -> str:
+    return f"nullif({_TRIM.format(col)}, '')"
+
+
+DEDUPE_REQUESTS_SQL = """
+SELECT run_id, unique_key, case_number, seq, requested_at, filter_key, filter_strategy, start_date,
+       page_number, parent_id
+FROM requests
+QUALIFY row_number() OVER (PARTITION BY run_id, unique_key, case_number ORDER BY seq) = 1
+"""
+
+VALIDATE_REQUESTS_SQL = f"""
+WITH r AS (SELECT * FROM requests QUALIFY row_number() OVER (PARTITION BY seq ORDER BY seq) = 1),
+t AS (
+  SELECT seq, run_id, start_date, end_date, page_number,
+         {_sql_clean('office_code')} AS office, {_sql_clean('filter_strategy')} AS strategy,
+         {_sql_clean('filter_key')} AS fkey, {_sql_clean('case_number')} AS case_no
+  FROM r),
+v AS (
+  SELECT *, CASE
+    WHEN office IS NULL THEN 'missing office_code'
+    WHEN strategy IS NULL OR strategy NOT IN ('Day', 'DateRange', 'Value') THEN 'missing filter_strategy'
+    WHEN fkey IS NULL THEN 'missing filter_key'
+    WHEN (strategy = 'Day' AND start_date IS NULL)
+      OR (strategy = 'DateRange' AND (start_date IS NULL OR end_date IS NULL))
+      OR (strategy = 'Value' AND case_no IS NULL) THEN 'missing filter_value'
+  END AS reject_reason FROM t)
+SELECT seq, run_id, reject_reason,
+  CASE WHEN reject_reason IS NULL AND strategy IN ('Day', 'DateRange') THEN start_date END AS resolved_start,
+  CASE WHEN reject_reason IS NULL AND strategy = 'Day' THEN start_date
+       WHEN reject_reason IS NULL AND strategy = 'DateRange' THEN end_date END AS resolved_end,
+  CASE WHEN reject_reason IS NULL THEN CAST(coalesce(page_number, 1) AS INTEGER) END AS page_number
+FROM v
+"""
+
+KEY_REQUESTS_SQL = f"""
+WITH r AS (SELECT * FROM requests QUALIFY row_number() OVER (PARTITION BY seq ORDER BY seq) = 1),
+d AS (
+  SELECT *, CASE
+    WHEN contains(filter_key, 'Date') AND filter_strategy = 'DateRange' THEN
+      strftime(start_date, '%Y-%m-%d') || '_' || strftime(end_date, '%Y-%m-%d')
+    WHEN contains(filter_key, 'Date') THEN strftime(start_date, '%Y-%m-%d')
+    ELSE strftime(CAST(requested_at AT TIME ZONE 'UTC' AS DATE), '%Y-%m-%d')
+  END AS date_part FROM r)
+SELECT seq, run_id, CASE
+  WHEN {_sql_clean('office_code')} IS NULL OR {_sql_clean('filter_key')} IS NULL
+    OR {_sql_clean('filter_strategy')} IS NULL OR date_part IS NULL THEN NULL
+  ELSE office_code || '-' || filter_key || '-' || filter_strategy || '-' || date_part || '-'
+       || CAST(coalesce(page_number, 1) AS VARCHAR)
+END AS computed_key
+FROM d
+"""
+
+_DATE_KEYS_SQL = ", ".join(f"({i}, '{k}')" for i, k in enumerate(DATE_KEYS, start=1))
+
+RANGE_REQUESTS_SQL = f"""
+WITH a AS (
+  SELECT run_id,
+         CAST(try_strptime({_TRIM.format('start_arg')}, '%Y-%m-%d') AS DATE) AS s,
+         CAST(try_strptime({_TRIM.format('end_arg')}, '%Y-%m-%d') AS DATE) AS e
+  FROM crawl_runs),
+d AS (
+  SELECT run_id, s, unnest(generate_series(0, date_diff('day', s, e))) AS di
+  FROM a WHERE s IS NOT NULL AND e IS NOT NULL AND s <= e),
+k AS (SELECT * FROM (VALUES {_DATE_KEYS_SQL}) AS t(ki, filter_key))
+SELECT d.run_id, CAST(d.di * 7 + k.ki AS INTEGER) AS ordinal, k.filter_key, 'Day' AS filter_strategy,
+       CAST(d.s + CAST(d.di AS INTEGER) AS DATE) AS start_date, 1 AS page_number
+FROM d JOIN k ON TRUE
+"""
+
+DAY_REQUESTS_SQL = f"""
+WITH a AS (
+  SELECT run_id, lower({_sql_clean('key_arg')}) AS k,
+         CAST(try_strptime({_TRIM.format('start_arg')}, '%Y-%m-%d') AS DATE) AS s
+  FROM crawl_runs),
+k AS (SELECT * FROM (VALUES {_DATE_KEYS_SQL}) AS t(ki, filter_key))
+SELECT a.run_id, 'MY' AS office_code, k.filter_key, 'Day' AS filter_strategy, a.s AS start_date, 1 AS page_number
+FROM a JOIN k ON a.k = lower(k.filter_key)
+WHERE a.s IS NOT NULL
+"""
+
+CASE_REQUESTS_SQL = f"""
+SELECT run_id, 'MY' AS office_code, 'CaseNumber' AS filter_key, 'Value' AS filter_strategy,
+       {_sql_clean('case_arg')} AS case_number, CAST(started_at AT TIME ZONE 'UTC' AS DATE) AS request_date,
+       1 AS page_number
+FROM crawl_runs
+WHERE lower({_sql_clean('key_arg')}) = 'casenumber' AND {_sql_clean('case_arg')} IS NOT NULL
+"""

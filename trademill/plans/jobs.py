@@ -606,3 +606,26 @@ def stream_marks(spark: SparkSession, folder: str, clock=None) -> DataFrame:
     return spark.read.parquet(f"{work}/marks").select(
         "id", "navigation_id", "application_number", "collected_at", "name", "status_date", "application_date", "id_date"
     )
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) -----------------
+# Independent statements of the column jobs above; tests compare the jobs with them.
+
+_SQL_TRIM = r"nullif(regexp_replace({0}, '^[\s\p{{Z}}\x{{FEFF}}]+|[\s\p{{Z}}\x{{FEFF}}]+$', '', 'g'), '')"
+
+CLEAN_TEXT_SQL = "SELECT run_id, " + ", ".join(
+    f"{_SQL_TRIM.format(c)} AS {c}" for c in RUN_ARG_COLUMNS
+) + " FROM crawl_runs"
+
+FORMAT_DATES_SQL = """
+SELECT seq, strftime(start_date, '%Y-%m-%d') AS start_iso, strftime(start_date, '%d/%m/%Y') AS start_dmy,
+       strftime(requested_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%gZ') AS requested_iso
+FROM requests
+QUALIFY row_number() OVER (PARTITION BY seq) = 1
+"""
+
+SPLIT_TIMESTAMPS_SQL = """
+SELECT seq, date_trunc('second', ts) AS ts_second, CAST(epoch_ms(ts) % 1000 AS INTEGER) AS ts_ms
+FROM navigation_events
+QUALIFY row_number() OVER (PARTITION BY seq) = 1
+"""

@@ -74,10 +74,10 @@ def reachable_requests(requests: DataFrame, captures: DataFrame) -> DataFrame:
     while True:
         depth += 1
         step = (
-            frontier.join(edges, (frontier["run_id"] == edges["run_id"]) & (frontier["unique_key"] == edges["parent_key"]))
-            .select(edges["run_id"], F.col("child_key").alias("unique_key"), F.col("child_page").alias("page_number"))
-            .groupBy("run_id", "unique_key")
-            .agg(F.min("page_number").alias("page_number"))
+            frontier.select("run_id", F.col("unique_key").alias("parent_key"))
+            .join(edges, ["run_id", "parent_key"])
+            .groupBy("run_id", F.col("child_key").alias("unique_key"))
+            .agg(F.min("child_page").alias("page_number"))
         )
         new = step.join(reached, ["run_id", "unique_key"], "left_anti").withColumn("depth", F.lit(depth))
         new = _cut(new, folder)

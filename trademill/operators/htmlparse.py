@@ -73,10 +73,15 @@ class Node:
 
 
 class _TreeBuilder(HTMLParser):
+    """Builds the element tree; ``nodes`` lists elements in document order (creation order)
+    and ``by_tag`` the same per tag name, so lookups never walk the whole tree again."""
+
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = Node("#document", {}, None)
         self.stack = [self.root]
+        self.nodes: list[Node] = []
+        self.by_tag: dict[str, list[Node]] = {}
 
     def _open(self, tag: str, attrs: list[tuple[str, str | None]]) -> Node:
         # Cells and rows close an open sibling cell or row, as browsers do.
@@ -87,8 +92,13 @@ class _TreeBuilder(HTMLParser):
             while self.stack[-1].tag in ("td", "th", "tr") and len(self.stack) > 1:
                 self.stack.pop()
         parent = self.stack[-1]
-        node = Node(tag, {k: (v if v is not None else "") for k, v in attrs}, parent)
+        values = dict(attrs)
+        if None in values.values():
+            values = {k: (v if v is not None else "") for k, v in values.items()}
+        node = Node(tag, values, parent)
         parent.children.append(node)
+        self.nodes.append(node)
+        self.by_tag.setdefault(tag, []).append(node)
         return node
 
     def handle_starttag(self, tag, attrs):
@@ -110,10 +120,14 @@ class _TreeBuilder(HTMLParser):
 
 
 def parse_html(html: str) -> Node:
+    return _build(html).root
+
+
+def _build(html: str) -> _TreeBuilder:
     builder = _TreeBuilder()
     builder.feed(html)
     builder.close()
-    return builder.root
+    return builder
 
 
 def _is_white(ch: str) -> bool:
@@ -153,11 +167,17 @@ class Page:
     """Lookups over one parsed page."""
 
     def __init__(self, html: str):
-        self.root = parse_html(html)
-        self.all = list(self.root.iter())
+        built = _build(html)
+        self.root = built.root
+        self.all = built.nodes
+        self.by_tag = built.by_tag
+
+    def tagged(self, tag: str | None) -> list[Node]:
+        """Elements with this tag (all elements for None), in document order."""
+        return self.all if tag is None else self.by_tag.get(tag, [])
 
-    def find(self, pred, within: Node | None = None) -> list[Node]:
-        nodes = self.all if within is None else list(within.iter())
+    def find(self, pred, within: Node | None = None, tag: str | None = None) -> list[Node]:
+        nodes = self.tagged(tag) if within is None else list(within.iter())
         return [n for n in nodes if pred(n)]
 
     def first_visible(self, nodes: list[Node]) -> str | None:
@@ -169,16 +189,19 @@ class Page:
 
     def field(self, tag: str | None, attrs: tuple[str, ...], suffixes: tuple[str, ...]) -> str | None:
         def pred(n: Node) -> bool:
-            if tag is not None and n.tag != tag:
-                return False
-            return any(n.get(a).endswith(s) for a in attrs for s in suffixes if n.get(a))
+            for a in attrs:
+                value = n.attrs.get(a)
+                if value and value.endswith(suffixes):
+                    return True
+            return False
 
-        return self.first_visible(self.find(pred))
+        return self.first_visible(self.find(pred, tag=tag))
 
     def data_child(self, id_suffixes: tuple[str, ...], tag: str | None = None) -> str | None:
         nodes = []
-        for n in self.all:
-            if (tag is None or n.tag == tag) and any(n.get("id").endswith(s) for s in id_suffixes if n.get("id")):
+        for n in self.tagged(tag):
+            node_id = n.attrs.get("id")
+            if node_id and node_id.endswith(id_suffixes):
                 nodes.extend(c for c in n.elements() if c.tag == "div" and "data" in c.classes())
         return self.first_visible(nodes)
 
@@ -224,8 +247,9 @@ def direct_grid_rows(table: Node) -> list[Node]:
 
 
 def find_table(page: Page, match) -> Node | None:
-    for n in page.all:
-        if n.tag == "table" and n.get("id") and match(n.get("id")):
+    for n in page.tagged("table"):
+        table_id = n.attrs.get("id")
+        if table_id and match(table_id):
             return n
     return None
 
@@ -301,12 +325,12 @@ _HIT_ID = re.compile(r"lnkBtnCaseBrowser_(\d+)$")
 
 def _status(page: Page) -> str | None:
     primary = page.first_visible(
-        page.find(lambda n: n.tag == "span" and n.get("id").endswith("lblCurrentStatus"))
+        page.find(lambda n: n.get("id").endswith("lblCurrentStatus"), tag="span")
     )
     if primary is not None:
         return primary
     # Fallback: the first div sibling after the parent of the status label.
-    for label in page.find(lambda n: n.tag == "label" and "_lblStatus" in n.get("id")):
+    for label in page.find(lambda n: "_lblStatus" in n.get("id"), tag="label"):
         parent = label.parent
         if parent is None or parent.parent is None:
             continue
@@ -326,15 +350,15 @@ def extract_page(html: str | None) -> dict:
     if not html:
         return out
     page = Page(html)
-    titles = page.find(lambda n: n.tag == "title")
+    titles = page.tagged("title")
     out["title"] = titles[0].text() if titles else None
 
-    dialogs = page.find(lambda n: n.tag == "div" and n.get("id") == "msgDialogModal")
+    dialogs = page.find(lambda n: n.get("id") == "msgDialogModal", tag="div")
     bodies = [b for d in dialogs for b in page.find(lambda n: "modal-body" in n.classes(), d)]
     if bodies:
         out["no_results_text"] = bodies[0].text()
     error = False
-    for header in page.find(lambda n: n.tag == "div" and "modal-header" in n.classes()):
+    for header in page.find(lambda n: "modal-header" in n.classes(), tag="div"):
         for t in page.find(lambda n: n.tag == "h5" and "modal-title" in n.classes(), header):
             if strip_white(t.text()) == "Error":
                 error = True
@@ -343,18 +367,18 @@ def extract_page(html: str | None) -> dict:
         bodies = page.find(lambda n: "modal-body" in n.classes())
     out["dialog_message"] = bodies[0].text() if bodies else None
 
-    tabs = page.find(lambda n: n.tag == "div" and n.get("id") == "MainContent_divMainTab")
+    tabs = page.find(lambda n: n.get("id") == "MainContent_divMainTab", tag="div")
     out["main_tab_visible"] = any(visible_text(t) is not None for t in tabs)
 
     headers = page.find(lambda n: n.get("id").endswith("hdrNbItems") if n.get("id") else False)
     out["items_header"] = headers[0].text() if headers else None
 
     hits = []
-    for a in page.find(lambda n: n.tag == "a" and bool(_HIT_ID.search(n.get("id")))):
+    for a in page.find(lambda n: bool(_HIT_ID.search(n.get("id"))), tag="a"):
         hits.append({"n": int(_HIT_ID.search(a.get("id")).group(1)), "text": a.text()})
     out["hits_listed"] = hits
 
-    pager_rows = page.find(lambda n: n.tag == "tr" and "gridview_pager" in n.classes())
+    pager_rows = page.find(lambda n: "gridview_pager" in n.classes(), tag="tr")
     if pager_rows and not tabs:
         row = pager_rows[0]
         out["pager_links"] = [

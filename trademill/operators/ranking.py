@@ -5,6 +5,7 @@ range-partitions and sorts the rows across the cluster, numbers them inside each
 with ``monotonically_increasing_id`` (partition id in the high bits, row index in the low
 bits), and adds each partition's offset, computed from per-partition counts - a table with one
 row per partition, so its broadcast is bounded by the partition count, not by the data.
+The numbered rows are read twice (counts, then ranks), so they are materialized once.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trademill.sources.tables import materialize
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -22,6 +25,7 @@ def global_rank(df: DataFrame, order: list[Column | str], rank_col: str = "rank"
     ordered = ordered.withColumns(
         {"__part": F.shiftright("__mid", 33), "__idx": F.col("__mid").bitwiseAND(F.lit(_LOW_BITS))}
     )
+    ordered = materialize(ordered)
     counts = ordered.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = counts.select("__part", (F.sum("__n").over(before) - F.col("__n")).alias("__offset"))

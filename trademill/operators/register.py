@@ -200,8 +200,10 @@ def status_changes(marks: DataFrame) -> DataFrame:
     """Each change of published status between consecutive observations of an application.
 
     Observations are windowed per application *and day*, so a much-watched application is
-    spread over many tasks; the first row of each day compares against the last observation
-    of the application's previous day, found from a per-day ``max_by`` (one row per key-day).
+    spread over many tasks. Inside a day, each row compares with the row before it. Across
+    days, only each day's first and last rows (at most two per application and day) are
+    windowed per application, and a day's first row compares with the previous day's last.
+    Both parts read the same shuffle, which Spark reuses.
     """
     obs = marks.where(F.col("application_number").isNotNull()).select(
         *REGISTER_KEY,
@@ -211,15 +213,22 @@ def status_changes(marks: DataFrame) -> DataFrame:
         utc_date(F.col("collected_at")).alias("day"),
     )
     in_day = Window.partitionBy(*REGISTER_KEY, "day").orderBy("collected_at", "id")
-    obs = obs.withColumn("prev", F.lag(F.struct("id", "status")).over(in_day))
-    day_last = obs.groupBy(*REGISTER_KEY, "day").agg(
-        F.max_by(F.struct("id", "status"), F.struct("collected_at", "id")).alias("last")
+    rows = obs.select(
+        "*",
+        F.lag(F.struct("id", "status")).over(in_day).alias("prev"),
+        F.lead("id").over(in_day).alias("next_id"),
     )
-    by_day = Window.partitionBy(*REGISTER_KEY).orderBy("day")
-    day_prev = day_last.select(*REGISTER_KEY, "day", F.lag("last").over(by_day).alias("prev_day"))
-    joined = obs.join(day_prev, [*REGISTER_KEY, "day"])
-    prev = F.coalesce(F.col("prev"), F.col("prev_day"))
-    return joined.where(prev.isNotNull() & ~prev["status"].eqNullSafe(F.col("status"))).select(
+    within = rows.where(F.col("prev").isNotNull())
+    edges = rows.where(F.col("prev").isNull() | F.col("next_id").isNull())
+    across = Window.partitionBy(*REGISTER_KEY).orderBy("collected_at", "id")
+    first_rows = edges.withColumn("prev_edge", F.lag(F.struct("id", "status")).over(across)).where(
+        F.col("prev").isNull() & F.col("prev_edge").isNotNull()
+    )
+    changes = within.select(*REGISTER_KEY, "id", "collected_at", "status", "prev").unionByName(
+        first_rows.select(*REGISTER_KEY, "id", "collected_at", "status", F.col("prev_edge").alias("prev"))
+    )
+    prev = F.col("prev")
+    return changes.where(~prev["status"].eqNullSafe(F.col("status"))).select(
         *REGISTER_KEY,
         F.col("id").alias("to_id"),
         prev["id"].alias("from_id"),
@@ -230,22 +239,23 @@ def status_changes(marks: DataFrame) -> DataFrame:
 
 
 def applicant_portfolios(register: DataFrame) -> DataFrame:
-    """Per applicant (name, country): register marks held, distinct classes, first filing."""
+    """Per applicant (name, country): register marks held, distinct classes, first filing.
+
+    One pass: each mark is exploded by applicant and then by class (a handful each), and a
+    single aggregation counts distinct marks and classes.
+    """
     held = (
         register.select("id", "application_date", "classifications", F.explode("applicants").alias("a"))
         .where(F.col("a.name").isNotNull())
-        .select(F.col("a.name").alias("name"), F.col("a.country").alias("country"), "id", "application_date", "classifications")
-    )
-    marks = held.groupBy("name", "country").agg(
-        F.count_distinct("id").alias("marks"), F.min("application_date").alias("first_filed")
-    )
-    classes = (
-        held.select("name", "country", F.explode("classifications.nice_class").alias("nice_class"))
-        .groupBy("name", "country")
-        .agg(F.count_distinct("nice_class").alias("classes"))
+        .select(
+            F.col("a.name").alias("name"), F.col("a.country").alias("country"), "id", "application_date",
+            F.explode_outer("classifications.nice_class").alias("nice_class"),
+        )
     )
-    return marks.join(classes, [marks["name"].eqNullSafe(classes["name"]), marks["country"].eqNullSafe(classes["country"])], "left").select(
-        marks["name"], marks["country"], "marks", F.coalesce(F.col("classes"), F.lit(0)).cast("bigint").alias("classes"), "first_filed"
+    return held.groupBy("name", "country").agg(
+        F.count_distinct("id").alias("marks"),
+        F.count_distinct("nice_class").alias("classes"),
+        F.min("application_date").alias("first_filed"),
     )
 
 

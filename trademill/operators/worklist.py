@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from trademill.functions.dates import format_iso_date
 from trademill.functions.text import clean
 from trademill.functions.timeutil import iso_midnight, utc_date
-from trademill.operators.pages import CAPTURE_KEY, label_pages, pager_links_of
+from trademill.operators.pages import CAPTURE_KEY, label_pages
 from trademill.operators.htmlparse import parse_pages
 
 OFFICE = "MY"
@@ -256,12 +256,28 @@ def _parsed_listing(captures: DataFrame) -> DataFrame:
 
 
 def child_requests_of(results: DataFrame) -> DataFrame:
-    """Requests for the pages linked from result pages (rows carrying pager columns)."""
-    links = pager_links_of(results)
-    base = results.select(
-        "navigation_id", "attempt", "run_id", "filter_key", "filter_strategy", "filter_value", "captured_at"
-    ).dropDuplicates(["navigation_id", "attempt"])
-    j = links.join(base, ["navigation_id", "attempt"])
+    """Requests for the pages linked from result pages (rows carrying pager columns).
+
+    The pager links are exploded next to the capture's own filter columns, so the result
+    pages are read once and never joined back to themselves.
+    """
+    current = F.coalesce(
+        F.nullif(F.regexp_extract(F.coalesce("pager_span", F.lit("")), r"(\d+)", 1), F.lit("")).try_cast("int"), F.lit(1)
+    )
+    link = F.col("link")
+    link_text = F.coalesce(link["text"], F.lit(""))
+    number = F.nullif(F.regexp_extract(F.coalesce(link["href"], F.lit("")), r"Page\$(\d+)", 1), F.lit("")).try_cast("int")
+    links = (
+        results.select(
+            "navigation_id", "attempt", "run_id", "filter_key", "filter_strategy", "filter_value", "captured_at",
+            current.alias("current_page"), F.explode("pager_links").alias("link"),
+        )
+        .where(~link_text.contains("<<") & ~link_text.contains(">>"))
+        .withColumn("linked_page", number)
+        .where(F.col("linked_page").isNotNull())
+        .drop("link")
+        .dropDuplicates(["navigation_id", "attempt", "linked_page"])
+    )
     dated = F.col("filter_strategy").isin("Day", "DateRange")
     start = F.when(dated, filter_day(F.col("filter_value")))
     end_text = F.regexp_extract(F.coalesce(F.col("filter_value"), F.lit("")), r"(\d{4}-\d{2}-\d{2})\D+(\d{4}-\d{2}-\d{2})", 2)
@@ -271,7 +287,7 @@ def child_requests_of(results: DataFrame) -> DataFrame:
         F.lit(OFFICE), F.col("filter_key"), F.col("filter_strategy"), start, F.coalesce(end, start),
         utc_date(F.col("captured_at")), F.col("linked_page"),
     )
-    return j.select(
+    return links.select(
         F.col("navigation_id").alias("parent_id"), "attempt", F.col("linked_page").alias("page_number"), "run_id",
         F.lit(OFFICE).alias("office_code"), "filter_key", "filter_strategy", start.alias("start_date"),
         case.alias("case_number"), key.alias("unique_key"),

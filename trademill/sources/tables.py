@@ -44,3 +44,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for streaming jobs")
         return tempfile.mkdtemp(prefix=f"{purpose}-")
     return os.path.join(base, f"{purpose}-{uuid.uuid4().hex}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for several readers: a checkpoint in the shared checkpoint folder
+    (which also cuts lineage), or, in a session without one, a cached copy."""
+    folder = checkpoint_dir(df.sparkSession)
+    if folder is not None:
+        df.sparkSession.sparkContext.setCheckpointDir(folder)
+        return df.checkpoint(eager=True)
+    cached = df.cache()
+    cached.count()
+    return cached

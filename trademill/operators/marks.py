@@ -276,7 +276,12 @@ def mark_columns(detail: DataFrame) -> DataFrame:
 
 def page_marks(captures: DataFrame) -> DataFrame:
     """Page-derived columns of every distinct detail capture that has an application number."""
-    return mark_columns(detail_pages(captures)).where(F.col("application_number").isNotNull())
+    return marks_of_details(detail_pages(captures))
+
+
+def marks_of_details(detail: DataFrame) -> DataFrame:
+    """Page-derived mark columns of parsed detail pages that have an application number."""
+    return mark_columns(detail).where(F.col("application_number").isNotNull())
 
 
 def clock_literal(clock: dt.datetime | str | None) -> Column:
@@ -315,7 +320,11 @@ def to_mark_table(df: DataFrame) -> DataFrame:
 
 def rejected_details(captures: DataFrame) -> DataFrame:
     """Detail captures without a visible application number, with the reason."""
-    d = detail_pages(captures)
+    return rejects_of_details(detail_pages(captures))
+
+
+def rejects_of_details(d: DataFrame) -> DataFrame:
+    """Parsed detail pages without a visible application number, with the reason."""
     return d.where(clean(F.col("raw_application_number")).isNull()).select(
         *CAPTURE_KEY,
         "run_id",
@@ -342,10 +351,21 @@ def build_marks(
     stored blob locations are left equi-joins; the stored defaults come last. ``id_month`` is
     the partition column.
     """
+    return build_marks_of_details(detail_pages(captures), fetches, files, suffixes, clock)
+
+
+def build_marks_of_details(
+    detail: DataFrame,
+    fetches: DataFrame,
+    files: DataFrame,
+    suffixes: DataFrame,
+    clock: dt.datetime | str | None = None,
+) -> DataFrame:
+    """``build_marks`` over already parsed detail pages."""
     from trademill.operators.artifacts import attach_artifacts, scan_artifacts
     from trademill.operators.images import attach_images, resolve_image_fetches
 
-    marks = page_marks(captures)
+    marks = marks_of_details(detail)
     marks = attach_images(marks, resolve_image_fetches(fetches))
     marks = attach_artifacts(marks, scan_artifacts(files))
     marks = add_mark_domains(marks, suffixes)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trademill.operators import register as reg
-from trademill.operators.ranking import global_rank
+from trademill.operators.ranking import global_rank, grouped_rank
 from trademill.plans import jobs
 
 
@@ -97,3 +97,28 @@ def test_class_counts_count_marks_once(spark):
     df = spark.createDataFrame(rows, "id string, classifications array<struct<nice_class:string,local_class:string,description:string>>")
     got = {r.nice_class: r.marks for r in reg.class_counts(df).collect()}
     assert got == {"1": 2, None: 1}
+
+
+def test_grouped_rank_splits_a_hot_group(spark):
+    # One group holds most rows; ranks must still run 1..n inside every group.
+    df = spark.range(0, 6000, numPartitions=9).select(
+        F.when(F.col("id") % 10 < 8, F.lit("hot")).otherwise((F.col("id") % 3).cast("string")).alias("g"),
+        ((F.col("id") * 7919) % 6000).alias("k"),
+    )
+    ranked = grouped_rank(df, ["g"], ["k"]).collect()
+    by_group = {}
+    for r in ranked:
+        by_group.setdefault(r.g, []).append((r.k, r.rank))
+    for rows in by_group.values():
+        rows.sort()
+        assert [rank for _, rank in rows] == list(range(1, len(rows) + 1))
+
+
+def test_paginate_matches_a_window(spark, marks):
+    register = reg.current_register(marks.drop("events"))
+    got = {(r.id, r.rank, r.page_number, r.position) for r in reg.paginate(register, size=3).collect()}
+    pdf = register.select("id", "office_code", "application_number", "application_date").toPandas()
+    pdf = pdf[pdf.application_date.notna()].sort_values(["application_date", "office_code", "application_number", "id"])
+    pdf["rank"] = pdf.groupby("application_date").cumcount() + 1
+    want = {(r.id, r.rank, (r.rank - 1) // 3 + 1, (r.rank - 1) % 3 + 1) for r in pdf.itertuples()}
+    assert got == want

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from trademill.functions.ids import mint_id
 from trademill.functions.timeutil import utc_date
 from trademill.operators.marks import clock_literal
-from trademill.operators.ranking import global_rank
+from trademill.operators.ranking import global_rank, grouped_rank
 
 REGISTER_KEY = ["office_code", "application_number"]
 
@@ -114,7 +114,8 @@ def search_case(register: DataFrame, number: str) -> DataFrame:
 def paginate(register: DataFrame, key: str = "ApplicationDate", size: int = 50, column: str | None = None) -> DataFrame:
     """Page number and position of every register hit of every day search of ``key``.
 
-    A search is one date value, so the window is partitioned by that date: a day's filings.
+    A search is one date value. Ranks come from ``grouped_rank``, so a date that holds a large
+    share of the register is still numbered across many tasks.
     """
     col = _search_column(key, column)
     if col == "priorities":
@@ -122,12 +123,12 @@ def paginate(register: DataFrame, key: str = "ApplicationDate", size: int = 50,
     else:
         rows = register.select("id", "office_code", "application_number", F.col(col).alias("search_day"))
     rows = rows.where(F.col("search_day").isNotNull())
-    w = Window.partitionBy("search_day").orderBy("office_code", "application_number", "id")
-    r = F.row_number().over(w)
-    return rows.select(
+    ranked = grouped_rank(rows, ["search_day"], ["office_code", "application_number", "id"])
+    r = F.col("rank")
+    return ranked.select(
         "id",
         "search_day",
-        r.cast("int").alias("rank"),
+        "rank",
         (F.floor((r - 1) / size) + 1).cast("int").alias("page_number"),
         (F.pmod(r - 1, F.lit(size)) + 1).cast("int").alias("position"),
     )

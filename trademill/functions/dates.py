@@ -21,8 +21,8 @@ from trademill.functions.timeutil import from_utc_wallclock, utc_format
 
 # Accepted whole-field date formats, tried in order.
 DEFAULT_DATE_FORMATS: tuple[str, ...] = ("yyyy-MM-dd", "d MMM yyyy", "d/M/yyyy")
-# Optional time parts after a date, tried in order.
-TIME_SUFFIXES: tuple[str, ...] = ("", " H:mm", " H:mm:ss")
+# Optional time after a date: nothing, ``H:mm`` or ``H:mm:ss`` (an optional pattern section).
+TIME_SUFFIX = "[ H:mm[:ss]]"
 
 # English month abbreviations, January first.
 MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
@@ -36,11 +36,7 @@ def _cleaned_date_text(text: Column) -> Column:
 def parse_wallclock(text: Column, formats: Sequence[str] = DEFAULT_DATE_FORMATS) -> Column:
     """Whole-text parse to a ``TIMESTAMP_NTZ`` wall-clock time, NULL when nothing fits."""
     t = _cleaned_date_text(text)
-    tries = [
-        F.try_to_timestamp(t, F.lit(fmt + suffix)).cast("timestamp_ntz")
-        for fmt in formats
-        for suffix in TIME_SUFFIXES
-    ]
+    tries = [F.try_to_timestamp(t, F.lit(fmt + TIME_SUFFIX)).cast("timestamp_ntz") for fmt in formats]
     return F.coalesce(*tries)
 
 

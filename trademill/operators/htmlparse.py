@@ -445,18 +445,31 @@ def _arrow_type(dt):
     raise TypeError(dt)
 
 
+def _scan_partitions(df: DataFrame) -> int | None:
+    """Partition count of a plain scan (scan, filter, project); None for anything else.
+
+    Only a plain scan is asked, since planning the partitions of a plan with shuffles under
+    adaptive execution would run those shuffles.
+    """
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    if any(word in plan for word in ("Aggregate", "Join", "Repartition", "Window", "Union", "Sort ")):
+        return None
+    return df.rdd.getNumPartitions()
+
+
 def parse_pages(captures: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Parse the ``html`` column of each row; keep the named columns next to the parsed ones.
 
-    The HTML column itself is dropped here, so nothing wide is shuffled later. When the input
-    arrives in fewer partitions than the cluster has cores (a single large row group, say), it
-    is spread round-robin first so the parse runs in parallel.
+    The HTML column itself is dropped here, so nothing wide is shuffled later. A large input
+    arrives in many file splits and is parsed where it is read. When a plain scan yields fewer
+    partitions than the session has cores (one big row group, say), the rows are first spread
+    round-robin so the parse still runs on every core.
     """
     keep = keep or [c for c in captures.columns if c not in ("html", "screenshot")]
     src = captures.select(*keep, "html")
-    spark = captures.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if src.rdd.getNumPartitions() < cores:
+    cores = captures.sparkSession.sparkContext.defaultParallelism
+    parts = _scan_partitions(src)
+    if parts is not None and parts < cores:
         src = src.repartition(cores)
     out_schema = StructType([src.schema[k] for k in keep] + PAGE_SCHEMA.fields)
     return src.mapInArrow(lambda it: _extract_batches(it, keep), out_schema)

@@ -106,3 +106,16 @@ def test_parent_chains(spark):
     assert got[ids[2]] == (ids[0], 2, False)
     assert got[ids[3]] == (ids[3], 0, True)
     assert got[ids[4]] == (ids[4], 0, True)
+
+
+def test_attempt_latency_per_day_and_outcome(spark):
+    rows = []
+    for a, secs in enumerate([10, 20, 30]):
+        rows += [
+            ev(10 * a + 1, "start", attempt=a, ts=T0 + dt.timedelta(minutes=a)),
+            ev(10 * a + 2, "end", attempt=a, outcome="Retry", ts=T0 + dt.timedelta(minutes=a, seconds=secs)),
+        ]
+    rows.append(ev(99, "start", attempt=5, ts=T0))
+    got = nav.attempt_latency(frame(spark, rows)).collect()
+    assert len(got) == 1
+    assert (got[0].outcome, got[0].attempts, got[0].median_ms) == ("Retry", 3, 20000)

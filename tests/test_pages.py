@@ -131,3 +131,11 @@ def test_result_hits_and_pager(spark):
     assert hits == [(1, 1, "TM1"), (2, 1, "TM2")]
     links = sorted((r.linked_page, r.current_page) for r in pager_links(df).collect())
     assert links == [(2, 1), (11, 1)]
+
+
+def test_duplicate_listings(spark):
+    from trademill.operators.pages import duplicate_listings
+
+    page = RESULTS.replace(">TM2<", "> TM1<")
+    got = [(r.case_text, r.times, r.positions) for r in duplicate_listings(captures(spark, [(page, None)])).collect()]
+    assert got == [("TM1", 2, [1, 2])]

@@ -122,3 +122,21 @@ def test_paginate_matches_a_window(spark, marks):
     pdf["rank"] = pdf.groupby("application_date").cumcount() + 1
     want = {(r.id, r.rank, (r.rank - 1) // 3 + 1, (r.rank - 1) % 3 + 1) for r in pdf.itertuples()}
     assert got == want
+
+
+def test_agent_workload_counts_each_value_once(spark):
+    party = "struct<name:string,identifier:string,address:string,country:string>"
+    rows = [
+        ("m1", dt.date(2020, 1, 1), [("A", None, None, None), ("B", None, None, None)], [("Agent", "AG1", None, None)],
+         [("1", None, "x"), ("2", None, "y")]),
+        ("m2", dt.date(2021, 1, 1), [("A", None, None, None)], [("Agent", "AG1", None, None), ("Agent", "AG1", None, None)],
+         [("2", None, "y")]),
+        ("m3", dt.date(2019, 1, 1), [], [("Other", None, None, None)], []),
+    ]
+    df = spark.createDataFrame(
+        rows,
+        f"id string, application_date date, applicants array<{party}>, representatives array<{party}>, "
+        "classifications array<struct<nice_class:string,local_class:string,description:string>>",
+    )
+    got = {(r.name, r.identifier): (r.marks, r.applicants, r.classes, r.latest_filed) for r in reg.agent_workload(df).collect()}
+    assert got == {("Agent", "AG1"): (2, 2, 2, dt.date(2021, 1, 1)), ("Other", None): (1, 0, 0, dt.date(2019, 1, 1))}

@@ -538,3 +538,20 @@ SELECT x.seq, x.id, x.attempt,
 FROM errs x LEFT JOIN starts s ON s.id = x.id AND s.attempt = x.attempt
 LEFT JOIN land l ON l.id = x.id AND l.attempt = x.attempt
 """
+
+
+def attempt_latency(events: DataFrame) -> DataFrame:
+    """Per UTC day of start and outcome: ended attempts, and the median and 95th percentile
+    of their duration from start to end event in milliseconds (approximate percentiles,
+    computed with bounded memory per group)."""
+    f = attempt_fields(fold_attempts(events)).where(F.col("has_end") & F.col("has_start"))
+    ms = F.unix_millis("end_ts") - F.unix_millis("start_ts")
+    return (
+        f.select(utc_date(F.col("start_ts")).alias("day"), "outcome", ms.alias("ms"))
+        .groupBy("day", "outcome")
+        .agg(
+            F.count(F.lit(1)).alias("attempts"),
+            F.percentile_approx("ms", 0.5).alias("median_ms"),
+            F.percentile_approx("ms", 0.95).alias("p95_ms"),
+        )
+    )

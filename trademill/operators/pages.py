@@ -178,3 +178,16 @@ def pager_links_of(results: DataFrame) -> DataFrame:
 def pager_links(captures: DataFrame) -> DataFrame:
     """Page numbers linked from each result page's pager, first and last arrows skipped."""
     return pager_links_of(result_pages(captures, ["pager_links", "pager_span"]))
+
+
+def duplicate_listings(captures: DataFrame) -> DataFrame:
+    """Result pages that list one case number more than once, with the positions it holds.
+
+    A page lists at most a page size of hits, so each group is small.
+    """
+    hits = result_positions(captures).where(F.col("case_text").isNotNull())
+    return (
+        hits.groupBy("navigation_id", "attempt", "page_number", "case_text")
+        .agg(F.count(F.lit(1)).alias("times"), F.sort_array(F.collect_list("position")).alias("positions"))
+        .where(F.col("times") > 1)
+    )

@@ -291,3 +291,48 @@ def merged_register(observations: DataFrame) -> DataFrame:
         F.count_distinct("id").alias("observations"),
     )
     return latest.select(*REGISTER_KEY, "m.id", "m.collected_at", "m.name", "observations")
+
+
+def agent_workload(register: DataFrame) -> DataFrame:
+    """Per representative (name, identifier): register marks, applicants served, classes, latest filing.
+
+    Each mark is exploded by agent and then once more by a tagged list of its applicants and
+    classes (applicants plus classes rows, not their product); one aggregation counts the
+    distinct values, map-side first, so an agent holding much of the register is not one hot task.
+    """
+    pair = "array<struct<k:string,v:string>>"
+    tagged = F.concat(
+        F.coalesce(F.transform("applicants", lambda a: F.struct(F.lit("a").alias("k"), a["name"].alias("v"))).cast(pair),
+                   F.array().cast(pair)),
+        F.coalesce(F.transform("classifications", lambda c: F.struct(F.lit("c").alias("k"), c["nice_class"].alias("v"))).cast(pair),
+                   F.array().cast(pair)),
+    )
+    rows = (
+        register.select("id", "application_date", tagged.alias("tagged"), F.explode("representatives").alias("r"))
+        .where(F.col("r.name").isNotNull())
+        .select(
+            F.col("r.name").alias("name"), F.col("r.identifier").alias("identifier"), "id", "application_date",
+            F.explode_outer("tagged").alias("t"),
+        )
+    )
+    return rows.groupBy("name", "identifier").agg(
+        F.count_distinct("id").alias("marks"),
+        F.count_distinct(F.when(F.col("t.k") == "a", F.col("t.v"))).alias("applicants"),
+        F.count_distinct(F.when(F.col("t.k") == "c", F.col("t.v"))).alias("classes"),
+        F.max("application_date").alias("latest_filed"),
+    )
+
+
+def image_coverage(marks: DataFrame) -> DataFrame:
+    """Per office and month of filing: register marks by the state of their image.
+
+    ``marks`` carries ``image_state`` (``attach_images``); the register keeps each
+    application's latest observation, so a later successful fetch counts.
+    """
+    register = current_register(marks)
+    month = F.date_format("application_date", "yyyy-MM")
+    return register.groupBy("office_code", month.alias("filed_month")).agg(
+        F.count(F.lit(1)).alias("marks"),
+        *[F.count(F.when(F.col("image_state") == s, 1)).alias(s) for s in
+          ("ok", "http_error", "exhausted", "pending", "no_fetch", "no_image")],
+    )

@@ -629,3 +629,36 @@ SELECT seq, date_trunc('second', ts) AS ts_second, CAST(epoch_ms(ts) % 1000 AS I
 FROM navigation_events
 QUALIFY row_number() OVER (PARTITION BY seq) = 1
 """
+
+
+# --- reports of the crawl team's own --------------------------------------------------------
+
+
+def agent_workload(spark: SparkSession, folder: str) -> DataFrame:
+    """Per representative: register marks, applicants served, classes and latest filing."""
+    m = _page_marks(spark, folder).withColumn("collected_at", id_time(F.col("id")))
+    register = reg.current_register(
+        m.select("id", "collected_at", "office_code", "application_number", "application_date", "applicants",
+                 "representatives", "classifications")
+    )
+    return reg.agent_workload(register)
+
+
+def duplicate_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Result pages listing one case number more than once."""
+    return pg.duplicate_listings(_t(spark, folder, "captures"))
+
+
+def attempt_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily attempt durations by outcome."""
+    return nav.attempt_latency(_t(spark, folder, "navigation_events"))
+
+
+def image_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Register marks per office and filing month by image state."""
+    m = _page_marks(spark, folder).withColumn("collected_at", id_time(F.col("id")))
+    m = img.attach_images(
+        m.select(*KEY3, "id", "collected_at", "office_code", "application_number", "application_date", "image_url"),
+        img.resolve_image_fetches(_t(spark, folder, "image_fetches")),
+    )
+    return reg.image_coverage(m.drop("image_url", "reproduction", "reproduction_content_type"))

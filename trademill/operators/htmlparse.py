@@ -419,16 +419,22 @@ def extract_page(html: str | None) -> dict:
     return out
 
 
+# Pages parsed per slice of an Arrow batch; bounds the Python memory of one parse step
+# (page text plus element trees) whatever batch size the session uses.
+PAGES_PER_SLICE = 500
+
+
 def _extract_batches(batches: Iterator[pa.RecordBatch], keep: list[str]) -> Iterator[pa.RecordBatch]:
     arrow_schema = pa.schema(
         [pa.field(f.name, _arrow_type(f.dataType)) for f in PAGE_SCHEMA.fields]
     )
     for batch in batches:
-        htmls = batch.column(batch.schema.get_field_index("html")).to_pylist()
-        rows = [extract_page(h) for h in htmls]
-        parsed = pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
-        cols = [batch.column(batch.schema.get_field_index(k)) for k in keep]
-        yield pa.RecordBatch.from_arrays(cols + parsed.columns, names=keep + arrow_schema.names)
+        for start in range(0, batch.num_rows, PAGES_PER_SLICE):
+            part = batch.slice(start, PAGES_PER_SLICE)
+            htmls = part.column(part.schema.get_field_index("html")).to_pylist()
+            parsed = pa.RecordBatch.from_pylist([extract_page(h) for h in htmls], schema=arrow_schema)
+            cols = [part.column(part.schema.get_field_index(k)) for k in keep]
+            yield pa.RecordBatch.from_arrays(cols + parsed.columns, names=keep + arrow_schema.names)
 
 
 def _arrow_type(dt):

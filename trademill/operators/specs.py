@@ -89,18 +89,20 @@ SPEC_OUTPUT = StructType(
 def _run(batches: Iterator[pa.RecordBatch], keep: list[str], specs: dict, default: dict) -> Iterator[pa.RecordBatch]:
     fields_t = pa.map_(pa.string(), pa.string())
     grids_t = pa.map_(pa.string(), pa.list_(pa.list_(pa.string())))
-    for batch in batches:
-        offices = batch.column(batch.schema.get_field_index("office_code")).to_pylist()
-        htmls = batch.column(batch.schema.get_field_index("html")).to_pylist()
-        out_f, out_g = [], []
-        for office, html in zip(offices, htmls):
-            f, g = extract_spec(html, specs.get(office, default))
-            out_f.append(list(f.items()))
-            out_g.append(list(g.items()))
-        cols = [batch.column(batch.schema.get_field_index(k)) for k in keep]
-        yield pa.RecordBatch.from_arrays(
-            cols + [pa.array(out_f, fields_t), pa.array(out_g, grids_t)], names=keep + ["fields", "grids"]
-        )
+    for whole in batches:
+        for start in range(0, whole.num_rows, hp.PAGES_PER_SLICE):
+            batch = whole.slice(start, hp.PAGES_PER_SLICE)
+            offices = batch.column(batch.schema.get_field_index("office_code")).to_pylist()
+            htmls = batch.column(batch.schema.get_field_index("html")).to_pylist()
+            out_f, out_g = [], []
+            for office, html in zip(offices, htmls):
+                f, g = extract_spec(html, specs.get(office, default))
+                out_f.append(list(f.items()))
+                out_g.append(list(g.items()))
+            cols = [batch.column(batch.schema.get_field_index(k)) for k in keep]
+            yield pa.RecordBatch.from_arrays(
+                cols + [pa.array(out_f, fields_t), pa.array(out_g, grids_t)], names=keep + ["fields", "grids"]
+            )
 
 
 def extract_with_specs(captures: DataFrame, specs: dict[str, dict] | None = None, marker: str | None = DETAIL_MARKER) -> DataFrame:

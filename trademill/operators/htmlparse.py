@@ -232,17 +232,23 @@ def party_grid_rows(table: Node) -> list[Node]:
 
 
 def direct_grid_rows(table: Node) -> list[Node]:
-    """Direct ``tbody`` rows of a document or history grid, without sorted-header rows."""
+    """Direct ``tbody`` rows of a document or history grid, without sorted-header rows.
+
+    Rows written straight under the table count as ``tbody`` rows, as a browser would place them.
+    """
+    candidates: list[Node] = []
+    for child in table.elements():
+        if child.tag == "tbody":
+            candidates.extend(r for r in child.elements() if r.tag == "tr")
+        elif child.tag == "tr":
+            candidates.append(child)
     rows = []
-    for body in table.elements():
-        if body.tag != "tbody":
+    for r in candidates:
+        if "gridview_pager" in r.classes():
             continue
-        for r in body.elements():
-            if r.tag != "tr" or "gridview_pager" in r.classes():
-                continue
-            if any(d.tag == "th" and "headersorteddown" in d.classes() for d in r.iter()):
-                continue
-            rows.append(r)
+        if any(d.tag == "th" and "headersorteddown" in d.classes() for d in r.iter()):
+            continue
+        rows.append(r)
     return rows
 
 

@@ -66,3 +66,32 @@ def enrich_domains(
 ) -> DataFrame:
     """Add host and registrable domain columns for a URL column."""
     return add_domain(df.withColumn(host_out, url_host(F.col(url_col))), host_out, suffixes, domain_out)
+
+
+# Reference SQL (DuckDB): host and registrable domain of every distinct URL of the event log and
+# the captures. ``{urls}`` is replaced by a relation with a ``url`` column.
+HOST_SQL = (
+    r"nullif(lower(regexp_extract(coalesce({u}, ''), "
+    r"'^[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)', 1)), '')"
+)
+
+DOMAINS_SQL = r"""
+WITH u AS (SELECT DISTINCT url FROM ({urls}) WHERE url IS NOT NULL),
+h AS (SELECT url, {host} AS host FROM u),
+parts AS (SELECT DISTINCT host, string_split(host, '.') AS p FROM h
+          WHERE host IS NOT NULL AND NOT regexp_matches(host, '^\d{{1,3}}(\.\d{{1,3}}){{3}}$') AND NOT starts_with(host, '[')),
+cand AS (SELECT host, p, j, array_to_string(list_slice(p, len(p) - j + 1, len(p)), '.') AS s
+         FROM parts, range(1, 64) AS r(j) WHERE j <= len(p)),
+sfx AS (SELECT DISTINCT lower(trim(suffix)) AS s FROM domain_suffixes WHERE trim(suffix) <> ''),
+best AS (SELECT host, any_value(p) AS p, max(j) AS j FROM cand JOIN sfx USING (s) GROUP BY host)
+SELECT h.url, h.host,
+  CASE WHEN b.j IS NULL THEN h.host
+       WHEN b.j >= len(b.p) THEN h.host
+       ELSE array_to_string(list_slice(b.p, len(b.p) - b.j, len(b.p)), '.') END AS domain
+FROM h LEFT JOIN best b ON b.host = h.host
+"""
+
+
+def domains_sql(urls: str) -> str:
+    """The reference statement over a relation ``urls`` with a ``url`` column."""
+    return DOMAINS_SQL.format(urls=urls, host=HOST_SQL.format(u="url"))

@@ -555,3 +555,83 @@ def attempt_latency(events: DataFrame) -> DataFrame:
             F.percentile_approx("ms", 0.95).alias("p95_ms"),
         )
     )
+
+_LANDING_FOLD_SQL = """
+land AS (
+  SELECT id, attempt,
+    arg_max(status_code, seq) FILTER (WHERE status_code IS NOT NULL AND status_code <> 0) AS status_code,
+    arg_max(response_headers, seq) FILTER (WHERE response_headers IS NOT NULL) AS response_headers,
+    arg_max(remote_address, seq) FILTER (WHERE coalesce(remote_address, '') <> '') AS remote_address,
+    arg_max(remote_port, seq) FILTER (WHERE remote_port IS NOT NULL AND remote_port <> 0) AS remote_port,
+    arg_max(security_details, seq) FILTER (WHERE security_details IS NOT NULL) AS security_details,
+    arg_max(url, seq) FILTER (WHERE coalesce(url, '') <> '') AS landing_url
+  FROM ev WHERE kind = 'landing' GROUP BY ALL)
+"""
+
+
+def _landings_sql() -> str:
+    from trademill.functions.domains import domains_sql
+
+    return f"""
+WITH {_ATTEMPT_PARTS_SQL}, {_LANDING_FOLD_SQL},
+base AS (
+  SELECT s.id, s.attempt, s.url AS start_url, l.status_code, l.response_headers, l.remote_address, l.remote_port,
+         l.security_details, l.landing_url
+  FROM starts s LEFT JOIN land l ON l.id = s.id AND l.attempt = s.attempt),
+dom AS ({domains_sql("SELECT landing_url AS url FROM base")})
+SELECT b.id, b.attempt, b.status_code, b.response_headers, b.remote_address, b.remote_port, b.security_details,
+       b.landing_url, d.host AS landing_host, d.domain AS landing_domain,
+       b.landing_url IS NOT NULL AND b.landing_url IS DISTINCT FROM b.start_url AS redirected
+FROM base b LEFT JOIN dom d ON d.url = b.landing_url
+"""
+
+
+def _endings_sql() -> str:
+    from trademill.functions.domains import domains_sql
+
+    return f"""
+WITH {_ATTEMPT_PARTS_SQL}, {_LANDING_FOLD_SQL},
+base AS (
+  SELECT e.id, e.attempt, e.outcome, date_trunc('second', e.ts) AS ended_at,
+         CAST(epoch_ms(e.ts) % 1000 AS INTEGER) AS ended_at_ms, e.title, e.content_location, e.screenshot_location,
+         CASE WHEN e.url IS NOT NULL AND e.url IS DISTINCT FROM l.landing_url THEN e.url ELSE l.landing_url END
+           AS landing_url,
+         s.url AS start_url
+  FROM ends e LEFT JOIN land l ON l.id = e.id AND l.attempt = e.attempt
+  LEFT JOIN starts s ON s.id = e.id AND s.attempt = e.attempt),
+dom AS ({domains_sql("SELECT landing_url AS url FROM base")})
+SELECT b.id, b.attempt, b.outcome, b.ended_at, b.ended_at_ms, b.title, b.content_location, b.screenshot_location,
+       b.landing_url, d.host AS landing_host, d.domain AS landing_domain,
+       b.landing_url IS NOT NULL AND b.landing_url IS DISTINCT FROM b.start_url AS redirected
+FROM base b LEFT JOIN dom d ON d.url = b.landing_url
+"""
+
+
+NAVIGATION_LANDINGS_SQL = _landings_sql()
+NAVIGATION_ENDINGS_SQL = _endings_sql()
+
+
+def _starts_sql() -> str:
+    from trademill.functions.domains import domains_sql
+
+    kept = ", ".join(f"'{k}'" for k in PROXY_KEYS)
+    dropped = ", ".join(f"'{k}'" for k in NON_TAG_KEYS)
+    return f"""
+WITH {_ATTEMPT_PARTS_SQL},
+base AS (
+  SELECT id, attempt, parent_id, session_id, method, url, office_code, request_headers,
+    CASE WHEN proxy IS NOT NULL THEN map_from_entries(list_filter(map_entries(proxy), lambda e: e.key IN ({kept}))) END
+      AS request_proxy,
+    map_from_entries(
+      list_filter(map_entries(coalesce(user_data, MAP {{}})), lambda e: e.key NOT IN ({dropped}))
+      || [{{'key': 'requestId', 'value': request_id}}]) AS tags,
+    date_trunc('second', ts) AS started_at, CAST(epoch_ms(ts) % 1000 AS INTEGER) AS started_at_ms
+  FROM starts),
+dom AS ({domains_sql("SELECT url FROM base")})
+SELECT b.id, b.attempt, b.parent_id, b.session_id, b.method, b.url, d.host, d.domain, b.office_code,
+       b.request_headers, b.request_proxy, b.tags, b.started_at, b.started_at_ms
+FROM base b LEFT JOIN dom d ON d.url = b.url
+"""
+
+
+NAVIGATION_STARTS_SQL = _starts_sql()

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trademill.functions.dates import format_dmy, format_iso_date, format_iso_timestamp, find_date_in_text, parse_date_text
-from trademill.functions.domains import enrich_domains
+from trademill.functions.domains import domains_sql, enrich_domains
 from trademill.functions.ids import id_day, id_folder, id_time, mint_id
 from trademill.functions.text import clean
 from trademill.operators import artifacts as art
@@ -662,3 +662,5 @@ def image_coverage(spark: SparkSession, folder: str) -> DataFrame:
         img.resolve_image_fetches(_t(spark, folder, "image_fetches")),
     )
     return reg.image_coverage(m.drop("image_url", "reproduction", "reproduction_content_type"))
+
+ENRICH_DOMAINS_SQL = domains_sql("SELECT url FROM navigation_events UNION ALL SELECT url FROM captures")

@@ -61,3 +61,25 @@ def time_ids(df: DataFrame, id_col: str = "id") -> DataFrame:
     """Add ``id_time``, ``id_day`` and ``id_folder`` recovered from an id column."""
     c = F.col(id_col)
     return df.withColumns({"id_time": id_time(c), "id_day": id_day(c), "id_folder": id_folder(c)})
+
+
+# Reference SQL (DuckDB): time, day and folder of every navigation id, and the id minted from
+# the first start event's time and seq.
+TIME_IDS_SQL = f"""
+WITH ids AS (
+  SELECT id, arg_min(ts, seq) FILTER (WHERE kind = 'start') AS ts, min(seq) FILTER (WHERE kind = 'start') AS seq
+  FROM navigation_events WHERE id IS NOT NULL GROUP BY id),
+t AS (
+  SELECT *, CAST(list_sum(list_transform(range(10), lambda i:
+           (instr('{CROCKFORD}', upper(substr(id, i + 1, 1))) - 1) * CAST(pow(32, 9 - i) AS BIGINT))) AS BIGINT) AS ms,
+         epoch_ms(ts) AS start_ms
+  FROM ids)
+SELECT id, make_timestamp(ms * 1000) AS id_time, CAST(make_timestamp(ms * 1000) AS DATE) AS id_day,
+       strftime(make_timestamp(ms * 1000), '%Y%m%d') AS id_folder,
+       CASE WHEN ts IS NOT NULL THEN
+         array_to_string(list_transform(range(10), lambda i:
+           substr('{CROCKFORD}', CAST((start_ms // CAST(pow(32, 9 - i) AS BIGINT)) % 32 AS INTEGER) + 1, 1)), '')
+         || upper(substr(sha256(CAST(seq AS VARCHAR)), 1, 16))
+       END AS minted
+FROM t
+"""

@@ -568,3 +568,66 @@ SELECT run_id, 'MY' AS office_code, 'CaseNumber' AS filter_key, 'Value' AS filte
 FROM crawl_runs
 WHERE lower({_sql_clean('key_arg')}) = 'casenumber' AND {_sql_clean('case_arg')} IS NOT NULL
 """
+
+_RUN_ARGS_SQL = f"""
+a AS (
+  SELECT run_id, started_at, lower({_sql_clean('key_arg')}) AS k, {_sql_clean('case_arg')} AS case_no,
+         CAST(try_strptime({_TRIM.format('start_arg')}, '%Y-%m-%d') AS DATE) AS s,
+         CAST(try_strptime({_TRIM.format('end_arg')}, '%Y-%m-%d') AS DATE) AS e,
+         CAST(started_at AT TIME ZONE 'UTC' AS DATE) AS today
+  FROM crawl_runs),
+k AS (SELECT * FROM (VALUES {_DATE_KEYS_SQL}) AS t(ki, filter_key))
+"""
+
+PLAN_RUN_REQUESTS_SQL = f"""
+WITH {_RUN_ARGS_SQL},
+r AS (
+  SELECT a.*, CASE
+    WHEN k = 'casenumber' AND case_no IS NOT NULL THEN 1
+    WHEN k IN (SELECT lower(filter_key) FROM k) AND s IS NOT NULL THEN 2
+    WHEN s IS NOT NULL AND e IS NOT NULL THEN 3
+    ELSE 4 END AS rule
+  FROM a),
+sweep AS (
+  SELECT run_id, CASE WHEN rule = 3 THEN s ELSE today END AS s0, CASE WHEN rule = 3 THEN e ELSE today END AS e0
+  FROM r WHERE rule IN (3, 4)),
+days AS (SELECT run_id, s0, unnest(generate_series(0, date_diff('day', s0, e0))) AS di FROM sweep WHERE s0 <= e0),
+rows AS (
+  SELECT run_id, 1 AS ordinal, 'CaseNumber' AS filter_key, 'Value' AS filter_strategy, CAST(NULL AS DATE) AS start_date,
+         case_no AS case_number, today AS key_day FROM r WHERE rule = 1
+  UNION ALL
+  SELECT r.run_id, 1, k.filter_key, 'Day', r.s, NULL, r.s FROM r JOIN k ON r.k = lower(k.filter_key) WHERE r.rule = 2
+  UNION ALL
+  SELECT d.run_id, CAST(d.di * 7 + k.ki AS INTEGER), k.filter_key, 'Day', CAST(d.s0 + CAST(d.di AS INTEGER) AS DATE), NULL,
+         CAST(d.s0 + CAST(d.di AS INTEGER) AS DATE)
+  FROM days d JOIN k ON TRUE)
+SELECT run_id, CAST(ordinal AS INTEGER) AS ordinal, 'MY' AS office_code, filter_key, filter_strategy, start_date,
+       case_number, 1 AS page_number,
+       'MY-' || filter_key || '-' || filter_strategy || '-' || strftime(key_day, '%Y-%m-%d') || '-1' AS unique_key
+FROM rows
+"""
+
+MISSING_DAYS_SQL = f"""
+WITH {_RUN_ARGS_SQL},
+seeds AS (
+  SELECT a.run_id, k.filter_key, CAST(a.s + CAST(di AS INTEGER) AS DATE) AS start_date
+  FROM (SELECT *, unnest(generate_series(0, date_diff('day', s, e))) AS di FROM a
+        WHERE s IS NOT NULL AND e IS NOT NULL AND s <= e) a JOIN k ON TRUE),
+ev AS (SELECT * REPLACE (CAST(coalesce(attempt, 0) AS SMALLINT) AS attempt) FROM navigation_events),
+st AS (SELECT * FROM ev WHERE kind = 'start' QUALIFY row_number() OVER (PARTITION BY id, attempt ORDER BY seq) = 1),
+en AS (SELECT * FROM ev WHERE kind = 'end' QUALIFY row_number() OVER (PARTITION BY id, attempt ORDER BY seq) = 1),
+done AS (
+  SELECT DISTINCT st.run_id, st.user_data['filterKey'] AS f_key, st.user_data['filterStrategy'] AS f_strategy,
+         coalesce(st.user_data['pageNumber'], '1') AS f_page, st.user_data['filterValue'] AS f_value
+  FROM st JOIN en ON en.id = st.id AND en.attempt = st.attempt WHERE en.outcome = 'Success'),
+tried AS (
+  SELECT DISTINCT run_id, user_data['filterKey'] AS f_key, user_data['filterStrategy'] AS f_strategy,
+         coalesce(user_data['pageNumber'], '1') AS f_page, user_data['filterValue'] AS f_value
+  FROM ev WHERE kind = 'start')
+SELECT s.run_id, s.filter_key, s.start_date,
+  EXISTS (SELECT 1 FROM tried t WHERE t.run_id = s.run_id AND t.f_key = s.filter_key AND t.f_strategy = 'Day'
+          AND t.f_page = '1' AND t.f_value = strftime(s.start_date, '%Y-%m-%d') || 'T00:00:00.000Z') AS tried
+FROM seeds s
+WHERE NOT EXISTS (SELECT 1 FROM done d WHERE d.run_id = s.run_id AND d.f_key = s.filter_key AND d.f_strategy = 'Day'
+                  AND d.f_page = '1' AND d.f_value = strftime(s.start_date, '%Y-%m-%d') || 'T00:00:00.000Z')
+"""

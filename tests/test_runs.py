@@ -72,3 +72,13 @@ def test_coverage_copies_import_back(spark, tiny, scratch):
     )
     cols = ["id", "collected_at", "source", "office_code", "updated_at", "records_count", "earliest_date", "latest_date"]
     assert sorted(map(norm, back.select(*cols).collect())) == sorted(map(norm, rows.select(*cols).collect()))
+
+
+def test_failure_export_writes_named_files(spark, small, scratch):
+    out = os.path.join(scratch, "failures")
+    runs.run_export_failures(spark, small, out)
+    want = jobs.export_failures(spark, small).collect()
+    written = sorted(os.listdir(out)) if os.path.isdir(out) else []
+    assert written == sorted(r.file_name for r in want)
+    for r in want:
+        assert os.path.getsize(os.path.join(out, r.file_name)) == r.bytes

@@ -538,7 +538,8 @@ def navigation_roots(spark: SparkSession, folder: str) -> DataFrame:
 def mark_lineage(spark: SparkSession, folder: str) -> DataFrame:
     """The attempt that produced each mark, with its parent."""
     marks = _page_marks(spark, folder).select("id", "navigation_id")
-    navs = nav.build_navigations(_t(spark, folder, "navigation_events"), _t(spark, folder, "domain_suffixes"))
+    # The finished attempts, as the navigations table holds them; only ids and times are needed.
+    navs = nav.attempt_fields(nav.fold_attempts(_t(spark, folder, "navigation_events"))).where("has_end")
     return nav.mark_lineage(marks, navs)
 
 

@@ -92,3 +92,23 @@ def test_utc_text_round_trip(spark):
     assert got[3:] == [None, None]
     back = one_col(spark, [dt.datetime(2024, 1, 19, 15, 47, 19, 132000)], iso_millis, "timestamp")
     assert back == ["2024-01-19T15:47:19.132Z"]
+
+
+def test_utc_results_do_not_depend_on_the_session_zone(spark):
+    # 4 Nov 2018 01:00-02:00 happens twice in Los Angeles; UTC results must not move.
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        df = spark.createDataFrame([("4/11/2018 9:09",), ("4/11/2018 8:09",)], "v string")
+        out = df.select(
+            F.unix_micros(parse_timestamp_text(F.col("v"))).alias("us"),
+            iso_millis(parse_timestamp_text(F.col("v"))).alias("iso"),
+            parse_date_text(F.col("v")).alias("d"),
+        ).collect()
+        assert [r.us for r in out] == [1541322540000000, 1541318940000000]
+        assert [r.iso for r in out] == ["2018-11-04T09:09:00.000Z", "2018-11-04T08:09:00.000Z"]
+        assert [r.d for r in out] == [dt.date(2018, 11, 4)] * 2
+        back = df.select(F.unix_micros(parse_utc_timestamp(F.lit("2018-11-04 09:09:00"))).alias("us")).first().us
+        assert back == 1541322540000000
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

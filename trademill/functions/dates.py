@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trademill.functions.text import WHITE, clean
-from trademill.functions.timeutil import from_utc_wallclock, utc_format
+from trademill.functions.timeutil import parse_as_utc, utc_date, utc_format
 
 # Accepted whole-field date formats, tried in order.
 DEFAULT_DATE_FORMATS: tuple[str, ...] = ("yyyy-MM-dd", "d MMM yyyy", "d/M/yyyy")
@@ -33,21 +33,16 @@ def _cleaned_date_text(text: Column) -> Column:
     return F.when(F.upper(t) == F.lit("N/A"), F.lit(None).cast("string")).otherwise(t)
 
 
-def parse_wallclock(text: Column, formats: Sequence[str] = DEFAULT_DATE_FORMATS) -> Column:
-    """Whole-text parse to a ``TIMESTAMP_NTZ`` wall-clock time, NULL when nothing fits."""
+def parse_timestamp_text(text: Column, formats: Sequence[str] = DEFAULT_DATE_FORMATS) -> Column:
+    """A UTC instant from a whole field (date with optional ``H:mm`` or ``H:mm:ss``), read as
+    UTC whatever the session time zone; NULL when blank, N/A or unreadable."""
     t = _cleaned_date_text(text)
-    tries = [F.try_to_timestamp(t, F.lit(fmt + TIME_SUFFIX)).cast("timestamp_ntz") for fmt in formats]
-    return F.coalesce(*tries)
+    return F.coalesce(*[parse_as_utc(t, fmt + TIME_SUFFIX) for fmt in formats])
 
 
 def parse_date_text(text: Column, formats: Sequence[str] = DEFAULT_DATE_FORMATS) -> Column:
     """A date from a whole field, by the accepted formats; NULL when blank, N/A or unreadable."""
-    return F.to_date(parse_wallclock(text, formats))
-
-
-def parse_timestamp_text(text: Column, formats: Sequence[str] = DEFAULT_DATE_FORMATS) -> Column:
-    """A UTC instant from a whole field (date with optional ``H:mm`` or ``H:mm:ss``)."""
-    return from_utc_wallclock(parse_wallclock(text, formats))
+    return utc_date(parse_timestamp_text(text, formats))
 
 
 def clean_dates(df: DataFrame, cols: Iterable[str], formats: Sequence[str] = DEFAULT_DATE_FORMATS) -> DataFrame:

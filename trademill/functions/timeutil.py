@@ -11,19 +11,40 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
 def utc_wallclock(ts: Column) -> Column:
-    """The UTC wall-clock time of an instant, as ``TIMESTAMP_NTZ``."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
+    """The UTC wall-clock time of an instant, as ``TIMESTAMP_NTZ``.
+
+    Computed from epoch microseconds, so it is exact in every session time zone, including
+    the repeated hour when daylight saving ends.
+    """
+    micros = F.unix_micros(ts)
+    days = F.floor(micros / F.lit(_MICROS_PER_DAY))
+    seconds = ((micros - days * F.lit(_MICROS_PER_DAY)) / F.lit(1_000_000)).cast("decimal(18,6)")
+    return _epoch_ntz() + F.make_dt_interval(days.cast("int"), F.lit(0), F.lit(0), seconds)
 
 
 def from_utc_wallclock(ntz: Column) -> Column:
-    """The instant whose UTC wall-clock time is ``ntz`` (a ``TIMESTAMP_NTZ``)."""
-    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), ntz).cast("timestamp")
+    """The instant whose UTC wall-clock time is ``ntz`` (a ``TIMESTAMP_NTZ``), exactly."""
+    days = F.datediff(F.to_date(ntz), F.lit("1970-01-01").cast("date")).cast("long")
+    of_day = (
+        F.hour(ntz).cast("long") * 3_600_000_000
+        + F.minute(ntz).cast("long") * 60_000_000
+        + F.date_format(ntz, "ss").cast("long") * 1_000_000
+        + F.date_format(ntz, "SSSSSS").cast("long")
+    )
+    return F.timestamp_micros(days * F.lit(_MICROS_PER_DAY) + of_day)
 
 
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of an instant."""
-    return F.to_date(utc_wallclock(ts))
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int"))
 
 
 def utc_format(ts: Column, pattern: str) -> Column:
@@ -46,6 +67,12 @@ def iso_midnight(d: Column) -> Column:
     return F.concat(F.date_format(d, "yyyy-MM-dd"), F.lit("T00:00:00.000Z"))
 
 
+def parse_as_utc(text: Column, pattern: str) -> Column:
+    """Read zone-less text as UTC: the text gets an explicit ``+0000`` offset, so no session
+    time zone (or daylight-saving gap or overlap) is involved. NULL when it does not fit."""
+    return F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(pattern + " Z"))
+
+
 def parse_utc_timestamp(text: Column) -> Column:
     """Read timestamp text as UTC: ISO with optional fraction and ``Z`` or offset, or
     ``yyyy-MM-dd HH:mm:ss``. Unreadable text gives NULL, never an error."""
@@ -57,10 +84,10 @@ def parse_utc_timestamp(text: Column) -> Column:
         F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")),
     )
     local = F.coalesce(
-        F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSS")),
-        F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ss")),
-        F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss.SSS")),
-        F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss")),
-        F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSS")),
+        parse_as_utc(t, "yyyy-MM-dd'T'HH:mm:ss.SSS"),
+        parse_as_utc(t, "yyyy-MM-dd'T'HH:mm:ss"),
+        parse_as_utc(t, "yyyy-MM-dd HH:mm:ss.SSS"),
+        parse_as_utc(t, "yyyy-MM-dd HH:mm:ss"),
+        parse_as_utc(t, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"),
     )
-    return F.coalesce(zoned, from_utc_wallclock(local.cast("timestamp_ntz")))
+    return F.coalesce(zoned, local)

@@ -1,0 +1 @@
+"""Column functions: Unicode trimming, dates, time-sortable ids, domains and UTC helpers."""

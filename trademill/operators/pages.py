@@ -16,6 +16,9 @@ from trademill.operators.htmlparse import parse_pages
 CAPTURE_KEY = ["navigation_id", "attempt", "position"]
 NO_RESULTS_TEXT = "Your search returned no results"
 DETAIL_MARKER = "MainContent_divMainTab"
+# A page labelled results carries the hit-count header and one labelled no_results carries the
+# message dialog, so pages with neither text cannot be listings and are never parsed for them.
+LISTING_MARKERS = ("hdrNbItems", "msgDialogModal")
 
 _HITS_RE = r"(\d+(?:,\d{3})*)"
 
@@ -122,10 +125,19 @@ def extract_pages(captures: DataFrame) -> DataFrame:
     return detail_pages(captures).select(*CAPTURE_KEY, *DETAIL_COLUMNS)
 
 
+def listing_candidates(captures: DataFrame) -> DataFrame:
+    """Captures that can be result or no-results pages (a substring test in the scan stage)."""
+    html = F.coalesce(F.col("html"), F.lit(""))
+    cond = None
+    for marker in LISTING_MARKERS:
+        cond = html.contains(marker) if cond is None else cond | html.contains(marker)
+    return captures.where(cond)
+
+
 def result_pages(captures: DataFrame, extra: list[str]) -> DataFrame:
     """Distinct captures labelled ``results``, with the named parsed columns."""
     keep = [c for c in captures.columns if c not in ("html", "screenshot")]
-    parsed = label_pages(parse_pages(captures, keep=keep))
+    parsed = label_pages(parse_pages(listing_candidates(captures), keep=keep))
     return (
         parsed.where(F.col("label") == "results")
         .select(*keep, "hits", *extra)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trademill.functions.timeutil import utc_date
-from trademill.operators.pages import CAPTURE_KEY, label_pages
+from trademill.operators.pages import CAPTURE_KEY, label_pages, listing_candidates
 from trademill.operators.htmlparse import parse_pages
 from trademill.operators.worklist import OFFICE, child_requests_of, filter_day, request_key, valid_requests
 from trademill.sources.tables import checkpoint_dir
@@ -41,7 +41,7 @@ def reachable_requests(requests: DataFrame, captures: DataFrame) -> DataFrame:
     if folder is not None:
         spark.sparkContext.setCheckpointDir(folder)
     keep = [c for c in captures.columns if c not in ("html", "screenshot")]
-    parsed = label_pages(parse_pages(captures, keep=keep)).where(F.col("label") == "results")
+    parsed = label_pages(parse_pages(listing_candidates(captures), keep=keep)).where(F.col("label") == "results")
     results = parsed.select(*keep, "pager_links", "pager_span").dropDuplicates(CAPTURE_KEY)
     dated = F.col("filter_strategy").isin("Day", "DateRange")
     start = F.when(dated, filter_day(F.col("filter_value")))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from trademill.functions.dates import format_iso_date
 from trademill.functions.text import clean
 from trademill.functions.timeutil import iso_midnight, utc_date
-from trademill.operators.pages import CAPTURE_KEY, label_pages
+from trademill.operators.pages import CAPTURE_KEY, label_pages, listing_candidates
 from trademill.operators.htmlparse import parse_pages
 
 OFFICE = "MY"
@@ -250,9 +250,10 @@ def filter_day(value: Column) -> Column:
     return F.try_to_date(F.substring(value, 1, 10), "yyyy-MM-dd")
 
 
-def _parsed_listing(captures: DataFrame) -> DataFrame:
+def _parsed_listing(captures: DataFrame, listings_only: bool = True) -> DataFrame:
     keep = [c for c in captures.columns if c not in ("html", "screenshot")]
-    return label_pages(parse_pages(captures, keep=keep))
+    source = listing_candidates(captures) if listings_only else captures
+    return label_pages(parse_pages(source, keep=keep))
 
 
 def child_requests_of(results: DataFrame) -> DataFrame:
@@ -342,7 +343,7 @@ def search_completeness(captures: DataFrame) -> DataFrame:
     One parse feeds both sides: listing pages and detail pages are aggregated from the same
     parsed rows in one pass per search page, then per search.
     """
-    parsed = _parsed_listing(captures).select(
+    parsed = _parsed_listing(captures, listings_only=False).select(
         *SEARCH, *CAPTURE_KEY, "page_number", "captured_at", "label", "hits", "hits_listed", "raw_application_number"
     ).dropDuplicates(CAPTURE_KEY)
     page = F.coalesce("page_number", F.lit(1))

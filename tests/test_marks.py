@@ -96,3 +96,22 @@ def test_bad_records_are_set_aside(spark):
     assert out["20240101/01HMH6FDYW0088DMECTM9QQ91W__Mark.json"].owners is None
     assert out["20240101/01HMH6FDYW0088DMECTM9QQ91X__Mark.json"].reject_reason == "malformed JSON"
     assert out["20240101/no-id__Mark.json"].reject_reason == "missing id"
+
+
+def test_groups_become_aligned_parallel_arrays(spark, marks):
+    import json
+
+    one = marks.limit(1).withColumn(
+        "owners",
+        F.array(
+            F.struct(F.lit("A").alias("name"), F.lit(None).cast("string").alias("identifier"),
+                     F.lit(None).cast("string").alias("address"), F.lit(None).cast("string").alias("country")),
+            F.struct(F.lit(None).cast("string").alias("name"), F.lit(None).cast("string").alias("identifier"),
+                     F.lit(None).cast("string").alias("address"), F.lit("MY").alias("country")),
+        ),
+    ).withColumn("status", F.lit(None).cast("string"))
+    record = json.loads(wire.to_wire(one).first().record)
+    assert record["owners"] == {"name": ["A", None], "identifier": [None, None], "address": [None, None], "country": [None, "MY"]}
+    assert record["licensees"] == {"name": [], "identifier": [], "address": [], "country": []}
+    assert "status" not in record
+    assert isinstance(record["scrape"], dict)

@@ -635,3 +635,26 @@ FROM base b LEFT JOIN dom d ON d.url = b.url
 
 
 NAVIGATION_STARTS_SQL = _starts_sql()
+
+
+# Reference SQL (DuckDB): blobs of each request's last failed or retried attempt, matched by
+# the path ending with the attempt's stored location.
+EXPORT_FAILURES_SQL = f"""
+WITH {_ATTEMPT_PARTS_SQL},
+failed AS (
+  SELECT s.request_id, e.id, e.attempt, e.content_location, e.screenshot_location
+  FROM ends e JOIN starts s ON s.id = e.id AND s.attempt = e.attempt
+  WHERE e.outcome IN ('Retry', 'Failure')),
+last AS (SELECT * FROM failed QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY attempt DESC) = 1),
+wanted AS (
+  SELECT request_id, id, attempt, 'content' AS kind, content_location AS loc FROM last WHERE content_location IS NOT NULL
+  UNION ALL
+  SELECT request_id, id, attempt, 'screenshot', screenshot_location FROM last WHERE screenshot_location IS NOT NULL),
+hit AS (
+  SELECT w.*, f.path, f.length FROM wanted w JOIN artifact_files f ON ends_with(f.path, w.loc)
+  QUALIFY row_number() OVER (PARTITION BY w.request_id, w.kind ORDER BY f.path) = 1)
+SELECT request_id, kind, id AS navigation_id, attempt,
+       request_id || CASE kind WHEN 'content' THEN '_content.html' ELSE '_screenshot.png' END AS file_name,
+       length AS bytes
+FROM hit
+"""

@@ -82,3 +82,18 @@ def test_failure_export_writes_named_files(spark, small, scratch):
     assert written == sorted(r.file_name for r in want)
     for r in want:
         assert os.path.getsize(os.path.join(out, r.file_name)) == r.bytes
+
+
+def test_navigation_copies_import_back(spark, small):
+    from trademill.operators.navigations import NAVIGATION_COLUMNS
+
+    navs = jobs.build_navigations(spark, small, CLOCK)
+    exported = wire.export_navigations_json(navs, "unused")
+    back = wire.import_navigations(
+        exported.select(F.concat_ws("/", "day", "file_name").alias("path"), F.col("record").alias("body")), CLOCK
+    )
+    assert back.where("reject_reason IS NOT NULL").count() == 0
+    cols = [c for c in NAVIGATION_COLUMNS if c != "recorded_at"]
+    a = sorted((tuple(norm(x) for x in r) for r in navs.select(*cols).collect()), key=repr)
+    b = sorted((tuple(norm(x) for x in r) for r in back.select(*cols).collect()), key=repr)
+    assert a == b

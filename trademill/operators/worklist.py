@@ -344,19 +344,16 @@ def search_completeness(captures: DataFrame) -> DataFrame:
     parsed rows in one pass per search page, then per search.
     """
     parsed = _parsed_listing(captures, listings_only=False).select(
-        *SEARCH, *CAPTURE_KEY, "page_number", "captured_at", "label", "hits", "hits_listed", "raw_application_number"
+        *SEARCH, *CAPTURE_KEY, "page_number", "label", "hits", "raw_application_number"
     ).dropDuplicates(CAPTURE_KEY)
     page = F.coalesce("page_number", F.lit(1))
-    listed = F.when(
-        F.col("label") == "results",
-        F.size(F.array_distinct(F.transform(F.coalesce("hits_listed", F.array()), lambda h: h["n"]))),
-    ).otherwise(F.lit(0))
     is_listing = F.col("label").isin("results", "no_results")
     extracted_pos = F.when(
         (F.col("label") == "detail") & clean(F.col("raw_application_number")).isNotNull(), F.col("position")
     )
-    per_page = parsed.select(*SEARCH, page.alias("page"), "captured_at", "attempt", "hits", "label", is_listing.alias("listing"),
-                             listed.alias("listed"), extracted_pos.alias("pos")).groupBy(*SEARCH, "page").agg(
+    per_page = parsed.select(
+        *SEARCH, page.alias("page"), "hits", is_listing.alias("listing"), extracted_pos.alias("pos")
+    ).groupBy(*SEARCH, "page").agg(
         F.max(F.when(F.col("listing"), F.col("hits"))).alias("hits"),
         F.max(F.col("listing").cast("int")).alias("has_listing"),
         F.count_distinct("pos").alias("extracted"),

@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from trademill.operators.htmlparse import extract_page
 from trademill.operators.marks import page_marks
@@ -139,3 +140,23 @@ def test_duplicate_listings(spark):
     page = RESULTS.replace(">TM2<", "> TM1<")
     got = [(r.case_text, r.times, r.positions) for r in duplicate_listings(captures(spark, [(page, None)])).collect()]
     assert got == [("TM1", 2, [1, 2])]
+
+
+def test_caller_spec_for_another_office(spark):
+    from trademill.operators.specs import extract_with_specs
+
+    # An invented page layout for a second office.
+    other = """<html><body><div id="record"><p id="x_appno">  XX-1 </p>
+    <table id="x_owners"><tr><th>Owner</th></tr><tr><td>Acme</td><td>(DE)</td></tr></table></div></body></html>"""
+    spec = {
+        "fields": {"application_number": {"tag": "p", "attrs": ["id"], "endswith": ["_appno"]}},
+        "grids": {"owners": {"id_equals": "x_owners", "rows": "party"}},
+    }
+    df = captures(spark, [(DETAIL, 1), (other, 2)]).withColumn(
+        "office_code", F.when(F.col("position") == 2, "XX").otherwise("MY")
+    )
+    out = {r.position: r for r in extract_with_specs(df, {"XX": spec}, marker=None).collect()}
+    assert out[1].fields["raw_application_number"] == " TM00000042 "
+    assert out[1].grids["applicants"] == [["Heron Foods", "77", "1 River Road (MY)"]]
+    assert out[2].fields == {"application_number": "  XX-1 "}
+    assert out[2].grids == {"owners": [["Acme", "(DE)"]]}

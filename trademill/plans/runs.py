@@ -107,8 +107,10 @@ def run_import(spark: SparkSession, folder: str, root: str, clock=None) -> None:
 def run_archive_artifacts(
     spark: SparkSession, folder: str, blob_root: str, manifest: str, env: str = "development"
 ) -> None:
-    """Store each navigation's page and screenshot under ``blob_root`` and the manifest once."""
-    archive_artifacts(read_table(spark, folder, "captures"), blob_root, env).write.mode("overwrite").parquet(manifest)
+    """Store each navigation's page and screenshot under ``blob_root``; append each blob's
+    manifest row once (rows already in the manifest are kept as they are)."""
+    rows = archive_artifacts(read_table(spark, folder, "captures"), blob_root, env)
+    _append_new(rows, manifest, ["navigation_id", "kind"])
 
 
 def run_export_failures(spark: SparkSession, folder: str, out: str) -> None:
@@ -132,20 +134,23 @@ def _bucket(buckets: int):
 
 
 def merge_register(spark: SparkSession, observations: DataFrame, path: str, buckets: int = REGISTER_BUCKETS) -> None:
-    """Merge mark observations into the register stored at ``path``, in place.
-
-    The table holds, per bucket of ``(office_code, application_number)``, the latest row of
-    each key (``kind = 'latest'``) and the ids seen for it (``kind = 'seen'``). A merge reads
-    only the buckets the batch touches, recomputes them from their seen ids plus the batch,
-    checkpoints the result and overwrites just those bucket folders. Seen ids make a replayed
-    batch change nothing, and the result does not depend on batch order.
+    """Merge mark observations into the register stored at ``path``.
+
+    The table is bucketed by ``(office_code, application_number)``. Each bucket holds the ids
+    seen for its keys (``kind = 'seen'``) and the latest row of each key (``kind = 'latest'``).
+    A merge reads the latest version of only the buckets the batch touches, recomputes them
+    from their seen ids plus the batch, and appends them as a new version; readers take each
+    bucket's newest version. Nothing stored is rewritten. Seen ids make a replayed batch change
+    nothing, and the result does not depend on batch order.
     """
     rows = observations.select(*REGISTER_COLUMNS).dropDuplicates(["id"]).withColumn("bucket", _bucket(buckets))
     seen_new = rows.withColumn("kind", F.lit("seen"))
+    version = 0
     if _exists(spark, path):
-        stored = spark.read.parquet(path)
+        current = _current_buckets(spark, path)
+        version = (spark.read.parquet(path).agg(F.max("version")).first()[0] or 0) + 1
         touched = rows.select("bucket").distinct()
-        old_seen = stored.where(F.col("kind") == "seen").join(touched, "bucket", "left_semi")
+        old_seen = current.where(F.col("kind") == "seen").join(touched, "bucket", "left_semi")
         seen = old_seen.select(*REGISTER_COLUMNS, "bucket", "kind").unionByName(seen_new).dropDuplicates(["id"])
     else:
         seen = seen_new
@@ -155,15 +160,18 @@ def merge_register(spark: SparkSession, observations: DataFrame, path: str, buck
     merged = latest.withColumn("kind", F.lit("latest")).unionByName(
         seen.withColumn("observations", F.lit(None).cast("bigint")), allowMissingColumns=True
     )
-    merged = materialize(merged.select("kind", *REGISTER_COLUMNS, "observations", "bucket"))
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
+    merged = merged.select("kind", *REGISTER_COLUMNS, "observations", "bucket").withColumn("version", F.lit(version))
+    merged.write.mode("append").partitionBy("bucket", "version").parquet(path)
+
+
+def _current_buckets(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of the newest version of every bucket."""
+    stored = spark.read.parquet(path)
+    newest = stored.groupBy("bucket").agg(F.max("version").alias("version"))
+    return stored.join(F.broadcast(newest), ["bucket", "version"], "left_semi")
 
 
 def read_register(spark: SparkSession, path: str) -> DataFrame:
     """The merged register: the latest row and observation count of each key."""
-    return spark.read.parquet(path).where(F.col("kind") == "latest").select(*REGISTER_COLUMNS, "observations")
+    current = _current_buckets(spark, path)
+    return current.where(F.col("kind") == "latest").select(*REGISTER_COLUMNS, "observations")

@@ -56,3 +56,9 @@ def materialize(df: DataFrame) -> DataFrame:
     cached = df.cache()
     cached.count()
     return cached
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists (on any Hadoop file system)."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)

@@ -2,8 +2,8 @@
 
 Each ``run_*`` function computes what the matching job in ``trademill.plans.jobs`` returns and
 stores it. Tables live under one root folder (``marks``, ``navigations``, ``coverages``,
-``register``, and a ``*_rejects`` folder beside each). Every write can be repeated: appends
-skip keys already stored, JSON day folders and blob keys are rewritten with the same content,
+``register``, and a ``*_rejects`` folder beside each). Every write only adds: appends skip
+keys already stored (rows, JSON records, manifest rows, blobs), nothing stored is replaced,
 and the register merge counts an observation once however often its batch is replayed.
 """
 

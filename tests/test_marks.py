@@ -78,6 +78,7 @@ def test_wire_round_trip_is_identity(spark, marks):
 
 
 def test_bad_records_are_set_aside(spark):
+    # Made-up records: one good, one with unequal arrays, one deliberately truncated, one without id.
     rows = [
         ("20240101/01HMH6FDYW0088DMECTM9QQ91V__Mark.json", '{"id": "01HMH6FDYW0088DMECTM9QQ91V", "owners": {"name": ["A", null], "country": [null, "MY"]}, "application_date": "N/A"}'),
         ("20240101/01HMH6FDYW0088DMECTM9QQ91W__Mark.json", '{"id": "01HMH6FDYW0088DMECTM9QQ91W", "owners": {"name": ["A"], "country": [null, "MY"]}}'),

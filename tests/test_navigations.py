@@ -40,6 +40,7 @@ def suffixes(spark):
 
 
 def test_end_elsewhere_means_redirected(spark):
+    # The proxy credentials below are made up for the test.
     start = ev(1, "start", url="https://a.gov.test/a", method="GET",
                user_data={"filterKey": "X", "officeCode": "MY", "parentId": "p"},
                proxy={"host": "h", "port": "1", "user": "u", "password": "secret"})

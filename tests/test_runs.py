@@ -97,3 +97,22 @@ def test_navigation_copies_import_back(spark, small):
     a = sorted((tuple(norm(x) for x in r) for r in navs.select(*cols).collect()), key=repr)
     b = sorted((tuple(norm(x) for x in r) for r in back.select(*cols).collect()), key=repr)
     assert a == b
+
+
+def test_marks_from_stored_parsed_pages_equal_the_direct_build(spark, tiny, scratch):
+    from trademill.operators import marks as mk
+    from trademill.operators.pages import details_of, results_of, result_positions_of
+
+    dest = os.path.join(scratch, "pages")
+    runs.run_parse_pages(spark, tiny, dest)
+    runs.run_parse_pages(spark, tiny, dest)
+    parsed = spark.read.parquet(dest)
+    assert parsed.count() == parsed.select("navigation_id", "attempt", "position").distinct().count()
+    from_table = mk.build_marks_of_details(
+        details_of(parsed), read_table(spark, tiny, "image_fetches"), read_table(spark, tiny, "artifact_files"),
+        read_table(spark, tiny, "domain_suffixes"), CLOCK,
+    ).drop("recorded_at")
+    direct = jobs.build_marks(spark, tiny, CLOCK).drop("recorded_at")
+    assert sorted(map(norm, from_table.collect()), key=repr) == sorted(map(norm, direct.collect()), key=repr)
+    hits = result_positions_of(results_of(parsed))
+    assert sorted(map(norm, hits.collect()), key=repr) == sorted(map(norm, jobs.result_positions(spark, tiny).collect()), key=repr)

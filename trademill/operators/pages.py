@@ -203,3 +203,35 @@ def duplicate_listings(captures: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("times"), F.sort_array(F.collect_list("position")).alias("positions"))
         .where(F.col("times") > 1)
     )
+
+
+# --- parsed pages as a table -----------------------------------------------------------------
+# Parsing is the one costly step; a deployment parses each capture once into this table and
+# runs every page-derived job from it.
+
+PARSED_EXTRA = ["label", "hits", "message"]
+
+
+def parsed_captures(captures: DataFrame) -> DataFrame:
+    """Every distinct capture with its capture columns, label and parsed fields (no HTML)."""
+    keep = [c for c in captures.columns if c not in ("html", "screenshot")]
+    parsed = label_pages(parse_pages(captures, keep=keep))
+    return parsed.dropDuplicates(CAPTURE_KEY)
+
+
+def details_of(parsed: DataFrame) -> DataFrame:
+    """Detail-page rows of a parsed-pages table, shaped as ``detail_pages`` gives them."""
+    keep = [c for c in parsed.columns if c in _CAPTURE_COLUMNS]
+    return parsed.where(F.col("label") == "detail").select(*keep, *DETAIL_COLUMNS)
+
+
+def results_of(parsed: DataFrame) -> DataFrame:
+    """Result-page rows of a parsed-pages table, with hits and pager columns."""
+    keep = [c for c in parsed.columns if c in _CAPTURE_COLUMNS]
+    return parsed.where(F.col("label") == "results").select(*keep, "hits", "hits_listed", "pager_links", "pager_span")
+
+
+_CAPTURE_COLUMNS = (
+    "run_id", "request_seq", "navigation_id", "attempt", "captured_at", "office_code", "filter_key",
+    "filter_strategy", "filter_value", "page_number", "position", "url",
+)

@@ -39,6 +39,24 @@ def _append_new(df: DataFrame, dest: str, key: list[str]) -> None:
     sinks.write_rejects(df, dest)
 
 
+def run_parse_pages(spark: SparkSession, folder: str, dest: str) -> None:
+    """Parse every capture in ``folder`` once and append the new ones to a parsed-pages table.
+
+    The table (partitioned by capture month, no HTML) feeds ``pages.details_of`` and
+    ``pages.results_of``, so reports need not parse the pages again. Captures already in the
+    table are skipped.
+    """
+    from trademill.functions.timeutil import utc_format
+    from trademill.operators.pages import parsed_captures
+
+    parsed = parsed_captures(read_table(spark, folder, "captures"))
+    parsed = parsed.withColumn("captured_month", utc_format(F.col("captured_at"), "yyyyMM").cast("int"))
+    if _exists(spark, dest):
+        held = spark.read.parquet(dest).select(*CAPTURE_KEY)
+        parsed = parsed.join(held, [parsed[k].eqNullSafe(held[k]) for k in CAPTURE_KEY], "left_anti")
+    parsed.write.mode("append").partitionBy("captured_month").parquet(dest)
+
+
 def run_build_marks(spark: SparkSession, folder: str, root: str, json_folder: str | None = None, clock=None) -> None:
     """Build marks from the captures in ``folder``; store the table, its rejects and JSON copy.
 

@@ -7,7 +7,7 @@ stores UTC days and texts even on a cluster configured for another zone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -91,3 +91,17 @@ def parse_utc_timestamp(text: Column) -> Column:
         parse_as_utc(t, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"),
     )
     return F.coalesce(zoned, local)
+
+
+def split_timestamps(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Replace each timestamp column by its whole UTC second and add ``{col}_ms`` (0 to 999),
+    the form the stored tables keep times in."""
+    out = df
+    for c in cols:
+        out = out.withColumns(
+            {
+                f"{c}_ms": F.pmod(F.unix_millis(F.col(c)), F.lit(1000)).cast("int"),
+                c: F.timestamp_seconds(F.floor(F.unix_micros(F.col(c)) / F.lit(1_000_000))),
+            }
+        )
+    return out

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from trademill.functions.dates import format_dmy, format_iso_date, format_iso_timestamp, find_date_in_text, parse_date_text
 from trademill.functions.domains import domains_sql, enrich_domains
 from trademill.functions.ids import id_day, id_folder, id_time, mint_id
+from trademill.functions import timeutil
 from trademill.functions.text import clean
 from trademill.operators import artifacts as art
 from trademill.operators import images as img
@@ -98,11 +99,8 @@ def enrich_domains_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def split_timestamps(spark: SparkSession, folder: str) -> DataFrame:
     """Event times as whole UTC seconds plus milliseconds."""
-    ev = _t(spark, folder, "navigation_events").dropDuplicates(["seq"])
-    return ev.select(
-        "seq", F.date_trunc("second", F.col("ts")).alias("ts_second"),
-        F.pmod(F.unix_millis("ts"), F.lit(1000)).cast("int").alias("ts_ms"),
-    )
+    ev = _t(spark, folder, "navigation_events").dropDuplicates(["seq"]).select("seq", F.col("ts").alias("ts_second"))
+    return timeutil.split_timestamps(ev, ["ts_second"]).select("seq", "ts_second", F.col("ts_second_ms").alias("ts_ms"))
 
 
 # --- pages and marks -----------------------------------------------------------------------

@@ -87,7 +87,8 @@ def fold_attempts(events: DataFrame) -> DataFrame:
 
 
 def _second(ts: Column) -> Column:
-    return F.date_trunc("second", ts)
+    """The whole second of an instant (epoch arithmetic, independent of the session zone)."""
+    return F.timestamp_seconds(F.floor(F.unix_micros(ts) / F.lit(1_000_000)))
 
 
 def _millis(ts: Column) -> Column:

@@ -160,3 +160,26 @@ def test_caller_spec_for_another_office(spark):
     assert out[1].grids["applicants"] == [["Heron Foods", "77", "1 River Road (MY)"]]
     assert out[2].fields == {"application_number": "  XX-1 "}
     assert out[2].grids == {"owners": [["Acme", "(DE)"]]}
+
+
+def test_visibility_rules():
+    page = """<html><body><div id="MainContent_divMainTab">
+      <span id="a_txtAppNr" hidden>TM-HIDDEN</span>
+      <span id="b_txtAppNr">TM-VISIBLE</span>
+      <div style="visibility: hidden"><span id="c_txtRegNr">R-1</span></div>
+      <span name="x$txtCaseType">   </span>
+      <span name="x$txtJournalNumber"> J1 </span>
+      <span id="s_lblCurrentStatus" style="DISPLAY:NONE">Old</span>
+      <div><label id="x_lblStatus">Status</label></div><div> Registered </div>
+      <table id="MainContent_ctrlHistoryList_gvHistory">
+        <tr><th class="headersorteddown">Date</th></tr>
+        <tr><td>1/2/2020</td><td>Filed</td></tr>
+      </table>
+    </div></body></html>"""
+    out = extract_page(page)
+    assert out["raw_application_number"] == "TM-VISIBLE"
+    assert out["raw_registration_number"] is None
+    assert out["raw_application_type"] is None
+    assert out["raw_journal_number"] == " J1 "
+    assert out["raw_status"] == " Registered "
+    assert out["histories"] == [["1/2/2020", "Filed"]]

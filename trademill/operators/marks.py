@@ -165,6 +165,8 @@ def events(status_raw: Column, application_type: Column, journal_number: Column)
 
 
 def tags(df_cols: dict[str, Column]) -> Column:
+    """The search a mark came from: office, strategy, key, value as stored, page (1 when
+    missing) and the hit's position, as text."""
     return F.create_map(
         F.lit("officeCode"), df_cols["office_code"],
         F.lit("filterStrategy"), df_cols["filter_strategy"],
@@ -201,6 +203,7 @@ def resolve_href(href: Column, base: Column) -> Column:
     )
 
 
+# Appended to an image document's address to fetch the register's low-resolution JPEG.
 IMAGE_FORMAT_SUFFIX = "&fmt=jpeg_lres"
 
 

@@ -469,6 +469,14 @@ def _scan_partitions(df: DataFrame) -> int | None:
     return df.rdd.getNumPartitions()
 
 
+def spread(src: DataFrame) -> DataFrame:
+    """Spread a plain scan that has fewer partitions than the session has cores, so a Python
+    step over it runs on every core; anything else is returned as it is."""
+    cores = src.sparkSession.sparkContext.defaultParallelism
+    parts = _scan_partitions(src)
+    return src.repartition(cores) if parts is not None and parts < cores else src
+
+
 def parse_pages(captures: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Parse the ``html`` column of each row; keep the named columns next to the parsed ones.
 
@@ -478,10 +486,6 @@ def parse_pages(captures: DataFrame, keep: list[str] | None = None) -> DataFrame
     round-robin so the parse still runs on every core.
     """
     keep = keep or [c for c in captures.columns if c not in ("html", "screenshot")]
-    src = captures.select(*keep, "html")
-    cores = captures.sparkSession.sparkContext.defaultParallelism
-    parts = _scan_partitions(src)
-    if parts is not None and parts < cores:
-        src = src.repartition(cores)
+    src = spread(captures.select(*keep, "html"))
     out_schema = StructType([src.schema[k] for k in keep] + PAGE_SCHEMA.fields)
     return src.mapInArrow(lambda it: _extract_batches(it, keep), out_schema)

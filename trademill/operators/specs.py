@@ -115,7 +115,7 @@ def extract_with_specs(captures: DataFrame, specs: dict[str, dict] | None = None
     default = builtin_spec()
     keep = [*CAPTURE_KEY, "office_code"]
     src = captures if marker is None else captures.where(F.col("html").contains(marker))
-    src = src.select(*keep, "html")
+    src = hp.spread(src.select(*keep, "html"))
     schema = StructType([src.schema[k] for k in keep] + SPEC_OUTPUT.fields)
     out = src.mapInArrow(lambda it: _run(it, keep, specs, default), schema)
     return out.dropDuplicates(CAPTURE_KEY)

@@ -80,6 +80,7 @@ KEYS = {
     "duplicate_listings": ["navigation_id", "attempt", "page_number", "case_text"],
     "attempt_latency": ["day", "outcome"],
     "image_coverage": ["office_code", "filed_month"],
+    "stale_register": ["office_code", "application_number"],
 }
 
 

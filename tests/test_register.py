@@ -140,3 +140,14 @@ def test_agent_workload_counts_each_value_once(spark):
     )
     got = {(r.name, r.identifier): (r.marks, r.applicants, r.classes, r.latest_filed) for r in reg.agent_workload(df).collect()}
     assert got == {("Agent", "AG1"): (2, 2, 2, dt.date(2021, 1, 1)), ("Other", None): (1, 0, 0, dt.date(2019, 1, 1))}
+
+
+def test_stale_register_by_age(spark, marks, marks_pd):
+    register = reg.current_register(marks.drop("events"))
+    got = {r.id: r.age_days for r in reg.stale_register(register, 30).collect()}
+    latest = latest_by_key(marks_pd)
+    latest = latest[latest.application_number.notna()]
+    newest = marks_pd.collected_at.max()
+    age = ((newest - latest.collected_at).dt.total_seconds() // 86400).astype(int)
+    want = {i: a for i, a in zip(latest.id, age) if a > 30}
+    assert got == want

@@ -336,3 +336,22 @@ def image_coverage(marks: DataFrame) -> DataFrame:
         *[F.count(F.when(F.col("image_state") == s, 1)).alias(s) for s in
           ("ok", "http_error", "exhausted", "pending", "no_fetch", "no_image")],
     )
+
+
+def stale_register(register: DataFrame, days: int = 30) -> DataFrame:
+    """Register rows whose latest observation is more than ``days`` days older than the newest
+    observation of the register, with their age in days: the case lookups to queue again.
+
+    The newest observation time is one number (a global ``max``, partially aggregated), taken
+    from the data itself, so the result does not depend on when the job runs. ``register`` is
+    read twice; pass a materialized one when it is costly to compute.
+    """
+    newest = register.agg(F.max("collected_at")).first()[0]
+    if newest is None:
+        return register.select("office_code", "application_number", "id", "collected_at").withColumn(
+            "age_days", F.lit(None).cast("int")
+        ).where(F.lit(False))
+    age = (F.lit(int(newest.timestamp() * 1000)) - F.unix_millis("collected_at")) / F.lit(86_400_000)
+    return register.where(F.col("application_number").isNotNull()).select(
+        "office_code", "application_number", "id", "collected_at", F.floor(age).cast("int").alias("age_days")
+    ).where(F.col("age_days") > days)

@@ -653,6 +653,15 @@ def attempt_latency(spark: SparkSession, folder: str) -> DataFrame:
     return nav.attempt_latency(_t(spark, folder, "navigation_events"))
 
 
+def stale_register(spark: SparkSession, folder: str, days: int = 30) -> DataFrame:
+    """Applications whose latest observation is more than ``days`` days behind the newest one."""
+    from trademill.sources.tables import materialize
+
+    # Read twice (the newest time, then the rows): computed once.
+    register = materialize(_register(spark, folder).select("office_code", "application_number", "id", "collected_at"))
+    return reg.stale_register(register, days)
+
+
 def image_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Register marks per office and filing month by image state."""
     m = _page_marks(spark, folder).withColumn("collected_at", id_time(F.col("id")))

@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
@@ -183,3 +185,23 @@ def test_visibility_rules():
     assert out["raw_journal_number"] == " J1 "
     assert out["raw_status"] == " Registered "
     assert out["histories"] == [["1/2/2020", "Filed"]]
+
+
+@settings(max_examples=200, deadline=None)
+@given(
+    st.lists(
+        st.sampled_from(
+            [
+                "<table>", "</table>", "<tr>", "</tr>", "<td>", "</td>", "<th>", "<tbody>", "</tbody>",
+                '<div id="MainContent_divMainTab">', "</div>", '<span id="a_txtAppNr">', "</span>",
+                '<tr class="gridview_pager">', '<table id="x_ctrlApplicant_ctrlApplicant_g">', "<br>", "<!-- c -->",
+                '<span name="$txtDtPublication">', "&amp;", "&nbsp;", "&#0;", "<script>if (a < b) {}</script>",
+                "text", " ", "\u00a0", "<", ">", "</p>", '<a id="lnkBtnCaseBrowser_3" href="?Page$2">', "</a>",
+            ]
+        ),
+        max_size=40,
+    )
+)
+def test_parser_never_fails_on_tag_soup(parts):
+    out = extract_page("".join(parts))
+    assert set(out) >= {"title", "raw_application_number", "applicants", "hits_listed"}

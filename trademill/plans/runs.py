@@ -185,6 +185,7 @@ def merge_register(spark: SparkSession, observations: DataFrame, path: str, buck
 def _current_buckets(spark: SparkSession, path: str) -> DataFrame:
     """Rows of the newest version of every bucket."""
     stored = spark.read.parquet(path)
+    # One row per bucket: the broadcast is bounded by the bucket count, not by the data.
     newest = stored.groupBy("bucket").agg(F.max("version").alias("version"))
     return stored.join(F.broadcast(newest), ["bucket", "version"], "left_semi")
 

@@ -348,8 +348,12 @@ def _status(page: Page) -> str | None:
     return None
 
 
-def extract_page(html: str | None) -> dict:
-    """All raw texts and grids of one page; empty dict fields for a NULL or empty page."""
+def extract_page(html: str | None, details: bool = True) -> dict:
+    """All raw texts and grids of one page; empty dict fields for a NULL or empty page.
+
+    With ``details=False`` only what classifies the page and lists its hits is read; the
+    detail fields and grids stay empty.
+    """
     out: dict = {f.name: None for f in PAGE_SCHEMA.fields}
     out["error_dialog"] = False
     out["main_tab_visible"] = False
@@ -395,7 +399,7 @@ def extract_page(html: str | None) -> dict:
     else:
         out["pager_links"] = []
 
-    if not tabs:
+    if not tabs or not details:
         return out
     for col, (tag, attrs, suffixes) in TEXT_FIELDS.items():
         out[col] = page.field(tag, attrs, suffixes)
@@ -430,7 +434,7 @@ def extract_page(html: str | None) -> dict:
 PAGES_PER_SLICE = 500
 
 
-def _extract_batches(batches: Iterator[pa.RecordBatch], keep: list[str]) -> Iterator[pa.RecordBatch]:
+def _extract_batches(batches: Iterator[pa.RecordBatch], keep: list[str], details: bool = True) -> Iterator[pa.RecordBatch]:
     arrow_schema = pa.schema(
         [pa.field(f.name, _arrow_type(f.dataType)) for f in PAGE_SCHEMA.fields]
     )
@@ -438,7 +442,7 @@ def _extract_batches(batches: Iterator[pa.RecordBatch], keep: list[str]) -> Iter
         for start in range(0, batch.num_rows, PAGES_PER_SLICE):
             part = batch.slice(start, PAGES_PER_SLICE)
             htmls = part.column(part.schema.get_field_index("html")).to_pylist()
-            parsed = pa.RecordBatch.from_pylist([extract_page(h) for h in htmls], schema=arrow_schema)
+            parsed = pa.RecordBatch.from_pylist([extract_page(h, details) for h in htmls], schema=arrow_schema)
             cols = [part.column(part.schema.get_field_index(k)) for k in keep]
             yield pa.RecordBatch.from_arrays(cols + parsed.columns, names=keep + arrow_schema.names)
 
@@ -477,15 +481,16 @@ def spread(src: DataFrame) -> DataFrame:
     return src.repartition(cores) if parts is not None and parts < cores else src
 
 
-def parse_pages(captures: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def parse_pages(captures: DataFrame, keep: list[str] | None = None, details: bool = True) -> DataFrame:
     """Parse the ``html`` column of each row; keep the named columns next to the parsed ones.
 
     The HTML column itself is dropped here, so nothing wide is shuffled later. A large input
     arrives in many file splits and is parsed where it is read. When a plain scan yields fewer
     partitions than the session has cores (one big row group, say), the rows are first spread
-    round-robin so the parse still runs on every core.
+    round-robin so the parse still runs on every core. ``details=False`` skips the detail
+    fields and grids for jobs that only classify pages or read result lists.
     """
     keep = keep or [c for c in captures.columns if c not in ("html", "screenshot")]
     src = spread(captures.select(*keep, "html"))
     out_schema = StructType([src.schema[k] for k in keep] + PAGE_SCHEMA.fields)
-    return src.mapInArrow(lambda it: _extract_batches(it, keep), out_schema)
+    return src.mapInArrow(lambda it: _extract_batches(it, keep, details), out_schema)

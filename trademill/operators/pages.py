@@ -58,7 +58,7 @@ def label_pages(parsed: DataFrame) -> DataFrame:
 
 def classify_pages(captures: DataFrame) -> DataFrame:
     """One row per distinct capture: its label, reported hits and error message."""
-    parsed = parse_pages(captures, keep=CAPTURE_KEY)
+    parsed = parse_pages(captures, keep=CAPTURE_KEY, details=False)
     return (
         label_pages(parsed)
         .select(*CAPTURE_KEY, "label", "hits", "message")
@@ -137,7 +137,7 @@ def listing_candidates(captures: DataFrame) -> DataFrame:
 def result_pages(captures: DataFrame, extra: list[str]) -> DataFrame:
     """Distinct captures labelled ``results``, with the named parsed columns."""
     keep = [c for c in captures.columns if c not in ("html", "screenshot")]
-    parsed = label_pages(parse_pages(listing_candidates(captures), keep=keep))
+    parsed = label_pages(parse_pages(listing_candidates(captures), keep=keep, details=False))
     return (
         parsed.where(F.col("label") == "results")
         .select(*keep, "hits", *extra)

@@ -253,7 +253,7 @@ def filter_day(value: Column) -> Column:
 def _parsed_listing(captures: DataFrame, listings_only: bool = True) -> DataFrame:
     keep = [c for c in captures.columns if c not in ("html", "screenshot")]
     source = listing_candidates(captures) if listings_only else captures
-    return label_pages(parse_pages(source, keep=keep))
+    return label_pages(parse_pages(source, keep=keep, details=not listings_only))
 
 
 def child_requests_of(results: DataFrame) -> DataFrame:

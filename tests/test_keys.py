@@ -81,6 +81,8 @@ KEYS = {
     "attempt_latency": ["day", "outcome"],
     "image_coverage": ["office_code", "filed_month"],
     "stale_register": ["office_code", "application_number"],
+    "sweep_progress": ["run_id"],
+    "class_trends": ["nice_class", "filed_month"],
 }
 
 

@@ -151,3 +151,13 @@ def test_stale_register_by_age(spark, marks, marks_pd):
     age = ((newest - latest.collected_at).dt.total_seconds() // 86400).astype(int)
     want = {i: a for i, a in zip(latest.id, age) if a > 30}
     assert got == want
+
+
+def test_class_trends_count_each_application_once(spark, marks):
+    register = reg.current_register(marks.drop("events"))
+    got = {(r.nice_class, r.filed_month): r.applications for r in reg.class_trends(register).collect()}
+    pdf = register.select("id", "application_date", F.explode("classifications.nice_class").alias("c")).toPandas()
+    pdf = pdf[pdf.application_date.notna()].drop_duplicates(["id", "c"])
+    pdf["m"] = pdf.application_date.map(lambda d: d.strftime("%Y-%m"))
+    want = {(c if c == c else None, m): n for (c, m), n in pdf.groupby(["c", "m"], dropna=False).size().items()}
+    assert got == want

@@ -106,3 +106,16 @@ def test_validation_reasons_in_order(spark):
     assert got[5][0] == "missing filter_value"
     assert got[6][0] == "missing filter_value"
     assert got[7] == (None, d, d, 1)
+
+
+def test_sweep_progress_counts_are_consistent(spark, small):
+    from trademill.sources.tables import read_table
+
+    runs_df = read_table(spark, small, "crawl_runs")
+    got = wl.sweep_progress(runs_df, read_table(spark, small, "captures")).collect()
+    seeds = {}
+    for r in wl.range_requests(runs_df).collect():
+        seeds[r.run_id] = seeds.get(r.run_id, 0) + 1
+    assert {r.run_id: r.seeds for r in got} == seeds
+    for r in got:
+        assert 0 <= r.complete <= r.searched <= r.seeds

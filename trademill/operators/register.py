@@ -355,3 +355,14 @@ def stale_register(register: DataFrame, days: int = 30) -> DataFrame:
     return register.where(F.col("application_number").isNotNull()).select(
         "office_code", "application_number", "id", "collected_at", F.floor(age).cast("int").alias("age_days")
     ).where(F.col("age_days") > days)
+
+
+def class_trends(register: DataFrame) -> DataFrame:
+    """Per Nice class and month of filing: applications in the register (each counted once)."""
+    return (
+        register.where(F.col("application_date").isNotNull())
+        .select("id", F.date_format("application_date", "yyyy-MM").alias("filed_month"),
+                F.explode("classifications.nice_class").alias("nice_class"))
+        .groupBy("nice_class", "filed_month")
+        .agg(F.count_distinct("id").alias("applications"))
+    )

@@ -629,3 +629,25 @@ FROM seeds s
 WHERE NOT EXISTS (SELECT 1 FROM done d WHERE d.run_id = s.run_id AND d.f_key = s.filter_key AND d.f_strategy = 'Day'
                   AND d.f_page = '1' AND d.f_value = strftime(s.start_date, '%Y-%m-%d') || 'T00:00:00.000Z')
 """
+
+
+def sweep_progress(runs: DataFrame, captures: DataFrame) -> DataFrame:
+    """Per date sweep: seeds, seeds searched, and seeds whose every result page was fetched.
+
+    A seed (run, key, day) is searched when a captured result or no-results page answers it,
+    and complete when the pages seen cover the page count the office reported (a search that
+    reported no hits is complete once answered). ``share_complete`` is complete / seeds.
+    """
+    seeds = range_requests(runs).select("run_id", "filter_key", F.col("start_date").alias("day"))
+    parsed = _parsed_listing(captures).select(*SEARCH, *CAPTURE_KEY, "page_number", "captured_at", "label", "hits", "hits_listed")
+    totals = _totals(_listing_pages(parsed.dropDuplicates(CAPTURE_KEY))).where(F.col("filter_strategy") == "Day")
+    totals = totals.select(
+        "run_id", "filter_key", filter_day(F.col("filter_value")).alias("day"),
+        (F.col("pages_seen") >= F.col("page_count")).alias("done"),
+    ).groupBy("run_id", "filter_key", "day").agg(F.max(F.col("done").cast("int")).alias("done"))
+    joined = seeds.join(totals, ["run_id", "filter_key", "day"], "left")
+    return joined.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("seeds"),
+        F.count("done").alias("searched"),
+        F.coalesce(F.sum("done"), F.lit(0)).cast("bigint").alias("complete"),
+    ).withColumn("share_complete", F.round(F.col("complete") / F.col("seeds"), 4))

@@ -662,6 +662,16 @@ def stale_register(spark: SparkSession, folder: str, days: int = 30) -> DataFram
     return reg.stale_register(register, days)
 
 
+def sweep_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Per date sweep: seeds, seeds searched and seeds fully fetched."""
+    return wl.sweep_progress(_t(spark, folder, "crawl_runs"), _t(spark, folder, "captures"))
+
+
+def class_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Register applications per Nice class and month of filing."""
+    return reg.class_trends(_register(spark, folder))
+
+
 def image_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Register marks per office and filing month by image state."""
     m = _page_marks(spark, folder).withColumn("collected_at", id_time(F.col("id")))

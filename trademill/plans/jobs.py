@@ -582,7 +582,7 @@ def stream_navigations(
         suffixes, lateness,
     )
     q.awaitTermination()
-    rows = streams.read_navigations(spark, f"{work}/out", suffixes, timeout_seconds)
+    rows = streams.read_navigations(spark, f"{work}/out", suffixes, timeout_seconds, events=_t(spark, folder, "navigation_events"))
     return rows.select(
         "id", "attempt", "outcome", "started_at", "ended_at", "url", "status_code", "landing_url", "redirected",
         "exception_present",
@@ -602,7 +602,8 @@ def stream_marks(spark: SparkSession, folder: str, clock=None) -> DataFrame:
         _t(spark, folder, "domain_suffixes"), json_folder=f"{work}/json", clock=clock,
     )
     q.awaitTermination()
-    return spark.read.parquet(f"{work}/marks").select(
+    empty = spark.createDataFrame([], build_marks(spark, folder, clock).schema)
+    return streams.read_output(spark, f"{work}/marks", empty).select(
         "id", "navigation_id", "application_number", "collected_at", "name", "status_date", "application_date", "id_date"
     )
 

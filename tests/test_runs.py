@@ -116,3 +116,16 @@ def test_marks_from_stored_parsed_pages_equal_the_direct_build(spark, tiny, scra
     assert sorted(map(norm, from_table.collect()), key=repr) == sorted(map(norm, direct.collect()), key=repr)
     hits = result_positions_of(results_of(parsed))
     assert sorted(map(norm, hits.collect()), key=repr) == sorted(map(norm, jobs.result_positions(spark, tiny).collect()), key=repr)
+
+
+def test_all_write_jobs_share_one_root(spark, tiny, scratch):
+    root = os.path.join(scratch, "tables")
+    runs.run_build_marks(spark, tiny, root, os.path.join(scratch, "json"), CLOCK)
+    runs.run_build_navigations(spark, tiny, root, os.path.join(scratch, "json-nav"), CLOCK)
+    runs.run_build_coverages(spark, tiny, root, os.path.join(scratch, "json-cov"), CLOCK)
+    runs.run_import(spark, tiny, root, CLOCK)
+    built = jobs.build_marks(spark, tiny, CLOCK).count()
+    imported = wire.import_marks(read_table(spark, tiny, "wire_records")).where("reject_reason IS NULL").count()
+    assert spark.read.parquet(os.path.join(root, "marks")).count() == built + imported
+    for table in ("navigations", "coverages"):
+        assert spark.read.parquet(os.path.join(root, table)).count() > 0

@@ -2,7 +2,8 @@
 
 Each ``run_*`` function computes what the matching job in ``trademill.plans.jobs`` returns and
 stores it. Tables live under one root folder (``marks``, ``navigations``, ``coverages``,
-``register``, and a ``*_rejects`` folder beside each). Every write only adds: appends skip
+``register``; ``marks_rejects`` for detail pages without a number and ``*_import_rejects`` for
+JSON records that could not be loaded). Every write only adds: appends skip
 keys already stored (rows, JSON records, manifest rows, blobs), nothing stored is replaced,
 and the register merge counts an observation once however often its batch is replayed.
 """
@@ -108,7 +109,7 @@ def _coverage_defaults(clock) -> dict:
 
 def run_import(spark: SparkSession, folder: str, root: str, clock=None) -> None:
     """Load the Mark, Navigation and Coverage JSON records in ``folder`` into their tables,
-    writing each kind's rejected records, with path and reason, beside its table."""
+    writing each kind's rejected records, with path and reason, to ``{table}_import_rejects``."""
     records = read_table(spark, folder, "wire_records")
     for table, loader, writer in (
         ("marks", wire.import_marks, sinks.write_marks),
@@ -119,7 +120,7 @@ def run_import(spark: SparkSession, folder: str, root: str, clock=None) -> None:
         good = loaded.where(F.col("reject_reason").isNull()).drop("path", "reject_reason")
         writer(good, os.path.join(root, table))
         bad = loaded.where(F.col("reject_reason").isNotNull()).select("path", "reject_reason")
-        _append_new(bad, os.path.join(root, f"{table}_rejects"), ["path"])
+        _append_new(bad, os.path.join(root, f"{table}_import_rejects"), ["path"])
 
 
 def run_archive_artifacts(

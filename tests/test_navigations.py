@@ -120,3 +120,41 @@ def test_attempt_latency_per_day_and_outcome(spark):
     got = nav.attempt_latency(frame(spark, rows)).collect()
     assert len(got) == 1
     assert (got[0].outcome, got[0].attempts, got[0].median_ms) == ("Retry", 3, 20000)
+
+
+def test_long_chains_and_cycles(spark):
+    ids = [f"01HQNCVB7T00GN4X09A60Q{i:04d}" for i in range(40)]
+    rows = [ev(1, "start", id=ids[0])]
+    rows += [ev(i + 1, "start", id=ids[i], parent_id=ids[i - 1]) for i in range(1, 30)]
+    # 30 -> 31 -> 32 -> 30 is a cycle; 33 leads into it; 34 points at 33.
+    rows += [ev(31, "start", id=ids[30], parent_id=ids[32]), ev(32, "start", id=ids[31], parent_id=ids[30]),
+             ev(33, "start", id=ids[32], parent_id=ids[31]), ev(34, "start", id=ids[33], parent_id=ids[30]),
+             ev(35, "start", id=ids[34], parent_id=ids[33])]
+    got = {r.id: (r.root_id, r.depth, r.broken) for r in nav.navigation_roots(frame(spark, rows)).collect()}
+    assert len(got) == 35
+    assert got[ids[29]] == (ids[0], 29, False)
+    assert got[ids[7]] == (ids[0], 7, False)
+    # From 30: 30 -> 32 -> 31, whose parent 30 was already visited.
+    assert got[ids[30]] == (ids[31], 2, True)
+    # From 34: 34 -> 33 -> 30 -> 32 -> 31, then 30 again.
+    assert got[ids[34]] == (ids[31], 4, True)
+
+
+def test_roots_match_a_plain_walk(spark, small):
+    from trademill.sources.tables import read_table
+
+    events = read_table(spark, small, "navigation_events")
+    parents = {r.id: r.parent_id for r in nav.navigation_parents(events).collect()}
+    want = {}
+    for start in parents:
+        cur, depth, seen, broken = start, 0, {start}, False
+        while parents.get(cur) is not None:
+            nxt = parents[cur]
+            if nxt not in parents or nxt in seen:
+                broken = True
+                break
+            seen.add(nxt)
+            cur, depth = nxt, depth + 1
+        want[start] = (cur, depth, broken)
+    got = {r.id: (r.root_id, r.depth, r.broken) for r in nav.navigation_roots(events).collect()}
+    assert got == want

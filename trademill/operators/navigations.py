@@ -379,10 +379,13 @@ def navigation_parents(events: DataFrame) -> DataFrame:
 def navigation_roots(events: DataFrame) -> DataFrame:
     """Follow parent chains to the seed: ``root_id``, ``depth`` and ``broken``.
 
-    Walkers advance one parent per round (an equi-join against the parent table); a walker
-    stops at a NULL or unknown parent, or on revisiting an id on its own path. Rounds continue
-    until no walker moves, so their number is the longest chain. Each round's walkers are
-    checkpointed to the session's checkpoint folder when one is set, which cuts the lineage.
+    Pointer jumping: every unresolved node keeps a pointer ``next`` some ``d`` steps up its
+    chain and, each round, jumps to its pointer's pointer (one equi-join), so a chain of
+    length n resolves in about log2(n) rounds. A node resolves when its pointer reaches a seed
+    (NULL parent) or an unknown parent. Nodes still unresolved after log2(N) + 2 rounds lead
+    into a cycle; only they are walked one parent per round, which stops each walk at the
+    first revisited id. Each round is checkpointed to the session's checkpoint folder when one
+    is set, which cuts the lineage.
     """
     from trademill.sources.tables import checkpoint_dir
 
@@ -390,20 +393,63 @@ def navigation_roots(events: DataFrame) -> DataFrame:
     folder = checkpoint_dir(spark)
     if folder is not None:
         spark.sparkContext.setCheckpointDir(folder)
-    parents = navigation_parents(events)
+
+    def cut(df: DataFrame) -> DataFrame:
+        return df.checkpoint() if folder is not None else df.persist()
+
+    parents = cut(navigation_parents(events))
+    known = parents.select(F.col("id").alias("k_id"))
+    nodes = parents.join(known, parents["parent_id"] == known["k_id"], "left").select(
+        "id",
+        F.when(F.col("k_id").isNotNull(), F.col("parent_id")).alias("next"),
+        F.when(F.col("k_id").isNotNull(), F.lit(1)).otherwise(F.lit(0)).alias("d"),
+        F.col("k_id").isNull().alias("done"),
+        F.when(F.col("k_id").isNull(), F.col("id")).alias("root"),
+        (F.col("parent_id").isNotNull() & F.col("k_id").isNull()).alias("broken"),
+    )
+    nodes = cut(nodes)
+    total = nodes.count()
+    rounds = max(1, total.bit_length()) + 2
+    for _ in range(rounds):
+        if nodes.where(~F.col("done")).isEmpty():
+            break
+        target = nodes.select(
+            F.col("id").alias("t_id"), F.col("next").alias("t_next"), F.col("d").alias("t_d"),
+            F.col("done").alias("t_done"), F.col("root").alias("t_root"), F.col("broken").alias("t_broken"),
+        )
+        open_rows = nodes.where(~F.col("done")).join(target, F.col("next") == F.col("t_id"))
+        stepped = open_rows.select(
+            "id",
+            F.when(F.col("t_done"), F.lit(None).cast("string")).otherwise(F.col("t_next")).alias("next"),
+            (F.col("d") + F.col("t_d")).alias("d"),
+            F.col("t_done").alias("done"),
+            F.when(F.col("t_done"), F.col("t_root")).alias("root"),
+            F.when(F.col("t_done"), F.col("t_broken")).otherwise(F.lit(False)).alias("broken"),
+        )
+        nodes = cut(nodes.where(F.col("done")).unionByName(stepped))
+    resolved = nodes.where(F.col("done")).select(
+        "id", F.col("root").alias("root_id"), F.col("d").cast("int").alias("depth"), "broken"
+    )
+    cyclic = nodes.where(~F.col("done")).select("id")
+    if cyclic.isEmpty():
+        return resolved
+    return resolved.unionByName(_walk_to_revisit(parents.join(cyclic, "id", "left_semi"), cut))
+
+
+def _walk_to_revisit(parents: DataFrame, cut) -> DataFrame:
+    """Walk chains that lead into a cycle one parent per round, stopping at the first revisit.
+
+    Every parent of these nodes leads into the cycle too, so no walk ends at a seed.
+    """
     known = parents.select(F.col("id").alias("p_id"), F.col("parent_id").alias("p_parent"))
     walkers = parents.select(
         "id", F.col("id").alias("cur"), F.col("parent_id").alias("next"), F.lit(0).alias("depth"),
-        F.array("id").alias("path"), F.lit(True).alias("moving"), F.lit(False).alias("broken"),
+        F.array("id").alias("path"), F.lit(True).alias("moving"),
     )
-    previous = None
     while True:
         moving = walkers.where("moving")
         j = moving.join(known, moving["next"] == known["p_id"], "left")
-        stop_null = F.col("next").isNull()
-        stop_unknown = F.col("next").isNotNull() & F.col("p_id").isNull()
-        stop_cycle = F.col("next").isNotNull() & F.array_contains(F.col("path"), F.col("next"))
-        advance = ~(stop_null | stop_unknown | stop_cycle)
+        advance = F.col("p_id").isNotNull() & ~F.array_contains(F.col("path"), F.col("next"))
         stepped = j.select(
             "id",
             F.when(advance, F.col("next")).otherwise(F.col("cur")).alias("cur"),
@@ -411,16 +457,11 @@ def navigation_roots(events: DataFrame) -> DataFrame:
             F.when(advance, F.col("depth") + 1).otherwise(F.col("depth")).alias("depth"),
             F.when(advance, F.array_append("path", F.col("next"))).otherwise(F.col("path")).alias("path"),
             advance.alias("moving"),
-            (stop_unknown | stop_cycle).alias("broken"),
         )
-        walkers = walkers.where(~F.col("moving")).unionByName(stepped)
-        walkers = walkers.checkpoint() if folder is not None else walkers.persist()
-        if previous is not None and folder is None:
-            previous.unpersist()
-        previous = walkers
+        walkers = cut(walkers.where(~F.col("moving")).unionByName(stepped))
         if walkers.where("moving").isEmpty():
             break
-    return walkers.select("id", F.col("cur").alias("root_id"), F.col("depth").cast("int").alias("depth"), "broken")
+    return walkers.select("id", F.col("cur").alias("root_id"), F.col("depth").cast("int").alias("depth"), F.lit(True).alias("broken"))
 
 
 # --- reference SQL (DuckDB, tables registered as views under their names) -----------------

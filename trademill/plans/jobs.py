@@ -564,7 +564,8 @@ def stream_dedupe_requests(spark: SparkSession, folder: str, delay: str = "1 hou
         spark, streams.one_file_glob(folder, "requests"), schema, f"{work}/out", f"{work}/checkpoint", delay
     )
     q.awaitTermination()
-    return spark.read.parquet(f"{work}/out").select("run_id", "unique_key", "case_number", "requested_at")
+    empty = spark.createDataFrame([], schema).select("run_id", "unique_key", "case_number", "requested_at")
+    return streams.read_output(spark, f"{work}/out", empty).select("run_id", "unique_key", "case_number", "requested_at")
 
 
 def stream_navigations(

@@ -35,6 +35,8 @@ _VOID = frozenset(
 
 
 class Node:
+    """An element: its tag, attributes, children (elements and text, in order) and parent."""
+
     __slots__ = ("tag", "attrs", "children", "parent")
 
     def __init__(self, tag: str, attrs: dict[str, str], parent: Node | None):
@@ -448,6 +450,7 @@ def _extract_batches(batches: Iterator[pa.RecordBatch], keep: list[str], details
 
 
 def _arrow_type(dt):
+    """The Arrow type of a Spark type used in ``PAGE_SCHEMA``."""
     if isinstance(dt, StringType):
         return pa.string()
     if isinstance(dt, BooleanType):

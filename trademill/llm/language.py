@@ -23,6 +23,8 @@ from trademill.llm.workers import keyed
 
 UNDETERMINED = "und"
 BUCKETS = 4096
+#: Lower case for A-Z, and one space for every ASCII sign and digit: only letters tell languages apart.
+LETTERS = np.array([LOWER[b] if b > 127 or chr(b).isalpha() else 32 for b in range(256)], np.uint8)
 
 
 class LanguageModel(NamedTuple):
@@ -37,15 +39,18 @@ class LanguageModel(NamedTuple):
 def _counts(block: TextBlock) -> np.ndarray:
     """Trigram counts, a row per text."""
     size = np.maximum(np.diff(block.bounds) - 2, 0)
-    b = LOWER[block.data].astype(np.uint32)
+    b = LETTERS[block.data].astype(np.uint32)
     if len(b) < 3:
         return np.zeros((block.rows, BUCKETS), np.float32)
+    b[1:][(b[:-1] == 0xC3) & (b[1:] < 0x9F)] += 32  # accented Latin capitals
     grams = b[:-2] * np.uint32(0x9E3779B1) + b[1:-1] * np.uint32(0x85EBCA77) + b[2:] * np.uint32(0xC2B2AE3D)
     grams = (grams ^ (grams >> np.uint32(15))) * np.uint32(0x27D4EB2F) >> np.uint32(20)
     starts = np.repeat(block.bounds[:-1], size)
     within = np.arange(len(starts)) - np.repeat(np.cumsum(size) - size, size)
     rows = rows_of(np.concatenate([[0], np.cumsum(size)]))
-    cells = np.bincount(rows * BUCKETS + grams[starts + within], minlength=block.rows * BUCKETS)
+    at = starts + within
+    told = (b[at + 1] != 32) | (b[at] != 32)  # not a gap between words
+    cells = np.bincount((rows * BUCKETS + grams[at])[told], minlength=block.rows * BUCKETS)
     return cells.reshape(block.rows, BUCKETS).astype(np.float32)
 
 

@@ -22,7 +22,7 @@ from trademill.llm.workers import keyed
 
 BUCKETS = 1 << 20
 #: Besides whole words, their beginnings of so many bytes: one entry then covers inflected forms.
-STEMS = (5, 6)
+STEMS = (4, 5, 6, 7, 8, 9)
 #: Names for calling people names, and words of contempt: categories that make up plain toxicity.
 CATEGORIES = {
     "insult": ("idiot", "moron", "loser", "clown", "scum"),
@@ -54,16 +54,18 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit_linear(x: np.ndarray, y: np.ndarray, rounds: int = 300, decay: float = 2e-4) -> np.ndarray:
-    """Logistic regression weights, the bias last, by accelerated gradient steps."""
+def fit_linear(x: np.ndarray, y: np.ndarray, decay: float = 2e-5, rounds: int = 15) -> np.ndarray:
+    """Logistic regression weights, the bias last, by Newton steps."""
     x = np.column_stack([x, np.ones(len(x), np.float32)])
-    weights = ahead = np.zeros(x.shape[1], np.float32)
-    rate = 4 * len(x) / max(float(np.square(x).sum(axis=1).max()) * len(x), 1.0)
-    for step in range(rounds):
-        slope = x.T @ (_sigmoid(x @ ahead) - y) / max(len(x), 1) + decay * ahead
-        new = ahead - rate * slope
-        ahead = new + step / (step + 3) * (new - weights)
-        weights = new
+    weights = np.zeros(x.shape[1], np.float32)
+    for _ in range(rounds):
+        p = _sigmoid(x @ weights)
+        slope = x.T @ (p - y) / len(x) + decay * weights
+        bend = (x * (p * (1 - p))[:, None]).T @ x / len(x) + decay * np.eye(x.shape[1], dtype=np.float32)
+        step = np.linalg.solve(bend, slope)
+        weights = weights - step * min(1, 5 / max(float(np.abs(step).max()), 1e-9))
+        if np.abs(step).max() < 1e-2:
+            break
     return weights
 
 
@@ -71,9 +73,9 @@ def train_chain(x: np.ndarray, labels: np.ndarray, folds: int = 4) -> list[np.nd
     """Weights for each column of ``labels`` in turn; earlier columns' out-of-fold probabilities are features."""
     fold = np.random.default_rng(5).integers(0, folds, len(x))
     chain, models = x, []
-    for y in labels.T:
+    for number, y in enumerate(labels.T, 1):
         unseen = np.zeros(len(x), np.float32)
-        for k in range(folds):
+        for k in range(folds if number < labels.shape[1] else 0):
             inside = fold == k
             if inside.any() and not inside.all():
                 w = fit_linear(chain[~inside], y[~inside])
@@ -96,7 +98,7 @@ def learn_toxicity(
     label: str = "toxic",
     key: str = "doc_id",
     text: str = "text",
-    per_class: int = 4000,
+    per_class: int = 3000,
     terms: int = 600,
 ) -> ToxicityModel:
     """Fit on about ``per_class`` labelled documents of each class.
@@ -142,7 +144,7 @@ def _ids_of(words: tuple[str, ...]) -> np.ndarray:
 
 
 def score_toxicity(
-    df: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str = "text", threshold: float = 0.5
+    df: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str = "text", threshold: float = 0.3
 ) -> DataFrame:
     """One row per input row: the key, a probability per category, and ``is_toxic``.
 

@@ -337,19 +337,30 @@ def _status(page: Page) -> str | None:
     )
     if primary is not None:
         return primary
-    # Fallback: the first div sibling after the parent of the status label.
+    # Fallback: the first div sibling after the parent of a status label, if it is visible.
     for label in page.find(lambda n: "_lblStatus" in n.get("id"), tag="label"):
         parent = label.parent
         if parent is None or parent.parent is None:
             continue
         siblings = parent.parent.elements()
         idx = next(i for i, s in enumerate(siblings) if s is parent)
-        for s in siblings[idx + 1 :]:
-            if s.tag == "div":
-                return visible_text(s)
+        value = next((visible_text(s) for s in siblings[idx + 1 :] if s.tag == "div"), None)
+        if value is not None:
+            return value
     return None
 
 
+def _dialog_bodies(page: Page, header: Node) -> list[Node]:
+    """The bodies of the dialog that ``header`` belongs to: those in its nearest ancestor with any."""
+    around = header.parent
+    while around is not None:
+        bodies = page.find(lambda n: "modal-body" in n.classes(), around)
+        if bodies:
+            return bodies
+        around = around.parent
+    return []
+
+
 def extract_page(html: str | None, details: bool = True) -> dict:
     """All raw texts and grids of one page; empty dict fields for a NULL or empty page.
 
@@ -369,12 +380,14 @@ def extract_page(html: str | None, details: bool = True) -> dict:
     bodies = [b for d in dialogs for b in page.find(lambda n: "modal-body" in n.classes(), d)]
     if bodies:
         out["no_results_text"] = bodies[0].text()
-    error = False
+    error, failed = False, []
     for header in page.find(lambda n: "modal-header" in n.classes(), tag="div"):
         for t in page.find(lambda n: n.tag == "h5" and "modal-title" in n.classes(), header):
             if strip_white(t.text()) == "Error":
                 error = True
+                failed = failed or _dialog_bodies(page, header)
     out["error_dialog"] = error
+    bodies = failed or bodies
     if not bodies:
         bodies = page.find(lambda n: "modal-body" in n.classes())
     out["dialog_message"] = bodies[0].text() if bodies else None
@@ -391,12 +404,11 @@ def extract_page(html: str | None, details: bool = True) -> dict:
     out["hits_listed"] = hits
 
     pager_rows = page.find(lambda n: "gridview_pager" in n.classes(), tag="tr")
-    if pager_rows and not tabs:
-        row = pager_rows[0]
+    if pager_rows and not out["main_tab_visible"]:
         out["pager_links"] = [
-            {"text": a.text(), "href": a.get("href")} for a in page.find(lambda n: n.tag == "a", row)
+            {"text": a.text(), "href": a.get("href")} for row in pager_rows for a in page.find(lambda n: n.tag == "a", row)
         ]
-        spans = page.find(lambda n: n.tag == "span", row)
+        spans = [span for row in pager_rows for span in page.find(lambda n: n.tag == "span", row)]
         out["pager_span"] = spans[0].text() if spans else None
     else:
         out["pager_links"] = []

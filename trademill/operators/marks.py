@@ -192,7 +192,7 @@ def resolve_href(href: Column, base: Column) -> Column:
     scheme = F.regexp_extract(F.coalesce(base, F.lit("")), r"^([A-Za-z][A-Za-z0-9+.\-]*:)", 1)
     no_query = F.regexp_extract(F.coalesce(base, F.lit("")), r"^([^?#]*)", 1)
     directory = F.regexp_extract(F.coalesce(base, F.lit("")), r"^([^?#]*/)", 1)
-    return (
+    joined = (
         F.when(href.isNull(), F.lit(None).cast("string"))
         .when(href.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*:"), href)
         .when(href.startswith("//"), F.concat(scheme, href))
@@ -201,6 +201,23 @@ def resolve_href(href: Column, base: Column) -> Column:
         .when(href == "", base)
         .otherwise(F.concat(directory, href))
     )
+    return F.when(joined.rlike(r"/\.\.?(/|$|[?#])"), _without_dots(joined)).otherwise(joined)
+
+
+def _without_dots(url: Column) -> Column:
+    """``.`` and ``..`` steps of an address's path, taken."""
+    parts = r"^([A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*)?([^?#]*)(.*)$"
+    steps = F.split(F.regexp_extract(url, parts, 2), "/")
+    taken = F.aggregate(
+        F.slice(steps, F.lit(2), F.size(steps)),
+        F.array().cast("array<string>"),
+        lambda path, step: F.when(step == "..", F.slice(path, F.lit(1), F.greatest(F.size(path) - 1, F.lit(0))))
+        .when(step == ".", path)
+        .otherwise(F.array_append(path, step)),
+    )
+    ends_open = F.element_at(steps, -1).isin(".", "..") & (F.size(taken) > 0)
+    path = F.concat(F.lit("/"), F.array_join(taken, "/"), F.when(ends_open, "/").otherwise(""))
+    return F.concat(F.regexp_extract(url, parts, 1), path, F.regexp_extract(url, parts, 3))
 
 
 # Appended to an image document's address to fetch the register's low-resolution JPEG.

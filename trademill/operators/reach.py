@@ -12,21 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trademill.functions.timeutil import utc_date
 from trademill.operators.pages import CAPTURE_KEY, label_pages, listing_candidates
 from trademill.operators.htmlparse import parse_pages
-from trademill.operators.worklist import OFFICE, child_requests_of, filter_day, request_key, valid_requests
+from trademill.operators.worklist import answered_key, child_requests_of, valid_requests
 from trademill.sources.tables import checkpoint_dir
 
 
 def capture_keys(captures: DataFrame) -> DataFrame:
     """The unique key of the request each capture answers, from its filter and page."""
-    dated = F.col("filter_strategy").isin("Day", "DateRange")
-    start = F.when(dated, filter_day(F.col("filter_value")))
-    key = request_key(
-        F.lit(OFFICE), F.col("filter_key"), F.col("filter_strategy"), start, start,
-        utc_date(F.col("captured_at")), F.col("page_number"),
-    )
+    key, _ = answered_key(F.col("page_number"))
     return captures.select("run_id", key.alias("unique_key"))
 
 
@@ -43,12 +37,7 @@ def reachable_requests(requests: DataFrame, captures: DataFrame) -> DataFrame:
     keep = [c for c in captures.columns if c not in ("html", "screenshot")]
     parsed = label_pages(parse_pages(listing_candidates(captures), keep=keep, details=False)).where(F.col("label") == "results")
     results = parsed.select(*keep, "pager_links", "pager_span").dropDuplicates(CAPTURE_KEY)
-    dated = F.col("filter_strategy").isin("Day", "DateRange")
-    start = F.when(dated, filter_day(F.col("filter_value")))
-    parent_key = request_key(
-        F.lit(OFFICE), F.col("filter_key"), F.col("filter_strategy"), start, start,
-        utc_date(F.col("captured_at")), F.col("page_number"),
-    )
+    parent_key, _ = answered_key(F.col("page_number"))
     parent_of = results.select("navigation_id", "attempt", parent_key.alias("parent_key")).dropDuplicates(
         ["navigation_id", "attempt"]
     )

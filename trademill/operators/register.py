@@ -52,7 +52,8 @@ def current_register(marks: DataFrame) -> DataFrame:
         F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct("collected_at", "id")).alias("m"),
         F.count(F.lit(1)).alias("observations"),
     )
-    return latest.select(*[F.col("m." + c).alias(c) for c in cols], "observations")
+    # The keys come from the grouping, so that a filter on them runs before the shuffle.
+    return latest.select(*[F.col(c if c in REGISTER_KEY else "m." + c).alias(c) for c in cols], "observations")
 
 
 def _search_column(key: str, column: str | None) -> str:
@@ -353,8 +354,8 @@ def stale_register(register: DataFrame, days: int = 30) -> DataFrame:
         ).where(F.lit(False))
     age = (F.lit(int(newest.timestamp() * 1000)) - F.unix_millis("collected_at")) / F.lit(86_400_000)
     return register.where(F.col("application_number").isNotNull()).select(
-        "office_code", "application_number", "id", "collected_at", F.floor(age).cast("int").alias("age_days")
-    ).where(F.col("age_days") > days)
+        "office_code", "application_number", "id", "collected_at", F.floor(age).cast("int").alias("age_days"), age.alias("age")
+    ).where(F.col("age") > days).drop("age")
 
 
 def class_trends(register: DataFrame) -> DataFrame:

@@ -105,11 +105,11 @@ def _run(batches: Iterator[pa.RecordBatch], keep: list[str], specs: dict, defaul
             )
 
 
-def extract_with_specs(captures: DataFrame, specs: dict[str, dict] | None = None, marker: str | None = DETAIL_MARKER) -> DataFrame:
+def extract_with_specs(captures: DataFrame, specs: dict[str, dict] | None = None, marker: str | None = None) -> DataFrame:
     """Distinct captures extracted by the spec of their office (the built-in spec by default).
 
-    ``marker`` pre-selects pages whose HTML contains it (the built-in detail tab id); pass
-    ``None`` to extract every page.
+    Every page is extracted. ``marker``, where given, first selects pages whose HTML contains it (such as
+    ``DETAIL_MARKER``, the built-in detail tab's id, when all offices use the built-in layout).
     """
     specs = dict(specs or {})
     default = builtin_spec()

@@ -256,6 +256,22 @@ def _parsed_listing(captures: DataFrame, listings_only: bool = True) -> DataFram
     return label_pages(parse_pages(source, keep=keep, details=not listings_only))
 
 
+def answered_key(page: Column) -> tuple[Column, Column]:
+    """For a capture: the unique key of the request for ``page`` of its search, and the search's first day.
+
+    A date range's value names both its days; a missing second one means the first.
+    """
+    dated = F.col("filter_strategy").isin("Day", "DateRange")
+    start = F.when(dated, filter_day(F.col("filter_value")))
+    end_text = F.regexp_extract(F.coalesce(F.col("filter_value"), F.lit("")), r"(\d{4}-\d{2}-\d{2})\D+(\d{4}-\d{2}-\d{2})", 2)
+    end = F.when(F.col("filter_strategy") == "DateRange", F.try_to_date(F.nullif(end_text, F.lit("")), "yyyy-MM-dd"))
+    key = request_key(
+        F.lit(OFFICE), F.col("filter_key"), F.col("filter_strategy"), start, F.coalesce(end, start),
+        utc_date(F.col("captured_at")), page,
+    )
+    return key, start
+
+
 def child_requests_of(results: DataFrame) -> DataFrame:
     """Requests for the pages linked from result pages (rows carrying pager columns).
 
@@ -279,15 +295,8 @@ def child_requests_of(results: DataFrame) -> DataFrame:
         .drop("link")
         .dropDuplicates(["navigation_id", "attempt", "linked_page"])
     )
-    dated = F.col("filter_strategy").isin("Day", "DateRange")
-    start = F.when(dated, filter_day(F.col("filter_value")))
-    end_text = F.regexp_extract(F.coalesce(F.col("filter_value"), F.lit("")), r"(\d{4}-\d{2}-\d{2})\D+(\d{4}-\d{2}-\d{2})", 2)
-    end = F.when(F.col("filter_strategy") == "DateRange", F.try_to_date(F.nullif(end_text, F.lit("")), "yyyy-MM-dd"))
     case = F.when(F.col("filter_strategy") == "Value", F.col("filter_value"))
-    key = request_key(
-        F.lit(OFFICE), F.col("filter_key"), F.col("filter_strategy"), start, F.coalesce(end, start),
-        utc_date(F.col("captured_at")), F.col("linked_page"),
-    )
+    key, start = answered_key(F.col("linked_page"))
     return links.select(
         F.col("navigation_id").alias("parent_id"), "attempt", F.col("linked_page").alias("page_number"), "run_id",
         F.lit(OFFICE).alias("office_code"), "filter_key", "filter_strategy", start.alias("start_date"),

@@ -568,22 +568,18 @@ def stream_dedupe_requests(spark: SparkSession, folder: str, delay: str = "1 hou
     return streams.read_output(spark, f"{work}/out", empty).select("run_id", "unique_key", "case_number", "requested_at")
 
 
-def stream_navigations(
-    spark: SparkSession, folder: str, lateness: str = "1 day", timeout_seconds: int = 12_000
-) -> DataFrame:
+def stream_navigations(spark: SparkSession, folder: str, timeout_seconds: int = 12_000) -> DataFrame:
     """Run the event log through the streaming navigation fold and return the final rows."""
     from trademill.sources.tables import scratch_folder
     from trademill.streaming import streams
 
     work = scratch_folder(spark, "stream-navigations")
     schema = _t(spark, folder, "navigation_events").schema
-    suffixes = _t(spark, folder, "domain_suffixes")
     q = streams.start_navigation_stream(
-        spark, streams.one_file_glob(folder, "navigation_events"), schema, f"{work}/out", f"{work}/checkpoint",
-        suffixes, lateness,
+        spark, streams.one_file_glob(folder, "navigation_events"), schema, f"{work}/out", f"{work}/checkpoint"
     )
     q.awaitTermination()
-    rows = streams.read_navigations(spark, f"{work}/out", suffixes, timeout_seconds, events=_t(spark, folder, "navigation_events"))
+    rows = streams.read_navigations(spark, f"{work}/out", timeout_seconds, events=_t(spark, folder, "navigation_events"))
     return rows.select(
         "id", "attempt", "outcome", "started_at", "ended_at", "url", "status_code", "landing_url", "redirected",
         "exception_present",

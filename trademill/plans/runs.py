@@ -21,7 +21,7 @@ from trademill.operators import register as reg
 from trademill.operators.artifacts import archive_artifacts, failure_exports, write_failure_files
 from trademill.operators.pages import CAPTURE_KEY, detail_pages
 from trademill.sources import sinks, wire
-from trademill.sources.tables import materialize, read_table
+from trademill.sources.tables import materialize, path_exists, read_table
 
 REGISTER_BUCKETS = 64
 
@@ -126,10 +126,11 @@ def run_import(spark: SparkSession, folder: str, root: str, clock=None) -> None:
 def run_archive_artifacts(
     spark: SparkSession, folder: str, blob_root: str, manifest: str, env: str = "development"
 ) -> None:
-    """Store each navigation's page and screenshot under ``blob_root``; append each blob's
-    manifest row once (rows already in the manifest are kept as they are)."""
-    rows = archive_artifacts(read_table(spark, folder, "captures"), blob_root, env)
-    _append_new(rows, manifest, ["navigation_id", "kind"])
+    """Store each navigation's page and screenshot under ``blob_root``, and append a manifest row for
+    each blob written. The row of a blob's latest attempt without an error tells what is stored."""
+    held = spark.read.parquet(manifest) if path_exists(spark, manifest) else None
+    rows = archive_artifacts(read_table(spark, folder, "captures"), blob_root, env, held)
+    rows.write.mode("append").parquet(manifest)
 
 
 def run_export_failures(spark: SparkSession, folder: str, out: str) -> None:

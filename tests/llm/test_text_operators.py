@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from trademill.llm.fingerprints import fingerprint_texts, phrase_ends
 from trademill.llm.language import identify_languages, learn_languages
-from trademill.llm.sentence_pieces import PieceModel, decode_texts, encode_stream, encode_texts, read_piece_model
+from trademill.llm.sentence_pieces import PieceModel, decode_texts, encode_stream, encode_texts, read_piece_model, with_endings
 from trademill.llm.word_pieces import PieceCounter, count_tokens, read_vocabulary
 
 
@@ -82,23 +82,23 @@ def test_fingerprints(spark, documents, nothing):
     assert fingerprint_texts(nothing, {"a": "text"}).count() == 0
 
 
-def best_score(text: str, model: PieceModel) -> float:
+def best_score(text: str, scores: dict[str, float]) -> float:
     best = [0.0]
     for end in range(1, len(text) + 1):
-        ways = [best[end - 1] + model.byte_score * len(text[end - 1].encode())]
-        ways += [best[b] + model.scores[text[b:end]] for b in range(end) if text[b:end] in model.scores]
+        ways = [best[end - 1] - 20]
+        ways += [best[b] + scores[text[b:end]] for b in range(end) if text[b:end] in scores]
         best.append(max(ways))
     return best[-1]
 
 
-@given(st.dictionaries(st.text("abc", min_size=1, max_size=4), st.integers(-9, -1), max_size=12), st.text("abcd", max_size=60))
+@given(st.dictionaries(st.text("abc", min_size=1, max_size=4), st.integers(-9, 0), max_size=12), st.text("abcd", max_size=60))
 def test_stream_finds_the_best_split(scores, text):
     ids = {piece: 256 + i for i, piece in enumerate(scores)}
-    model = PieceModel(ids, scores, list(range(256)), max(map(len, ids), default=1), -20)
+    model = PieceModel(ids, with_endings(scores), list(range(256)), max(map(len, ids), default=1), -20)
     pieces = {i: p for p, i in ids.items()}
     found = list(encode_stream(text, model))
     assert "".join(pieces[i] if i > 255 else chr(i) for i in found) == text
-    assert sum(scores[pieces[i]] if i > 255 else -20 for i in found) == best_score(text, model)
+    assert sum(scores[pieces[i]] if i > 255 else -20 for i in found) == best_score(text, scores)
 
 
 def test_encoding_round_trip(documents, nothing, tokenizers):

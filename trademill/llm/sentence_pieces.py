@@ -9,10 +9,12 @@ bounded however long the text is.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 from uuid import uuid4
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,15 +28,23 @@ _RUNS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
 class PieceModel(NamedTuple):
-    """Scores by piece, and the ids of the 256 single bytes that spell what the vocabulary lacks."""
+    """Ids by piece, scores by ending, and the ids of the 256 single bytes that spell what the vocabulary lacks.
+
+    ``scores`` has every ending of every piece; those that are no pieces themselves have no score.
+    """
 
     ids: dict[str, int]
-    scores: dict[str, float]
+    scores: dict[str, float | None]
     bytes_: list[int]
     longest: int
     byte_score: float
 
 
+def with_endings(scores: dict[str, float]) -> dict[str, float | None]:
+    """``scores`` and None for all other endings, so that a backward search knows when to stop."""
+    return {piece[at:]: None for piece in scores for at in range(1, len(piece))} | scores
+
+
 def read_piece_model(path: str) -> PieceModel:
     """Read a ``.model`` file with byte pieces. No piece may hold a space after another character."""
     from sentencepiece import SentencePieceProcessor
@@ -50,7 +60,7 @@ def read_piece_model(path: str) -> PieceModel:
     # A byte costs more than any real piece; scores of a billion and beyond mark pieces of spaces only.
     worst = min((s for s in scores.values() if s > -1e8), default=0.0)
     scores = {p: s if s > -1e8 else worst for p, s in scores.items()}
-    return PieceModel(ids, scores, bytes_, max(map(len, ids), default=1), 2 * worst - 1)
+    return PieceModel(ids, with_endings(scores), bytes_, max(map(len, ids), default=1), 2 * worst - 1)
 
 
 def encode_stream(characters: Iterator[str] | str, model: PieceModel) -> Iterator[int]:
@@ -61,9 +71,14 @@ def encode_stream(characters: Iterator[str] | str, model: PieceModel) -> Iterato
     for character in characters:
         window += character
         end = len(window)
-        top, start = best[end - 1] + model.byte_score * len(character.encode()), end - 1
-        for begin in range(end - 1, max(-1, end - longest - 1), -1):
-            score = scores.get(window[begin:end])
+        start = end - 1
+        if (score := scores.get(character)) is None:
+            score = model.byte_score * len(character.encode())
+        top = best[start] + score
+        for begin in range(end - 2, -1, -1):
+            score = scores.get(window[begin:end], False)
+            if score is False:  # no piece ends like this
+                break
             if score is not None and (total := best[begin] + score) >= top:
                 top, start = total, begin
         best.append(top)
@@ -98,32 +113,34 @@ def _pieces(window: str, back: list[int], end: int, ids: dict[str, int], bytes_:
 
 
 class Encoder(dict):
-    """Encodes texts; remembers the ids of short runs that it has met."""
+    """Encodes texts as little-endian 32-bit ids; remembers those of short runs that it has met."""
 
     def __init__(self, model: PieceModel) -> None:
         self.model = model
-        self.foreign = [model.bytes_[b] for b in SPACE.encode()]
+        self.foreign = self._packed([model.bytes_[b] for b in SPACE.encode()])
 
-    def __missing__(self, run: str) -> list[int]:
-        ids = list(encode_stream(run, self.model))
+    @staticmethod
+    def _packed(ids: Iterable[int]) -> bytes:
+        return array("i", ids).tobytes()
+
+    def __missing__(self, run: str) -> bytes:
+        ids = self._packed(encode_stream(run, self.model))
         if len(run) < 40:
             if len(self) >= MEMO_RUNS:
                 self.clear()
             self[run] = ids
         return ids
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> bytes:
         """Ids of ``text`` with a space in front; its own U+2581 signs are spelled as bytes."""
         if not text:
-            return []
-        ids: list[int] = []
-        for n, part in enumerate(text.split(SPACE)):
-            if n:
-                ids += self.foreign
-            marked = part.replace(" ", SPACE)
-            for run in _RUNS.findall(marked if n else SPACE + marked):
-                ids += self[run]
-        return ids
+            return b""
+        marked = SPACE + text.replace(" ", SPACE)
+        if SPACE not in text:
+            return b"".join([self[run] for run in _RUNS.findall(marked)])
+        parts = text.split(SPACE)
+        runs = [_RUNS.findall((SPACE if n == 0 else "") + part.replace(" ", SPACE)) for n, part in enumerate(parts)]
+        return self.foreign.join(b"".join([self[run] for run in found]) for found in runs)
 
 
 class Decoder:
@@ -149,7 +166,9 @@ def encode_texts(df: DataFrame, model: PieceModel, key: str = "doc_id", text: st
         for batch in batches:
             for first in range(0, batch.num_rows, 256):
                 part = batch.slice(first, 256)
-                ids = pa.array([encoder.encode(t.as_py() or "") for t in part["text"]], pa.list_(pa.int32()))
+                encoded = [encoder.encode(t.as_py() or "") for t in part["text"]]
+                offsets = np.cumsum([0, *(len(ids) // 4 for ids in encoded)], dtype=np.int32)
+                ids = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), np.int32))
                 yield pa.RecordBatch.from_arrays([part["key"], ids], ["key", "ids"])
 
     rows = df.select(F.col(key).alias("key"), F.col(text).alias("text"))

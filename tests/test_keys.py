@@ -83,6 +83,12 @@ KEYS = {
     "stale_register": ["office_code", "application_number"],
     "sweep_progress": ["run_id"],
     "class_trends": ["nice_class", "filed_month"],
+    "agent_changes": ["to_id"],
+    "compact_register": ["office_code", "application_number", "id"],
+    "register_history": ["office_code", "application_number", "valid_from"],
+    "refresh_reports": ["report", "item"],
+    "reconcile_archive": ["location"],
+    "reparse_archive": ["path"],
 }
 
 

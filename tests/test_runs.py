@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from compare import norm
 from trademill.operators import register as reg
-from trademill.plans import jobs, runs
+from trademill.plans import jobs, runs, stored_register
 from trademill.sources import wire
 from trademill.sources.tables import read_table
 
@@ -45,19 +45,19 @@ def test_import_twice_stores_once(spark, tiny, scratch):
 
 
 def _latest(spark, path):
-    return sorted(tuple(norm(x) for x in r) for r in runs.read_register(spark, path).collect())
+    return sorted(tuple(norm(x) for x in r) for r in stored_register.read_register(spark, path).collect())
 
 
 def test_register_merge_is_idempotent_and_order_free(spark, small, scratch):
-    marks = jobs._register_marks(spark, small).select(*runs.REGISTER_COLUMNS).cache()
+    marks = jobs._register_marks(spark, small).select(*stored_register.REGISTER_COLUMNS).cache()
     a = marks.where(F.col("collected_at") < "2024-04-01")
     b = marks.where(F.col("collected_at") >= "2024-04-01")
     one, two = os.path.join(scratch, "reg1"), os.path.join(scratch, "reg2")
-    runs.merge_register(spark, a, one, buckets=8)
-    runs.merge_register(spark, b, one, buckets=8)
-    runs.merge_register(spark, b, one, buckets=8)
-    runs.merge_register(spark, b, two, buckets=8)
-    runs.merge_register(spark, a, two, buckets=8)
+    stored_register.merge_register(spark, a, one)
+    stored_register.merge_register(spark, b, one)
+    stored_register.merge_register(spark, b, one)
+    stored_register.merge_register(spark, b, two)
+    stored_register.merge_register(spark, a, two)
     want = sorted(tuple(norm(x) for x in r) for r in reg.merged_register(marks).collect())
     assert _latest(spark, one) == want
     assert _latest(spark, two) == want

@@ -198,8 +198,8 @@ def publication_status(events: Column) -> Column:
     return F.try_element_at(F.try_element_at(events, F.lit(1)), F.lit("publication_status"))
 
 
-def status_changes(marks: DataFrame) -> DataFrame:
-    """Each change of published status between consecutive observations of an application.
+def _value_changes(observations: DataFrame) -> DataFrame:
+    """Observations whose ``value`` differs from that of the application's previous one, ``prev``.
 
     Observations are windowed per application *and day*, so a much-watched application is
     spread over many tasks. Inside a day, each row compares with the row before it. Across
@@ -207,39 +207,115 @@ def status_changes(marks: DataFrame) -> DataFrame:
     windowed per application, and a day's first row compares with the previous day's last.
     Both parts read the same shuffle, which Spark reuses.
     """
-    obs = marks.where(F.col("application_number").isNotNull()).select(
-        *REGISTER_KEY,
-        "id",
-        "collected_at",
-        publication_status(F.col("events")).alias("status"),
-        utc_date(F.col("collected_at")).alias("day"),
+    obs = observations.where(F.col("application_number").isNotNull()).select(
+        *REGISTER_KEY, "id", "collected_at", "value", utc_date(F.col("collected_at")).alias("day")
     )
     in_day = Window.partitionBy(*REGISTER_KEY, "day").orderBy("collected_at", "id")
     rows = obs.select(
         "*",
-        F.lag(F.struct("id", "status")).over(in_day).alias("prev"),
+        F.lag(F.struct("id", "value")).over(in_day).alias("prev"),
         F.lead("id").over(in_day).alias("next_id"),
     )
     within = rows.where(F.col("prev").isNotNull())
     edges = rows.where(F.col("prev").isNull() | F.col("next_id").isNull())
     across = Window.partitionBy(*REGISTER_KEY).orderBy("collected_at", "id")
-    first_rows = edges.withColumn("prev_edge", F.lag(F.struct("id", "status")).over(across)).where(
+    first_rows = edges.withColumn("prev_edge", F.lag(F.struct("id", "value")).over(across)).where(
         F.col("prev").isNull() & F.col("prev_edge").isNotNull()
     )
-    changes = within.select(*REGISTER_KEY, "id", "collected_at", "status", "prev").unionByName(
-        first_rows.select(*REGISTER_KEY, "id", "collected_at", "status", F.col("prev_edge").alias("prev"))
+    changes = within.select(*REGISTER_KEY, "id", "collected_at", "value", "prev").unionByName(
+        first_rows.select(*REGISTER_KEY, "id", "collected_at", "value", F.col("prev_edge").alias("prev"))
     )
-    prev = F.col("prev")
-    return changes.where(~prev["status"].eqNullSafe(F.col("status"))).select(
+    return changes.where(~F.col("prev.value").eqNullSafe(F.col("value")))
+
+
+def _change_columns(changes: DataFrame, name: str) -> DataFrame:
+    return changes.select(
         *REGISTER_KEY,
         F.col("id").alias("to_id"),
-        prev["id"].alias("from_id"),
-        prev["status"].alias("from_status"),
-        F.col("status").alias("to_status"),
+        F.col("prev.id").alias("from_id"),
+        F.col("prev.value").alias(f"from_{name}"),
+        F.col("value").alias(f"to_{name}"),
         F.col("collected_at").alias("changed_at"),
     )
 
 
+def status_changes(marks: DataFrame) -> DataFrame:
+    """Each change of published status between consecutive observations of an application."""
+    return _change_columns(_value_changes(marks.withColumn("value", publication_status(F.col("events")))), "status")
+
+
+def agent_changes(marks: DataFrame) -> DataFrame:
+    """Each change of an application's set of agents between consecutive observations.
+
+    An agent is known by its identifier, or by its name where it has none.
+    """
+    agents = F.transform("representatives", lambda r: F.coalesce(r["identifier"], r["name"]))
+    known = F.sort_array(F.array_distinct(F.array_compact(F.coalesce(agents, F.array().cast("array<string>")))))
+    return _change_columns(_value_changes(marks.withColumn("value", known)), "agents")
+
+
+# What a period of an application's history holds unchanged.
+HISTORY_VALUES = ["status", "registration_number", "expiry_date"]
+
+
+def _joined_periods(periods: DataFrame, within: list[str]) -> DataFrame:
+    """Join neighbouring periods of equal ``value`` inside each group of ``within``."""
+    order = Window.partitionBy(*within).orderBy("valid_from")
+    begins = ~F.col("value").eqNullSafe(F.lag("value").over(order))
+    numbered = periods.withColumn("begins", begins.cast("int")).withColumn("run", F.sum("begins").over(order))
+    return numbered.groupBy(*within, "run").agg(
+        F.min("valid_from").alias("valid_from"), F.any_value("value").alias("value"), F.sum("observations").alias("observations")
+    )
+
+
+def register_history(observations: DataFrame) -> DataFrame:
+    """The periods over which each application's status, registration number and expiry date held.
+
+    Of several observations at one moment the one with the largest id counts, then the greatest
+    ``path``. Periods are joined within each day first, so that a much-watched application brings
+    only its changes and one row a day to the window over all its days.
+    """
+    moments = observations.where(F.col("application_number").isNotNull()).groupBy(*REGISTER_KEY, "collected_at").agg(
+        F.max_by(F.struct(*HISTORY_VALUES), F.struct("id", "path")).alias("value")
+    )
+    periods = moments.select(
+        *REGISTER_KEY, utc_date(F.col("collected_at")).alias("day"), F.col("collected_at").alias("valid_from"), "value",
+        F.lit(1).cast("bigint").alias("observations"),
+    )
+    periods = _joined_periods(_joined_periods(periods, [*REGISTER_KEY, "day"]), REGISTER_KEY)
+    later = F.lead("valid_from").over(Window.partitionBy(*REGISTER_KEY).orderBy("valid_from"))
+    return periods.select(*REGISTER_KEY, "valid_from", later.alias("valid_to"), "value.*", "observations")
+
+
+# Columns that the standing reports count by.
+REPORT_INPUT = ["application_date", "feature", "classifications", "events", "applicants"]
+
+
+def standing_reports(register: DataFrame) -> DataFrame:
+    """Register marks and their latest filing by class, feature, status, applicant country and year.
+
+    A mark that lists an item several times counts once, one without any counts under NULL. All
+    reports come from one pass and one aggregation.
+    """
+    reports = {
+        "class": F.col("classifications.nice_class"),
+        "feature": F.array("feature"),
+        "status": F.transform("events", lambda e: F.try_element_at(e, F.lit("publication_status"))),
+        "applicant_country": F.col("applicants.country"),
+        "filing_year": F.array(F.date_format("application_date", "yyyy")),
+    }
+
+    def items(report: str, values: Column) -> Column:
+        found = F.array_distinct(F.array_compact(values))
+        found = F.when(F.size(found) > 0, found).otherwise(F.array(F.lit(None).cast("string")))
+        return F.transform(found, lambda v: F.struct(F.lit(report).alias("report"), v.alias("item")))
+
+    rows = register.select("application_date", F.explode(F.concat(*(items(*r) for r in reports.items()))).alias("i"))
+    return rows.groupBy("i.report", "i.item").agg(
+        F.count(F.lit(1)).alias("marks"), F.max("application_date").alias("latest_filing")
+    )
+
+
 def applicant_portfolios(register: DataFrame) -> DataFrame:
     """Per applicant (name, country): register marks held, distinct classes, first filing.
 

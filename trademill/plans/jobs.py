@@ -17,6 +17,7 @@ from trademill.functions.domains import domains_sql, enrich_domains
 from trademill.functions.ids import id_day, id_folder, id_time, mint_id
 from trademill.functions import timeutil
 from trademill.functions.text import clean
+from trademill.operators import archive
 from trademill.operators import artifacts as art
 from trademill.operators import images as img
 from trademill.operators import marks as mk
@@ -24,8 +25,9 @@ from trademill.operators import navigations as nav
 from trademill.operators import pages as pg
 from trademill.operators import register as reg
 from trademill.operators import worklist as wl
+from trademill.plans import stored_register as stored
 from trademill.sources import wire
-from trademill.sources.tables import read_table
+from trademill.sources.tables import materialize, read_table, scratch_folder
 
 KEY3 = pg.CAPTURE_KEY
 
@@ -369,6 +371,76 @@ def merge_register(spark: SparkSession, folder: str) -> DataFrame:
     return reg.merged_register(imported.select(*cols).unionByName(built))
 
 
+def _observed_marks(spark: SparkSession, folder: str) -> DataFrame:
+    """Marks of the detail pages of both the crawl and the watched applications."""
+    m = mk.page_marks(_observed_captures(spark, folder))
+    return m.withColumns({"collected_at": id_time(F.col("id")), "path": F.lit(None).cast("string")})
+
+
+def _observed_captures(spark: SparkSession, folder: str) -> DataFrame:
+    return _t(spark, folder, "captures").unionByName(_t(spark, folder, "watch_captures"), allowMissingColumns=True)
+
+
+def _imported_marks(spark: SparkSession, folder: str, clock=None) -> DataFrame:
+    """Good Mark records, one per id, with their path."""
+    records = wire.import_marks(_t(spark, folder, "wire_records"), clock)
+    return stored.one_per_id(records.where(F.col("reject_reason").isNull()).drop("reject_reason"))
+
+
+def agent_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes of an application's agents between consecutive observations."""
+    return reg.agent_changes(_observed_marks(spark, folder))
+
+
+def compact_register(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the records, the crawl's marks and the watched ones into a register, compact it, merge
+    the crawl's marks once more, and return what it holds."""
+    work = scratch_folder(spark, "register")
+    crawled = materialize(_register_marks(spark, folder).select(*stored.REGISTER_COLUMNS))
+    watch = _t(spark, folder, "watch_captures").withColumn("run_id", F.lit(None).cast("string"))
+    watched = mk.page_marks(watch).withColumn("collected_at", id_time(F.col("id")))
+    for delivery in (_imported_marks(spark, folder), crawled, watched):
+        stored.merge_register(spark, delivery, f"{work}/merged")
+    stored.compact_register(spark, f"{work}/merged", f"{work}/compacted")
+    stored.merge_register(spark, crawled, f"{work}/compacted")
+    return stored.read_register(spark, f"{work}/compacted")
+
+
+def register_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods over which each application's status, registration number and expiry date held,
+    from two deliveries: the pages, then the JSON records, many of them older."""
+    work = scratch_folder(spark, "history")
+    pages = _observed_marks(spark, folder)
+    records = wire.import_marks(_t(spark, folder, "wire_records")).where(F.col("reject_reason").isNull())
+    for delivery in (pages, records):
+        rows = delivery.withColumn("status", reg.publication_status(F.col("events")))
+        stored.add_history(spark, rows, work)
+    return stored.read_history(spark, work)
+
+
+def refresh_reports(spark: SparkSession, folder: str, clock=None) -> DataFrame:
+    """Store every mark once and count the stored register by class, feature, status, country and year."""
+    work = scratch_folder(spark, "reports")
+    built = mk.build_marks(
+        _observed_captures(spark, folder), _t(spark, folder, "image_fetches"), _t(spark, folder, "artifact_files"),
+        _t(spark, folder, "domain_suffixes"), clock,
+    )
+    stored.add_marks(built.withColumn("path", F.lit(None).cast("string")), f"{work}/marks")
+    stored.add_marks(materialize(_imported_marks(spark, folder, clock)), f"{work}/marks")
+    stored.refresh_reports(spark, f"{work}/marks", f"{work}/reports")
+    return stored.read_reports(spark, f"{work}/reports")
+
+
+def reconcile_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Logged and archived page and screenshot locations: stored, missing or orphan."""
+    return archive.reconcile_archive(_t(spark, folder, "navigation_events"), _t(spark, folder, "artifact_files"))
+
+
+def reparse_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Mark fields read again from the archived detail pages."""
+    return archive.rebuilt_marks(archive.archived_details(_t(spark, folder, "artifact_files")))
+
+
 # --- work lists ----------------------------------------------------------------------------
 
 
@@ -555,7 +627,6 @@ def export_failures(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_dedupe_requests(spark: SparkSession, folder: str, delay: str = "1 hour") -> DataFrame:
     """Run the request queue through the streaming de-duplication and return what it emitted."""
-    from trademill.sources.tables import scratch_folder
     from trademill.streaming import streams
 
     work = scratch_folder(spark, "stream-requests")
@@ -570,7 +641,6 @@ def stream_dedupe_requests(spark: SparkSession, folder: str, delay: str = "1 hou
 
 def stream_navigations(spark: SparkSession, folder: str, timeout_seconds: int = 12_000) -> DataFrame:
     """Run the event log through the streaming navigation fold and return the final rows."""
-    from trademill.sources.tables import scratch_folder
     from trademill.streaming import streams
 
     work = scratch_folder(spark, "stream-navigations")
@@ -588,7 +658,6 @@ def stream_navigations(spark: SparkSession, folder: str, timeout_seconds: int =
 
 def stream_marks(spark: SparkSession, folder: str, clock=None) -> DataFrame:
     """Run captures through the streaming marks build and return the final marks table."""
-    from trademill.sources.tables import scratch_folder
     from trademill.streaming import streams
 
     work = scratch_folder(spark, "stream-marks")
@@ -653,8 +722,6 @@ def attempt_latency(spark: SparkSession, folder: str) -> DataFrame:
 
 def stale_register(spark: SparkSession, folder: str, days: int = 30) -> DataFrame:
     """Applications whose latest observation is more than ``days`` days behind the newest one."""
-    from trademill.sources.tables import materialize
-
     # Read twice (the newest time, then the rows): computed once.
     register = materialize(_register(spark, folder).select("office_code", "application_number", "id", "collected_at"))
     return reg.stale_register(register, days)

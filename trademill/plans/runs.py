@@ -1,11 +1,10 @@
-"""Jobs that write: tables, rejects, JSON copies, blobs and the merged register.
+"""Jobs that write: tables, rejects, JSON copies and blobs.
 
 Each ``run_*`` function computes what the matching job in ``trademill.plans.jobs`` returns and
-stores it. Tables live under one root folder (``marks``, ``navigations``, ``coverages``,
-``register``; ``marks_rejects`` for detail pages without a number and ``*_import_rejects`` for
-JSON records that could not be loaded). Every write only adds: appends skip
-keys already stored (rows, JSON records, manifest rows, blobs), nothing stored is replaced,
-and the register merge counts an observation once however often its batch is replayed.
+stores it. Tables live under one root folder (``marks``, ``navigations``, ``coverages``;
+``marks_rejects`` for detail pages without a number and ``*_import_rejects`` for JSON records
+that could not be loaded). Appends skip keys already stored (rows, JSON records, manifest rows).
+The register's own tables are in ``trademill.plans.stored_register``.
 """
 
 from __future__ import annotations
@@ -17,24 +16,17 @@ from pyspark.sql import functions as F
 
 from trademill.operators import marks as mk
 from trademill.operators import navigations as nav
-from trademill.operators import register as reg
+from trademill.operators.archive import archived_details, rebuilt_marks, rejected_pages
 from trademill.operators.artifacts import archive_artifacts, failure_exports, write_failure_files
 from trademill.operators.pages import CAPTURE_KEY, detail_pages
 from trademill.sources import sinks, wire
-from trademill.sources.tables import materialize, path_exists, read_table
-
-REGISTER_BUCKETS = 64
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+from trademill.sources.tables import materialize, next_version, path_exists, read_table
 
 
 def _append_new(df: DataFrame, dest: str, key: list[str]) -> None:
     """Append rows whose key (NULLs equal) ``dest`` does not hold yet."""
     spark = df.sparkSession
-    if _exists(spark, dest):
+    if path_exists(spark, dest):
         held = spark.read.parquet(dest).select(*key).dropDuplicates(key)
         df = df.join(held, [df[k].eqNullSafe(held[k]) for k in key], "left_anti")
     sinks.write_rejects(df, dest)
@@ -52,7 +44,7 @@ def run_parse_pages(spark: SparkSession, folder: str, dest: str) -> None:
 
     parsed = parsed_captures(read_table(spark, folder, "captures"))
     parsed = parsed.withColumn("captured_month", utc_format(F.col("captured_at"), "yyyyMM").cast("int"))
-    if _exists(spark, dest):
+    if path_exists(spark, dest):
         held = spark.read.parquet(dest).select(*CAPTURE_KEY)
         parsed = parsed.join(held, [parsed[k].eqNullSafe(held[k]) for k in CAPTURE_KEY], "left_anti")
     parsed.write.mode("append").partitionBy("captured_month").parquet(dest)
@@ -143,56 +135,9 @@ def run_export_failures(spark: SparkSession, folder: str, out: str) -> None:
     write_failure_files(exports, out).write.format("noop").mode("overwrite").save()
 
 
-# --- the register, merged in place ---------------------------------------------------------
-
-REGISTER_COLUMNS = ["office_code", "application_number", "id", "collected_at", "name"]
-
-
-def _bucket(buckets: int):
-    key = F.coalesce(F.col("application_number"), F.concat(F.lit("#"), F.col("id")))
-    return F.pmod(F.xxhash64(F.col("office_code"), key), F.lit(buckets)).cast("int")
-
-
-def merge_register(spark: SparkSession, observations: DataFrame, path: str, buckets: int = REGISTER_BUCKETS) -> None:
-    """Merge mark observations into the register stored at ``path``.
-
-    The table is bucketed by ``(office_code, application_number)``. Each bucket holds the ids
-    seen for its keys (``kind = 'seen'``) and the latest row of each key (``kind = 'latest'``).
-    A merge reads the latest version of only the buckets the batch touches, recomputes them
-    from their seen ids plus the batch, and appends them as a new version; readers take each
-    bucket's newest version. Nothing stored is rewritten. Seen ids make a replayed batch change
-    nothing, and the result does not depend on batch order.
-    """
-    rows = observations.select(*REGISTER_COLUMNS).dropDuplicates(["id"]).withColumn("bucket", _bucket(buckets))
-    seen_new = rows.withColumn("kind", F.lit("seen"))
-    version = 0
-    if _exists(spark, path):
-        current = _current_buckets(spark, path)
-        version = (spark.read.parquet(path).agg(F.max("version")).first()[0] or 0) + 1
-        touched = rows.select("bucket").distinct()
-        old_seen = current.where(F.col("kind") == "seen").join(touched, "bucket", "left_semi")
-        seen = old_seen.select(*REGISTER_COLUMNS, "bucket", "kind").unionByName(seen_new).dropDuplicates(["id"])
-    else:
-        seen = seen_new
-    # Both the latest rows and the seen rows are written from it: compute it once.
-    seen = materialize(seen)
-    latest = reg.merged_register(seen.drop("kind", "bucket")).withColumn("bucket", _bucket(buckets))
-    merged = latest.withColumn("kind", F.lit("latest")).unionByName(
-        seen.withColumn("observations", F.lit(None).cast("bigint")), allowMissingColumns=True
-    )
-    merged = merged.select("kind", *REGISTER_COLUMNS, "observations", "bucket").withColumn("version", F.lit(version))
-    merged.write.mode("append").partitionBy("bucket", "version").parquet(path)
-
-
-def _current_buckets(spark: SparkSession, path: str) -> DataFrame:
-    """Rows of the newest version of every bucket."""
-    stored = spark.read.parquet(path)
-    # One row per bucket: the broadcast is bounded by the bucket count, not by the data.
-    newest = stored.groupBy("bucket").agg(F.max("version").alias("version"))
-    return stored.join(F.broadcast(newest), ["bucket", "version"], "left_semi")
-
-
-def read_register(spark: SparkSession, path: str) -> DataFrame:
-    """The merged register: the latest row and observation count of each key."""
-    current = _current_buckets(spark, path)
-    return current.where(F.col("kind") == "latest").select(*REGISTER_COLUMNS, "observations")
+def run_reparse_archive(spark: SparkSession, folder: str, root: str) -> None:
+    """Parse the archived pages again and write the rebuilt marks, and the detail pages without an
+    application number, as the newest versions of ``archived_marks`` and ``archived_rejects``."""
+    details = materialize(archived_details(read_table(spark, folder, "artifact_files")))
+    rebuilt_marks(details).write.parquet(next_version(spark, os.path.join(root, "archived_marks")))
+    rejected_pages(details).write.parquet(next_version(spark, os.path.join(root, "archived_rejects")))

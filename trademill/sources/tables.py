@@ -62,3 +62,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists (on any Hadoop file system)."""
     p = spark._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the versions in ``path``, begun ones included."""
+    if not path_exists(spark, path):
+        return []
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    names = [f.getPath().getName() for f in p.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(p)]
+    return sorted(int(n.removeprefix("version=")) for n in names if n.startswith("version="))
+
+
+def next_version(spark: SparkSession, path: str) -> str:
+    """The folder for the next version of the table at ``path``; earlier versions stay."""
+    return f"{path}/version={max(_versions(spark, path), default=0) + 1}"
+
+
+def read_newest(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version that was written to its end."""
+    folders = (f"{path}/version={n}" for n in reversed(_versions(spark, path)))
+    return spark.read.parquet(next(f for f in folders if path_exists(spark, f"{f}/_SUCCESS")))

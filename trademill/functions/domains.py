@@ -6,10 +6,8 @@ for IP addresses, hosts that match no suffix, and hosts that are themselves a su
 
 The suffix list is a DataFrame. A suffix of ``j`` labels can only match the last ``j`` labels
 of a host, so the lookup is one hash join per suffix length (public suffixes have at most a
-handful of labels). Each join is a broadcast of the size-checked suffix list, so the rows being
-enriched are never shuffled, never collapsed back and never evaluated twice. One small job
-counts the list per label count first; a length with more than the broadcast limit is joined
-by shuffle instead.
+handful of labels). The list is small next to the rows being enriched, so Spark broadcasts it by
+its own estimate and never shuffles them.
 """
 
 from __future__ import annotations
@@ -17,8 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trademill.sources.broadcast import BROADCAST_ROW_LIMIT
-
 _HOST = r"^[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)"
 _IPV4 = r"^\d{1,3}(\.\d{1,3}){3}$"
 
@@ -41,15 +37,13 @@ def add_domain(df: DataFrame, host_col: str, suffixes: DataFrame, domain_out: st
     """Add the registrable domain of an already computed host column."""
     sfx = suffixes.select(F.lower(F.trim("suffix")).alias("suffix")).where(F.col("suffix") != "").distinct()
     sfx = sfx.withColumn("n_labels", F.size(F.split("suffix", r"\.")))
-    # One small job sizes the list: how many suffixes there are of each label count.
-    sizes = {r.n_labels: r.n for r in sfx.groupBy("n_labels").agg(F.count(F.lit(1)).alias("n")).collect()}
+    # How many labels the list's suffixes have: one, two, three or so.
+    lengths = sorted(r.n_labels for r in sfx.select("n_labels").distinct().collect())
     host = F.col(host_col)
     n_host = F.size(F.split(host, r"\."))
     out = df
-    lengths = sorted(sizes)
     for j in lengths:
         side = sfx.where(F.col("n_labels") == j).select(F.col("suffix").alias(f"__sfx{j}"))
-        side = F.broadcast(side) if sizes[j] <= BROADCAST_ROW_LIMIT else side
         out = out.withColumn(f"__cand{j}", F.when(~_is_ip(host), _last_labels(host, j)))
         out = out.join(side, out[f"__cand{j}"] == side[f"__sfx{j}"], "left")
     # The longest matching suffix decides: one more label than it, or the host itself.

@@ -28,11 +28,6 @@ def clean(c: Column) -> Column:
     return F.nullif(strip_text(c), F.lit(""))
 
 
-def is_blank(c: Column) -> Column:
-    """True when the text is NULL or only white space."""
-    return clean(c).isNull()
-
-
 def clean_text(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     """Clean the named string columns in place."""
     return df.withColumns({c: clean(F.col(c)) for c in cols})

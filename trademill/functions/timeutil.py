@@ -30,18 +30,6 @@ def utc_wallclock(ts: Column) -> Column:
     return _epoch_ntz() + F.make_dt_interval(days.cast("int"), F.lit(0), F.lit(0), seconds)
 
 
-def from_utc_wallclock(ntz: Column) -> Column:
-    """The instant whose UTC wall-clock time is ``ntz`` (a ``TIMESTAMP_NTZ``), exactly."""
-    days = F.datediff(F.to_date(ntz), F.lit("1970-01-01").cast("date")).cast("long")
-    of_day = (
-        F.hour(ntz).cast("long") * 3_600_000_000
-        + F.minute(ntz).cast("long") * 60_000_000
-        + F.date_format(ntz, "ss").cast("long") * 1_000_000
-        + F.date_format(ntz, "SSSSSS").cast("long")
-    )
-    return F.timestamp_micros(days * F.lit(_MICROS_PER_DAY) + of_day)
-
-
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of an instant."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int"))
@@ -57,11 +45,6 @@ def iso_millis(ts: Column) -> Column:
     return utc_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
 
 
-def epoch_millis(ts: Column) -> Column:
-    """Milliseconds since the epoch (microseconds dropped, rounding down)."""
-    return F.unix_millis(ts)
-
-
 def iso_midnight(d: Column) -> Column:
     """A date as the ISO text of its UTC midnight, ``yyyy-MM-ddT00:00:00.000Z``."""
     return F.concat(F.date_format(d, "yyyy-MM-dd"), F.lit("T00:00:00.000Z"))

@@ -476,33 +476,23 @@ def _arrow_type(dt):
     raise TypeError(dt)
 
 
-def _scan_partitions(df: DataFrame) -> int | None:
-    """Partition count of a plain scan (scan, filter, project); None for anything else.
-
-    Only a plain scan is asked, since planning the partitions of a plan with shuffles under
-    adaptive execution would run those shuffles.
-    """
-    plan = df._jdf.queryExecution().optimizedPlan().toString()
-    if any(word in plan for word in ("Aggregate", "Join", "Repartition", "Window", "Union", "Sort ")):
-        return None
-    return df.rdd.getNumPartitions()
+# Pages of an input up to this estimated size are spread over all cores before the parse.
+SMALL_INPUT_BYTES = 1 << 30
 
 
 def spread(src: DataFrame) -> DataFrame:
-    """Spread a plain scan that has fewer partitions than the session has cores, so a Python
-    step over it runs on every core; anything else is returned as it is."""
-    cores = src.sparkSession.sparkContext.defaultParallelism
-    parts = _scan_partitions(src)
-    return src.repartition(cores) if parts is not None and parts < cores else src
+    """Spread a small input, which may come from one file split, so that a Python step over it runs
+    on every core. A larger one has splits enough and is used where it is read."""
+    size = src._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return src.repartition(src.sparkSession.sparkContext.defaultParallelism) if size <= SMALL_INPUT_BYTES else src
 
 
 def parse_pages(captures: DataFrame, keep: list[str] | None = None, details: bool = True) -> DataFrame:
     """Parse the ``html`` column of each row; keep the named columns next to the parsed ones.
 
     The HTML column itself is dropped here, so nothing wide is shuffled later. A large input
-    arrives in many file splits and is parsed where it is read. When a plain scan yields fewer
-    partitions than the session has cores (one big row group, say), the rows are first spread
-    round-robin so the parse still runs on every core. ``details=False`` skips the detail
+    arrives in many file splits and is parsed where it is read; a small one is first spread over
+    all cores. ``details=False`` skips the detail
     fields and grids for jobs that only classify pages or read result lists.
     """
     keep = keep or [c for c in captures.columns if c not in ("html", "screenshot")]

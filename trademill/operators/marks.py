@@ -338,11 +338,6 @@ def to_mark_table(df: DataFrame) -> DataFrame:
     return out.select(*MARK_COLUMNS, "id_month")
 
 
-def rejected_details(captures: DataFrame) -> DataFrame:
-    """Detail captures without a visible application number, with the reason."""
-    return rejects_of_details(detail_pages(captures))
-
-
 def rejects_of_details(d: DataFrame) -> DataFrame:
     """Parsed detail pages without a visible application number, with the reason."""
     return d.where(clean(F.col("raw_application_number")).isNull()).select(

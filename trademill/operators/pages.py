@@ -66,13 +66,6 @@ def classify_pages(captures: DataFrame) -> DataFrame:
     )
 
 
-def labelled_captures(captures: DataFrame, extra: list[str]) -> DataFrame:
-    """Distinct captures with their label and hits plus the named parsed columns."""
-    keep = list(dict.fromkeys(CAPTURE_KEY + [c for c in captures.columns if c not in ("html", "screenshot")]))
-    parsed = label_pages(parse_pages(captures, keep=keep))
-    return parsed.select(*keep, "label", "hits", *extra).dropDuplicates(CAPTURE_KEY)
-
-
 DETAIL_COLUMNS = [
     "title",
     "raw_application_number",

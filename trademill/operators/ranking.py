@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trademill.sources.broadcast import BROADCAST_ROW_LIMIT
 from trademill.sources.tables import materialize
 
 _LOW_BITS = (1 << 33) - 1
@@ -36,8 +35,6 @@ def grouped_rank(
     )
     # Rows of one group sit in consecutive partitions; a group's rank restarts at its first one.
     stats = stats.select(*keys, "__first", (F.sum("__n").over(earlier) - F.col("__n")).alias("__offset"))
-    size = stats.count()
-    stats = F.broadcast(stats) if size <= BROADCAST_ROW_LIMIT else stats
     ranked = numbered.join(stats, [numbered[k].eqNullSafe(stats[k]) for k in keys])
     ranked = ranked.select(
         numbered["*"],

@@ -287,10 +287,6 @@ def register_history(observations: DataFrame) -> DataFrame:
     return periods.select(*REGISTER_KEY, "valid_from", later.alias("valid_to"), "value.*", "observations")
 
 
-# Columns that the standing reports count by.
-REPORT_INPUT = ["application_date", "feature", "classifications", "events", "applicants"]
-
-
 def standing_reports(register: DataFrame) -> DataFrame:
     """Register marks and their latest filing by class, feature, status, applicant country and year.
 

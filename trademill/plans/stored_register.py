@@ -130,6 +130,14 @@ def read_history(spark: SparkSession, root: str) -> DataFrame:
 # --- stored marks and their reports --------------------------------------------------------
 
 
+# Columns of the stored marks that the reports read.
+REPORT_SCHEMA = (
+    "office_code string, application_number string, id string, path string, collected_at timestamp, "
+    "application_date date, feature string, classifications array<struct<nice_class:string>>, "
+    "events array<map<string,string>>, applicants array<struct<country:string>>"
+)
+
+
 def add_marks(marks: DataFrame, dest: str) -> None:
     """Store the marks that ``dest`` does not hold yet. ``path`` names the record that a mark was
     loaded from (NULL for pages); a later record of a stored id is kept beside the first."""
@@ -141,8 +149,8 @@ def add_marks(marks: DataFrame, dest: str) -> None:
 
 def refresh_reports(spark: SparkSession, marks: str, dest: str) -> None:
     """Count the register of the stored ``marks`` and write the reports as the newest in ``dest``."""
-    needed = [*reg.REGISTER_KEY, "id", "path", "collected_at", *reg.REPORT_INPUT]
-    register = reg.current_register(one_per_id(spark.read.parquet(marks).select(*needed)))
+    rows = spark.read.schema(REPORT_SCHEMA).parquet(marks).drop("id_month")
+    register = reg.current_register(one_per_id(rows))
     reg.standing_reports(register).write.parquet(next_version(spark, dest))
 
 

@@ -11,6 +11,7 @@ INPUT_TABLES = (
     "requests",
     "navigation_events",
     "captures",
+    "watch_captures",
     "image_fetches",
     "artifact_files",
     "wire_records",

@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer as FileTokenizer
 
+from trademill.llm import shingle_join
 from trademill.llm.chat import format_examples, read_trained, read_turns, summarize_examples
 from trademill.llm.packing import build_sequences, pack_pieces, plan_best_fit, read_merges, tokenize_pieces
 from trademill.llm.shingle_join import find_similar, similar_documents
@@ -139,6 +140,18 @@ def test_join_equals_all_pairs(spark, documents, nothing):
     assert similar_documents(nothing).count() == 0
 
 
+def test_join_of_long_texts_in_small_parts(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "VOLUME", 3000)
+    rng = np.random.default_rng(3)
+    base = rng.integers(0, 5000, 1000).astype(str)
+    rows = []
+    for i in range(24):
+        words = base.copy()
+        words[rng.integers(0, 1000, rng.integers(0, 40))] = f"W{i}"
+        rows.append((i, " ".join(words)))
+    compare(spark.createDataFrame(rows, "doc_id long, text string"), 5, 80)
+
+
 @settings(max_examples=200)
 @given(st.lists(st.frozensets(st.integers(0, 14), min_size=1), min_size=1, max_size=12), st.integers(30, 100))
 def test_search_finds_every_similar_set(sets, percent):

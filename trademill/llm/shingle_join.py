@@ -29,8 +29,9 @@ from trademill.llm.textblocks import LOWER, PLAIN_WORDS, SpanHasher, TextBlock,
 from trademill.llm.workers import keyed
 from trademill.sources.tables import materialize
 
-BATCH = 1 << 21  #: shingles that a task sorts at once before it deals them out
+BATCH = 1 << 20  #: shingles that a task sorts at once before it deals them out
 GROUP = 128  #: texts of a group that are searched against as many others in one task
+VOLUME = 1 << 20  #: about as many shingles may those texts have together, unless a single one has more
 _PACKED = "part int, texts binary, sizes binary, counts binary, shingles binary, uses binary"
 _SKIP = 0.0085  #: weighs the cost of probing long lists against merging them
 
@@ -209,13 +210,15 @@ def _search_group(rows: pa.Table, percent: int) -> pa.Table:
     A row per linked text: how many documents it is linked with here, and its smallest relative.
     """
     texts, sizes, weights = (rows[c].to_pylist() for c in ("text_id", "size", "documents"))
-    shingles = rows["shingles"].to_pylist()
     low, high = rows["low"][0].as_py(), rows["high"][0].as_py()
     side = rows["side"].to_pylist()
-    indexed = [i for i, s in enumerate(side) if s == high]
     lists: dict[int, list[int]] = {}
-    for i in indexed:
-        for s in shingles[i]:
+
+    def shingles(i: int) -> list[int]:  # a long text's take much room as Python numbers: one text at a time
+        return rows["shingles"][i].values.to_numpy().tolist()
+
+    for i in (i for i, s in enumerate(side) if s == high):
+        for s in shingles(i):
             lists.setdefault(s, []).append(i)
     links, root = [0] * len(texts), list(range(len(texts)))
 
@@ -225,7 +228,7 @@ def _search_group(rows: pa.Table, percent: int) -> pa.Table:
         return i
 
     for i in (i for i, s in enumerate(side) if s == low):
-        for j in find_similar(shingles[i], sizes[i], lists, sizes, percent):
+        for j in find_similar(shingles(i), sizes[i], lists, sizes, percent):
             if low != high or i < j:
                 links[i], links[j] = links[i] + weights[j], links[j] + weights[i]
                 a, b = top(i), top(j)
@@ -246,7 +249,9 @@ def similar_documents(df: DataFrame, words: int = 5, percent: int = 80, key: str
     is found; shingles are told apart by 64-bit hashes.
     """
     rows = materialize(describe_texts(df, words, key, text))
-    texts = rows.where("text_id IS NOT NULL").groupBy("text_id").agg(F.count("*").alias("documents"), F.min("key").alias("first"))
+    texts = rows.where("text_id IS NOT NULL").groupBy("text_id").agg(
+        F.count("*").alias("documents"), F.min("key").alias("first"), F.first("size").alias("volume")
+    )
     texts = materialize(texts)
     shared = materialize(shared_shingles(df, words, percent, text))
 
@@ -256,14 +261,16 @@ def similar_documents(df: DataFrame, words: int = 5, percent: int = 80, key: str
     near = probes.join(hubs, "shingle").where("text_id <> hub").select("text_id", "hub")
     groups = connected_components(near, "text_id", "hub")
 
-    # Large groups are cut into sides, and each side meets each.
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / GROUP).alias("sides"))
-    members = groups.join(sizes, "component").withColumn("side", F.pmod(F.xxhash64("node"), F.col("sides")))
+    # Groups of many or of very long texts are cut into sides, and each side meets each.
+    members = groups.withColumnRenamed("node", "text_id").join(texts.drop("first"), "text_id")
+    sides = F.greatest(F.ceil(F.count("*") / GROUP), F.least(F.count("*"), F.ceil(F.sum("volume") / VOLUME)))
+    members = members.join(members.groupBy("component").agg(sides.alias("sides")), "component")
+    members = members.withColumn("side", F.pmod(F.xxhash64("text_id"), F.col("sides")))
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("sides") - 1)))
     members = members.select(
-        "component", F.col("node").alias("text_id"), "side", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high")
+        "component", "text_id", "documents", "side", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high")
     )
-    members = members.join(shared.drop("probed"), "text_id").join(texts.drop("first"), "text_id")
+    members = members.join(shared.drop("probed"), "text_id")
     found = members.groupBy("component", "low", "high").applyInArrow(
         lambda group: _search_group(group, percent), "text_id long, links long, relative long"
     )
@@ -273,7 +280,7 @@ def similar_documents(df: DataFrame, words: int = 5, percent: int = 80, key: str
     related = connected_components(found, "text_id", "relative").withColumnRenamed("node", "text_id")
     firsts = related.join(texts, "text_id").groupBy("component").agg(F.min("first").alias("component_id"))
     related = related.join(firsts, "component").join(links, "text_id").drop("component")
-    texts = texts.join(related, "text_id", "left")
+    texts = texts.drop("volume").join(related, "text_id", "left")
     return rows.join(texts, "text_id", "left").select(
         F.col("key").alias(key),
         F.col("size").alias("n_shingles"),

@@ -3,7 +3,7 @@
 A breadth-first search run as Spark joins: the edges (result page -> linked page) are derived
 once from the captured result pages (one parse), then each round joins the frontier to the
 edges and keeps only pages not reached before. Rounds stop when a round adds nothing; their
-number is the deepest page chain. Edges and each round's reached set are checkpointed to the
+number is the deepest page chain. Edges and each round's new pages are checkpointed to the
 session's checkpoint folder when one is set, so lineage stays short however deep the search.
 """
 
@@ -17,6 +17,8 @@ from trademill.operators.htmlparse import parse_pages
 from trademill.operators.worklist import answered_key, child_requests_of, valid_requests
 from trademill.sources.tables import checkpoint_dir
 
+ROUNDS_APART = 16  #: the reached pages, stored round by round, are joined into one table every so many rounds
+
 
 def capture_keys(captures: DataFrame) -> DataFrame:
     """The unique key of the request each capture answers, from its filter and page."""
@@ -72,8 +74,9 @@ def reachable_requests(requests: DataFrame, captures: DataFrame) -> DataFrame:
         new = _cut(new, folder)
         if new.isEmpty():
             break
-        reached = _cut(reached.unionByName(new), folder)
-        frontier = new
+        reached, frontier = reached.unionByName(new), new
+        if depth % ROUNDS_APART == 0:
+            reached = _cut(reached, folder)
     fetched = capture_keys(captures).where(F.col("unique_key").isNotNull()).distinct().withColumn("fetched", F.lit(True))
     return reached.join(fetched, ["run_id", "unique_key"], "left").select(
         "run_id", "unique_key", F.col("depth").cast("int").alias("depth"), F.col("page_number").cast("int").alias("page_number"),

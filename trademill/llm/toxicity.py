@@ -1,6 +1,7 @@
 """Toxicity categories by a chain of linear classifiers.
 
-The categories are predicted one after the other. Each model sees which telling words a text
+The categories are kinds of toxic texts, found by grouping the labelled ones by their telling words,
+and then toxicity itself. They are predicted one after the other. Each model sees which telling words a text
 holds and what the earlier models made of it. For training, those earlier probabilities come from
 models fitted on the other folds, so that a later model learns to trust them as far as they hold
 on unseen texts.
@@ -23,11 +24,6 @@ from trademill.llm.workers import keyed
 BUCKETS = 1 << 20
 #: Besides whole words, their beginnings of so many bytes: one entry then covers inflected forms.
 STEMS = (4, 5, 6, 7, 8, 9)
-#: Names for calling people names, and words of contempt: categories that make up plain toxicity.
-CATEGORIES = {
-    "insult": ("idiot", "moron", "loser", "clown", "scum"),
-    "contempt": ("pathetic", "disgusting", "stupid", "worthless", "trash"),
-}
 
 
 class ToxicityModel(NamedTuple):
@@ -69,6 +65,38 @@ def fit_linear(x: np.ndarray, y: np.ndarray, decay: float = 2e-5, rounds: int =
     return weights
 
 
+def group_rows(x: np.ndarray, groups: int, tries: int = 8, rounds: int = 30) -> np.ndarray:
+    """A group from 0 for each row, the largest first, by spherical k-means; the best of several starts.
+
+    Rows of zeros resemble none and go to the largest group. Fewer distinct rows make fewer groups.
+    """
+    size = np.linalg.norm(x, axis=1)
+    rows = x[size > 0] / size[size > 0, None]
+    random, best, found = np.random.default_rng(7), -1.0, np.zeros(len(rows), np.int64)
+    for _ in range(tries if len(rows) else 0):
+        centers = rows[random.integers(len(rows))][None]
+        while len(centers) < groups:
+            far = np.clip(1 - (rows @ centers.T).max(axis=1), 0, None)
+            far[far < 1e-5] = 0
+            if not far.any():
+                break
+            centers = np.vstack([centers, rows[random.choice(len(rows), p=far / far.sum())]])
+        for _ in range(rounds):
+            group = (rows @ centers.T).argmax(axis=1)
+            sums = np.array([rows[group == g].sum(axis=0) for g in range(len(centers))])
+            moved = sums / np.maximum(np.linalg.norm(sums, axis=1), 1e-9)[:, None]
+            if np.allclose(moved, centers, atol=1e-6):
+                break
+            centers = moved
+        likeness = (rows @ centers.T).max(axis=1).sum()
+        if likeness > best + 1e-6:
+            best, found = likeness, (rows @ centers.T).argmax(axis=1)
+    order = np.argsort(-np.bincount(found, minlength=groups), kind="stable")
+    result = np.zeros(len(x), np.int64)
+    result[size > 0] = np.argsort(order)[found]
+    return result
+
+
 def train_chain(x: np.ndarray, labels: np.ndarray, folds: int = 4) -> list[np.ndarray]:
     """Weights for each column of ``labels`` in turn; earlier columns' out-of-fold probabilities are features."""
     fold = np.random.default_rng(5).integers(0, folds, len(x))
@@ -100,11 +128,13 @@ def learn_toxicity(
     text: str = "text",
     per_class: int = 3000,
     terms: int = 600,
+    kinds: int = 4,
 ) -> ToxicityModel:
     """Fit on about ``per_class`` labelled documents of each class.
 
-    The last category, ``toxic``, is ``label`` itself. The ones before it are the toxic documents that
-    use a category's words. ``terms`` bounds the words and stems that the models look at: those with
+    The last category, ``toxic``, is ``label`` itself. The ones before it, ``kind_1`` (the most frequent)
+    to ``kind_<kinds>``, divide the toxic documents by the telling terms that they share, so that each
+    belongs to one, whatever its language. ``terms`` bounds the words and stems that the models look at: those with
     the largest difference in log odds between the classes. Without examples of both classes nothing
     is ever called toxic.
     """
@@ -126,23 +156,20 @@ def learn_toxicity(
     rows = sorted((r["key"], r["label"], bytes(r["terms"])) for r in rows)
     held = [np.frombuffer(r[2], np.int32) for r in rows]
     toxic = np.array([r[1] for r in rows], bool)
-    names = [*CATEGORIES, "toxic"]
+    names = [*(f"kind_{k + 1}" for k in range(kinds)), "toxic"]
     if toxic.all() or not toxic.any():
         return ToxicityModel(names, np.zeros(0, np.int64), [np.array([0.0] * i + [-30.0]) for i in range(len(names))])
     counts = [np.bincount(np.concatenate([h for h, t in zip(held, toxic) if t == side]), minlength=BUCKETS) for side in (True, False)]
     odds = [np.log((c + 0.5) / (n - c + 0.5)) for c, n in zip(counts, (toxic.sum(), (~toxic).sum()))]
-    chosen = np.sort(np.argsort(-np.abs(odds[0] - odds[1]), kind="stable")[:terms])
+    telling = odds[0] - odds[1]
+    chosen = np.sort(np.argsort(-np.abs(telling), kind="stable")[:terms])
     x = np.array([np.isin(chosen, h) for h in held], np.float32)
-    words = {name: _ids_of(words) for name, words in CATEGORIES.items()}
-    y = np.array([[t and np.isin(words[n], h).any() for n in CATEGORIES] + [t] for h, t in zip(held, toxic)], np.float32)
+    y = np.zeros((len(x), kinds + 1), np.float32)
+    y[toxic, group_rows(x[toxic] * np.maximum(telling[chosen], 0), kinds)] = 1
+    y[:, -1] = toxic
     return ToxicityModel(names, chosen, train_chain(x, y))
 
 
-def _ids_of(words: tuple[str, ...]) -> np.ndarray:
-    hashes = [SpanHasher(np.frombuffer(w.encode(), np.uint8))(np.array([0]), np.array([len(w.encode())])) for w in words]
-    return (np.concatenate(hashes) % np.uint64(BUCKETS)).astype(np.int64)
-
-
 def score_toxicity(
     df: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str = "text", threshold: float = 0.3
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 import numpy as np
@@ -9,6 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from trademill.llm.fingerprints import fingerprint_texts, phrase_ends
+from trademill.llm.jobs import encoded_documents
 from trademill.llm.language import identify_languages, learn_languages
 from trademill.llm.sentence_pieces import PieceModel, decode_texts, encode_stream, encode_texts, read_piece_model, with_endings
 from trademill.llm.word_pieces import PieceCounter, count_tokens, read_vocabulary
@@ -106,4 +108,15 @@ def test_encoding_round_trip(documents, nothing, tokenizers):
     encoded = encode_texts(documents, model)
     back = sorted((r.doc_id or -1, r.text) for r in decode_texts(encoded, model).collect())
     assert back == sorted((i or -1, t) for i, t in texts_of(documents))
+    gaps = documents.limit(2).selectExpr("doc_id", "array(NULL, -1, 999999) AS ids")
+    assert [r.text for r in decode_texts(gaps, model).collect()] == ["", ""]
+    assert [r.text for r in decode_texts(gaps.selectExpr("doc_id", "CAST(NULL AS array<int>) AS ids"), model).collect()] == ["", ""]
     assert encode_texts(nothing, model).count() == 0
+
+
+def test_encoded_documents_decode_to_their_texts(spark, documents, tokenizers, tmp_path):
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = encoded_documents(spark, str(tmp_path), tokenizers).collect()
+    want = [(i or -1, hashlib.md5(text.encode()).hexdigest()) for i, text in texts_of(documents)]
+    assert sorted((r.doc_id or -1, r.decoded_md5) for r in rows) == sorted(want)
+    assert all(bool(r.ids) == (r.doc_id not in (100, 101)) for r in rows)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from trademill.llm.language import identify_languages, learn_languages
 from trademill.llm.packing import pack_pieces, read_merges, tokenize_pieces
 from trademill.llm.quality import learn_quality, learn_word_vectors, score_quality
-from trademill.llm.sentence_pieces import encode_texts, read_piece_model
+from trademill.llm.sentence_pieces import decode_texts, encode_texts, read_piece_model
 from trademill.llm.shingle_join import similar_documents
 from trademill.llm.toxicity import learn_toxicity, score_toxicity
 from trademill.llm.vector_search import top_products
@@ -92,5 +92,9 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encoded_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
-    """The piece ids of every document."""
-    return encode_texts(read_table(spark, folder, "documents"), read_piece_model(_tokenizer("piece_bpe_32k.model", tokenizers)))
+    """The piece ids of every document, and the MD5 digest of the text that they decode to."""
+    model = read_piece_model(_tokenizer("piece_bpe_32k.model", tokenizers))
+    encoded = encode_texts(read_table(spark, folder, "documents"), model)
+    # Ids travel with their document's id, which several rows may share.
+    decoded = decode_texts(encoded.select(F.struct("doc_id", "ids").alias("row"), "ids"), model, key="row")
+    return decoded.select("row.doc_id", "row.ids", F.md5("text").alias("decoded_md5"))

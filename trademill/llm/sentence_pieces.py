@@ -184,7 +184,8 @@ def decode_texts(df: DataFrame, model: PieceModel, key: str = "doc_id", ids: str
         for batch in batches:
             for first in range(0, batch.num_rows, 256):
                 part = batch.slice(first, 256)
-                texts = pa.array([decoder.decode(i.as_py() or []) for i in part["ids"]], pa.string())
+                lists = [i.values.to_numpy(zero_copy_only=False).tolist() if i.is_valid else [] for i in part["ids"]]
+                texts = pa.array([decoder.decode(ids) for ids in lists], pa.string())
                 yield pa.RecordBatch.from_arrays([part["key"], texts], ["key", "text"])
 
     rows = df.select(F.col(key).alias("key"), F.col(ids).alias("ids"))

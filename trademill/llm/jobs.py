@@ -11,19 +11,26 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trademill.llm.fixed_point import fixed_point
+from trademill.llm.hard_negatives import mine_negatives
 from trademill.llm.language import identify_languages, learn_languages
 from trademill.llm.packing import pack_pieces, read_merges, tokenize_pieces
 from trademill.llm.quality import learn_quality, learn_word_vectors, score_quality
 from trademill.llm.sentence_pieces import decode_texts, encode_texts, read_piece_model
 from trademill.llm.shingle_join import similar_documents
 from trademill.llm.toxicity import learn_toxicity, score_toxicity
+from trademill.llm.vector_codes import encode_vectors, learn_codebooks
 from trademill.llm.vector_search import top_products
+from trademill.llm.window_packing import pack_windows
 from trademill.llm.word_pieces import count_tokens, read_vocabulary
-from trademill.sources.tables import read_table
+from trademill.sources.tables import materialize, read_table
 
 #: A document is kept when its quality score reaches this.
 QUALITY_THRESHOLD = 0.3
 END_OF_TEXT = 2
+END_OF_DOCUMENT = 1
+#: Totals of at most so many labels go to every task.
+FEW_LABELS = 100_000
 
 
 def _tokenizer(name: str, folder: str | None) -> str:
@@ -98,3 +105,37 @@ def encoded_documents(spark: SparkSession, folder: str, tokenizers: str | None =
     # Ids travel with their document's id, which several rows may share.
     decoded = decode_texts(encoded.select(F.struct("doc_id", "ids").alias("row"), "ids"), model, key="row")
     return decoded.select("row.doc_id", "row.ids", F.md5("text").alias("decoded_md5"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector (in 4096ths) as eight numbers of codebook entries, in hexadecimal digits.
+
+    ``error`` is the squared distance to what the code stands for, ``label_error`` its sum over the vectors of one
+    label, and ``codebooks_sha256`` the digest of all codebook entries.
+    """
+    rows = read_table(spark, folder, "embeddings").select(F.struct("vec_id", "label").alias("row"), "embedding")
+    vectors = materialize(fixed_point(rows, 4096, key="row"))
+    codebooks = learn_codebooks(vectors, key="row")
+    coded = materialize(encode_vectors(vectors, codebooks, key="row").select("row.*", "code", "error"))
+    totals = materialize(coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")))
+    if totals.count() <= FEW_LABELS:
+        totals = F.broadcast(totals)
+    digest = F.sha2(F.lit(",".join(map(str, codebooks.ravel().tolist()))), 256)
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", digest.alias("codebooks_sha256")
+    )
+
+
+def hard_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives (in 256ths) for every hundredth vector and each of its five nearest of the same label."""
+    vectors = fixed_point(embeddings.select(F.struct("vec_id", "label").alias("row"), "embedding"), 256, key="row")
+    return mine_negatives(vectors.select("row.*", "vector"), "vec_id % 100 = 0")
+
+
+def packed_windows(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Where each piece of every document lies in windows of 2048 tokens that hardly need padding."""
+    with open(_tokenizer("word_bpe_49k.json", tokenizers), encoding="utf-8") as file:
+        packed = pack_windows(read_table(spark, folder, "documents"), file.read(), END_OF_DOCUMENT)
+    return packed.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )

@@ -21,7 +21,7 @@ from trademill.llm.shingle_join import similar_documents
 from trademill.llm.toxicity import learn_toxicity, score_toxicity
 from trademill.llm.vector_codes import encode_vectors, learn_codebooks
 from trademill.llm.vector_search import top_products
-from trademill.llm.window_packing import pack_windows
+from trademill.llm.window_packing import pack_windows, read_word_merges
 from trademill.llm.word_pieces import count_tokens, read_vocabulary
 from trademill.sources.tables import materialize, read_table
 
@@ -134,8 +134,8 @@ def hard_negatives(embeddings: DataFrame) -> DataFrame:
 
 def packed_windows(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Where each piece of every document lies in windows of 2048 tokens that hardly need padding."""
-    with open(_tokenizer("word_bpe_49k.json", tokenizers), encoding="utf-8") as file:
-        packed = pack_windows(read_table(spark, folder, "documents"), file.read(), END_OF_DOCUMENT)
+    merges = read_word_merges(_tokenizer("word_bpe_49k.json", tokenizers))
+    packed = pack_windows(read_table(spark, folder, "documents"), merges, END_OF_DOCUMENT)
     return packed.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )

@@ -9,22 +9,28 @@ are still open at its end are joined and cut anew, so that none needs padding.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Iterator
 from typing import NamedTuple
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trademill.llm.word_pieces import byte_letters
 from trademill.llm.workers import kept, keyed
 
 OPEN = 2048  #: windows that may be open at once in a task
-MEMO = 100_000  #: words, of less than 40 characters each, whose ids are remembered
+MEMO = 250_000  #: words, of less than 40 characters each, whose ids are remembered
 SLICE = 1 << 20  #: characters of a text that are split into words at once
 OUT = 1 << 22  #: bytes of ids in one batch of results
+_GAP = re.compile("[ \n]")
+_CAPITAL = re.compile("[A-Z]")
+_PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
 
 class Piece(NamedTuple):
@@ -96,20 +102,66 @@ class WindowPacker:
         return self.capacity if left >= self.capacity else 1 << left.bit_length() - 1 if left else 0
 
 
-class WordTokenizer(dict):
-    """Ids of words by a ``tokenizer.json`` that drops white space, as little-endian 32-bit bytes."""
+class WordMerges(NamedTuple):
+    """Token ids by byte string, which rank the merges, too, and ids of strings that are tokens wherever they stand."""
 
-    def __init__(self, content: str) -> None:
-        from tokenizers import Tokenizer
+    merges: dict[bytes, int]
+    added: dict[str, int]
 
-        self._encode = Tokenizer.from_str(content).encode
 
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self._encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(word) < 40:
-            if len(self) >= MEMO:
-                self.clear()
-            self[word] = ids
+def read_word_merges(path: str) -> WordMerges:
+    """A byte-level ``tokenizer.json`` that reads text in lower case, drops white space and marks the ends of words.
+
+    In the result a capital A marks the end of a word, as no other capital is left in such a text.
+    """
+    import json
+
+    with open(path, encoding="utf-8") as file:
+        content = json.load(file)
+    added = {t["content"]: t["id"] for t in content["added_tokens"]}
+    end, letters, merges = content["model"]["end_of_word_suffix"], byte_letters(), {}
+    for token, number in content["model"]["vocab"].items():
+        if token not in added and not _CAPITAL.search(token.removesuffix(end)):
+            merges[bytes(letters[c] for c in token.removesuffix(end)) + b"A" * token.endswith(end)] = number
+    merges[b"A"] = content["model"]["vocab"]["A"]  # never left over: every letter has a token at a word's end
+    return WordMerges(merges, added)
+
+
+class WordTokenizer:
+    """Ids of whole texts as little-endian 32-bit numbers; remembers those of words between spaces."""
+
+    def __init__(self, words: WordMerges) -> None:
+        from tiktoken import Encoding
+
+        self._encode = Encoding("words", pat_str="[^A]+A", mergeable_ranks=words.merges, special_tokens={}).encode_ordinary
+        self._ends = np.zeros(max(words.merges.values()) + 1, bool)
+        self._ends[[i for token, i in words.merges.items() if token.endswith(b"A")]] = True
+        self._added = {a: np.array([i], "<u4").tobytes() for a, i in words.added.items()}
+        self._apart = re.compile(f"({'|'.join(map(re.escape, words.added))})" if words.added else "(?!)")
+        self._known: dict[str, bytes] = {}
+
+    def _read(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, all found in one search."""
+        plain = unicodedata.normalize("NFC", " ".join(words)).replace("Σ", "σ").lower()
+        pieces = [_PIECES.findall(word) for word in plain.split(" ")]
+        ids = np.array(self._encode("".join([p + "A" for word in pieces for p in word])), "<u4")
+        stops = np.append(0, np.flatnonzero(self._ends[ids]) + 1)[np.cumsum([0, *map(len, pieces)])] * 4
+        found, stops = ids.tobytes(), stops.tolist()
+        return [found[a:b] for a, b in zip(stops, stops[1:])]
+
+    def _ids(self, text: str) -> bytes:
+        words = text.replace("\n", " ").split(" ")
+        if len(self._known) >= MEMO:
+            self._known.clear()
+        unseen = list(set(words).difference(self._known))
+        self._known.update(zip(unseen, self._read(unseen)))
+        if self._apart.search(text):  # strings that are tokens of their own
+            for word in filter(self._apart.search, unseen):
+                self._known[word] = b"".join([self._added.get(part) or self._read([part])[0] for part in self._apart.split(word)])
+        ids = b"".join(map(self._known.__getitem__, words))
+        for word in unseen:
+            if len(word) > 40:
+                del self._known[word]
         return ids
 
     def encode(self, text: str) -> np.ndarray:
@@ -118,21 +170,17 @@ class WordTokenizer(dict):
         while start < len(text):
             gap = _GAP.search(text, start + SLICE)
             stop = gap.end() if gap else len(text)
-            found.append(b"".join([self[word] for word in _GAP.split(text[start:stop])]))
+            found.append(self._ids(text[start:stop]))
             start = stop
         return np.frombuffer(b"".join(found), "<u4")
 
 
-_GAP = re.compile("[ \n]+")
-
-
 def pack_windows(
-    df: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048, key: str = "doc_id", text: str = "text"
+    df: DataFrame, merges: WordMerges, end_id: int, capacity: int = 2048, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Tokenize every whole text, add ``end_id``, and place all ids in windows of at most ``capacity``.
 
-    ``tokenizer`` is the content of a ``tokenizer.json`` whose words don't depend on the white space around
-    them. Returns a row per piece: the key, ``start`` (ids of the document before it), ``length``,
+    Returns a row per piece: the key, ``start`` (ids of the document before it), ``length``,
     ``doc_tokens`` (all ids of the document), ``ids`` (little-endian 32-bit binary), ``sequence_id`` and
     ``offset``. A document longer than a window fills whole ones first; only its rest is placed with others.
     Windows are full or hold a power of two. A NULL or empty text is ``end_id`` alone. Repeated rows are
@@ -141,7 +189,7 @@ def pack_windows(
     Tasks take rows in the order in which they read them: write the result down before using it twice if
     ``df`` comes out of a shuffle.
     """
-    shared, name = df.sparkSession.sparkContext.broadcast(tokenizer), f"words {uuid4()}"  # the size of the file
+    shared, name = df.sparkSession.sparkContext.broadcast(merges), f"words {uuid4()}"  # the size of the file
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = kept(name, lambda: WordTokenizer(shared.value))

@@ -77,8 +77,8 @@ def learn_codebooks(
     stays. ``vectors`` are read once a round, and what a task sends on doesn't grow with them.
     """
     first = vectors.orderBy(key, vector).limit(entries).collect()
-    codebooks = split_parts(np.array([r[vector] for r in first], np.int64).reshape(len(first), -1), parts).transpose(1, 0, 2)
-    codebooks = np.ascontiguousarray(codebooks)
+    start = np.array([r[vector] for r in first], np.int64).reshape(len(first), len(first[0][vector]) if first else 0)
+    codebooks = np.ascontiguousarray(split_parts(start, parts).transpose(1, 0, 2))
     numbers = vectors.select(F.col(vector).alias("vector"))
     for _ in range(rounds if len(first) else 0):
         lists, shape = EntryLists(codebooks), codebooks.shape

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer as FileTokenizer
 
 from trademill.llm import shingle_join
 from trademill.llm.chat import format_examples, read_trained, read_turns, summarize_examples
-from trademill.llm.packing import build_sequences, pack_pieces, plan_best_fit, read_merges, tokenize_pieces
+from trademill.llm.packing import Tokenizer, build_sequences, pack_pieces, plan_best_fit, read_merges, tokenize_pieces
 from trademill.llm.shingle_join import find_similar, similar_documents
 from trademill.llm.vector_search import top_products
 
@@ -64,6 +64,22 @@ def test_packed_documents_read_back(documents, nothing, tokenizers):
     assert unfit.where("sequence_id IS NOT NULL OR offset IS NOT NULL").count() == 0
 
 
+def test_typed_control_strings_keep_their_ids(tokenizers):
+    path = os.path.join(tokenizers, "byte_bpe_50k.json")
+    plain, own = FileTokenizer.from_file(path), Tokenizer(read_merges(path))
+    end = "<|endoftext|>"  # made up: texts that type the vocabulary's control string
+    for text in (end, f"a {end}", f"a  {end} b", f"{end}{end}\n", f" {end}x <|endof", f"one two{end}three  four {end}\t"):
+        assert np.frombuffer(own.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
+def test_products_of_large_queries_are_exact(spark):
+    rng = np.random.default_rng(8)
+    small, large = rng.integers(-360, 361, (200, 64)), rng.integers(-2000, 2001, (3, 64))
+    frame = lambda rows, start: spark.createDataFrame([(start + i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<long>")
+    got = top_products(frame(large, 1000), frame(small, 0), k=200).collect()
+    assert len(got) == 600 and all(r.score == small[r.vec_id] @ large[r.query_id - 1000] for r in got)
+
+
 def test_top_products(spark):
     vectors = np.random.default_rng(1).integers(-9, 9, (300, 8)).astype(float)
     vectors[50:80] = vectors[50]  # ties

@@ -23,34 +23,46 @@ from trademill.llm.word_pieces import byte_letters
 from trademill.llm.workers import kept, keyed
 from trademill.sources.tables import materialize
 
-MEMO_CHUNKS = 400_000
+MEMO_CHUNKS = 200_000  #: of less than 40 characters each: some 40 MB
 #: How a byte-level vocabulary splits text before merging; white space belongs to the word after it.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _ODD_SPACES = re.compile(r"\s\s|^\s|\s$")
 _WORD_GAPS = re.compile(r"(?<=\S) (?=\S)")
 
 
-def read_merges(path: str) -> dict[bytes, int]:
-    """Ids by byte string of a byte-level ``tokenizer.json``; they rank the merges, too."""
+class Merges(NamedTuple):
+    """Token ids by byte string, which rank the merges, too, and ids of strings that are tokens wherever they stand."""
+
+    ranks: dict[bytes, int]
+    added: dict[str, int]
+
+
+def read_merges(path: str) -> Merges:
+    """The merges of a byte-level ``tokenizer.json``."""
     import json
 
     with open(path, encoding="utf-8") as file:
         content = json.load(file)
-    special = {t["content"] for t in content.get("added_tokens", [])}
+    added = {t["content"]: t["id"] for t in content.get("added_tokens", [])}
     letters = byte_letters()
-    return {bytes(letters[c] for c in t): i for t, i in content["model"]["vocab"].items() if t not in special}
+    return Merges({bytes(letters[c] for c in t): i for t, i in content["model"]["vocab"].items() if t not in added}, added)
 
 
 class Tokenizer(dict):
     """Token ids as little-endian 32-bit bytes; remembers those of the chunks between single spaces."""
 
-    def __init__(self, merges: dict[bytes, int]) -> None:
+    def __init__(self, merges: Merges) -> None:
         from tiktoken import Encoding
 
-        self._encode = Encoding("merges", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={}).encode_ordinary
+        self._merges = Encoding("merges", pat_str=SPLIT, mergeable_ranks=merges.ranks, special_tokens=merges.added)
+        self._added = tuple(merges.added)
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = np.array(self._encode(chunk), "<u4").tobytes()
+        if any(a in chunk for a in self._added):
+            ids = self._merges.encode(chunk, allowed_special="all")
+        else:
+            ids = self._merges.encode_ordinary(chunk)
+        ids = np.array(ids, "<u4").tobytes()
         if len(chunk) < 40:
             if len(self) >= MEMO_CHUNKS:
                 self.clear()
@@ -66,7 +78,7 @@ class Tokenizer(dict):
 
 
 def tokenize_pieces(
-    df: DataFrame, merges: dict[bytes, int], end_id: int, capacity: int = 1024, key: str = "doc_id", text: str = "text"
+    df: DataFrame, merges: Merges, end_id: int, capacity: int = 1024, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Token ids of every whole text and ``end_id``, in pieces of at most ``capacity``.
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from trademill.llm.gathering import SLOT_SCHEMA, slots, sum_slots
 from trademill.llm.labels import labelled_texts
 from trademill.llm.textblocks import LOWER, WORDS_AND_SIGNS, SpanHasher, TextBlock, rows_of, text_blocks, token_spans
-from trademill.llm.workers import keyed
+from trademill.llm.workers import keyed, texts_by_key, texts_of
 
 WORDS = 1 << 14  #: word buckets
 DIMENSIONS = 32
@@ -175,10 +175,10 @@ def score_quality(df: DataFrame, model: QualityModel, key: str = "doc_id", text:
         model = shared.value
         for batch in batches:
             scores = [np.zeros(0)]
-            for block in text_blocks(batch["text"]):
+            for block in text_blocks(texts_of(batch, text)):
                 x = (pool(block, model.vectors) - model.mean) / model.scale
                 scores.append(_sigmoid(_forward(x, model.layers)[1] / model.temperature))
             yield pa.RecordBatch.from_arrays([batch["key"], pa.array(np.concatenate(scores), pa.float64())], ["key", "score"])
 
-    rows = df.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    rows = texts_by_key(df, key, text)
     return rows.mapInArrow(score, keyed(rows, "score double")).withColumnRenamed("key", key)

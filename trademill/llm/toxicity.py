@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from trademill.llm.labels import labelled_texts
 from trademill.llm.textblocks import LETTERS_AND_DIGITS, LOWER, SpanHasher, TextBlock, rows_of, text_blocks, token_spans
-from trademill.llm.workers import keyed
+from trademill.llm.workers import keyed, texts_by_key, texts_of
 
 BUCKETS = 1 << 20
 #: Besides whole words, their beginnings of so many bytes: one entry then covers inflected forms.
@@ -187,7 +187,7 @@ def score_toxicity(
         place[model.terms] = np.arange(len(model.terms))
         for batch in batches:
             found = [np.zeros((0, len(names)))]
-            for block in text_blocks(batch["text"]):
+            for block in text_blocks(texts_of(batch, text)):
                 ids, rows = _terms(block)
                 at = place[ids]
                 x = np.zeros((block.rows, len(model.terms)), np.float32)
@@ -196,6 +196,6 @@ def score_toxicity(
             columns = np.concatenate(found).T
             yield pa.RecordBatch.from_arrays([batch["key"], *(pa.array(c, pa.float64()) for c in columns)], ["key", *names])
 
-    rows = df.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    rows = texts_by_key(df, key, text)
     schema = keyed(rows, ", ".join(f"{n} double" for n in names))
     return rows.mapInArrow(score, schema).select(F.col("key").alias(key), *names, (F.col("toxic") >= threshold).alias("is_toxic"))

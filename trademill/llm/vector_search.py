@@ -45,7 +45,8 @@ class PivotIndex:
         self.squares = np.square(vectors).sum(axis=1)
         self.table = np.ascontiguousarray(_distances(vectors, self.pivots).T)
         # Sums of products of small whole numbers are exact in single precision.
-        exact = np.abs(vectors).max(initial=0) ** 2 * vectors.shape[1] < 1 << 23
+        self.largest = np.abs(vectors).max(initial=0) * vectors.shape[1]
+        exact = np.abs(vectors).max(initial=0) * self.largest < 1 << 23
         self.vectors = vectors.astype(np.float32 if exact else np.float64)
         self.evaluated = 0
 
@@ -61,7 +62,7 @@ class PivotIndex:
         bounds[self.ids == query_id] = -np.inf
         left = np.flatnonzero(bounds > -np.inf)
         found, scores, size = left[:0], bounds[:0], max(4 * k, 64)
-        exact = query.astype(self.vectors.dtype) if np.abs(query).max(initial=0) < 1 << 11 else query
+        exact = query.astype(self.vectors.dtype) if np.abs(query).max(initial=0) * self.largest < 1 << 23 else query
         while len(left):
             if len(left) > size:  # the next ones in the order of their bounds
                 order = np.argpartition(-bounds[left], size)

@@ -168,6 +168,15 @@ def test_join_of_long_texts_in_small_parts(spark, monkeypatch):
     compare(spark.createDataFrame(rows, "doc_id long, text string"), 5, 80)
 
 
+def test_join_of_one_large_group_with_many_sizes(spark, monkeypatch):
+    """Every text begins alike and goes on for longer than the one before: one chain, whose ends share little."""
+    monkeypatch.setattr(shingle_join, "GROUP", 16)
+    monkeypatch.setattr(shingle_join, "PART", 500)
+    words = np.random.default_rng(6).integers(0, 10**6, 900).astype(str)
+    rows = [(i, " ".join(["the same few words", *words[: 20 + 2 * i]])) for i in range(400)]
+    compare(spark.createDataFrame(rows, "doc_id long, text string"), 5, 80)
+
+
 @settings(max_examples=200)
 @given(st.lists(st.frozensets(st.integers(0, 14), min_size=1), min_size=1, max_size=12), st.integers(30, 100))
 def test_search_finds_every_similar_set(sets, percent):

@@ -15,13 +15,13 @@ from __future__ import annotations
 
 import heapq
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
-from math import log2
+from math import log, log2
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trademill.llm.components import connected_components
@@ -31,7 +31,8 @@ from trademill.sources.tables import materialize
 
 BATCH = 1 << 20  #: shingles that a task sorts at once before it deals them out
 GROUP = 128  #: texts of a group that are searched against as many others in one task
-VOLUME = 1 << 20  #: about as many shingles may those texts have together, unless a single one has more
+VOLUME = 1 << 18  #: about as many shingles may those texts have together, unless a single one has more
+PART = 1 << 20  #: about as many shingles are counted at once
 _PACKED = "part int, texts binary, sizes binary, counts binary, shingles binary, uses binary"
 _SKIP = 0.0085  #: weighs the cost of probing long lists against merging them
 
@@ -98,7 +99,7 @@ def _deal(parts: int, owner: np.ndarray, texts: np.ndarray, sizes: np.ndarray, s
     )
 
 
-def _received(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, ...]:
+def _received(batches: list[pa.RecordBatch]) -> tuple[np.ndarray, ...]:
     """Unpack what :func:`_deal` packed: text, size, shingle and (if sent) uses of every entry."""
     kinds = {"texts": np.int64, "sizes": np.uint32, "counts": np.uint32, "shingles": np.uint64, "uses": np.uint32}
     columns: dict[str, list[np.ndarray]] = {name: [np.zeros(0, kind)] for name, kind in kinds.items()}
@@ -109,13 +110,32 @@ def _received(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, ...]:
     return np.repeat(texts, counts), np.repeat(sizes, counts), shingles, uses
 
 
-def shared_shingles(df: DataFrame, words: int, percent: int, text: str) -> DataFrame:
+def _part_by_part(step: Callable[[list[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Apply ``step`` to each part by itself; a task receives its parts one after the other."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            owners = batch["part"].to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(owners)) + 1).tolist(), len(owners)]
+            for start, stop in zip(cuts, cuts[1:]):
+                if held and stop > start and held[0]["part"][0].as_py() != owners[start]:
+                    yield from step(held)
+                    held = []
+                held += [batch.slice(start, stop - start)] if stop > start else []
+        if held:
+            yield from step(held)
+
+    return apply
+
+
+def shared_shingles(df: DataFrame, words: int, percent: int, text: str, parts: int) -> DataFrame:
     """Texts that may have a similar one: ``text_id``, ``size``, ``shingles`` and ``probed``.
 
     ``shingles`` are those that other texts use, too, rarest first; the first ``probed`` of them are
-    such that every text with ``percent`` similarity has one of them among its own first.
+    such that every text with ``percent`` similarity has one of them among its own first. The shingles
+    are dealt out to ``parts``, each of which is counted at once.
     """
-    parts = 2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Send each shingle, with its text, to the part that owns it."""
@@ -138,7 +158,7 @@ def shared_shingles(df: DataFrame, words: int, percent: int, text: str) -> DataF
         if sets:
             yield flush()
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Count the texts of each shingle, and send back to them those of several."""
         texts, sizes, shingles, _ = _received(batches)
         order = np.lexsort((texts, shingles))
@@ -154,7 +174,7 @@ def shared_shingles(df: DataFrame, words: int, percent: int, text: str) -> DataF
         if len(several):
             yield _deal(parts, texts[several] % parts, texts[several], sizes[several], shingles[several], uses[several])
 
-    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def collect(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Order each text's shared shingles, and keep the texts that one of the rarest may link."""
         texts, sizes, shingles, uses = _received(batches)
         order = np.lexsort((shingles, uses, texts))
@@ -173,8 +193,9 @@ def shared_shingles(df: DataFrame, words: int, percent: int, text: str) -> DataF
         )
 
     posted = df.select(F.col(text).alias("text")).mapInArrow(post, _PACKED)
-    counted = posted.repartition("part").mapInArrow(count, _PACKED)
-    return counted.repartition("part").mapInArrow(collect, "text_id long, size long, shingles array<long>, probed int")
+    counted = posted.repartition("part").sortWithinPartitions("part").mapInArrow(_part_by_part(count), _PACKED)
+    counted = counted.repartition("part").sortWithinPartitions("part")
+    return counted.mapInArrow(_part_by_part(collect), "text_id long, size long, shingles array<long>, probed int")
 
 
 def find_similar(
@@ -253,7 +274,9 @@ def similar_documents(df: DataFrame, words: int = 5, percent: int = 80, key: str
         F.count("*").alias("documents"), F.min("key").alias("first"), F.first("size").alias("volume")
     )
     texts = materialize(texts)
-    shared = materialize(shared_shingles(df, words, percent, text))
+    shingles = rows.agg(F.sum("size")).first()[0] or 0
+    parts = max(2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-shingles // PART))
+    shared = materialize(shared_shingles(df, words, percent, text, parts))
 
     # Texts that have one of their rarest shared shingles in common fall into one group.
     probes = shared.select("text_id", F.explode(F.slice("shingles", F.lit(1), F.col("probed"))).alias("shingle"))
@@ -261,13 +284,28 @@ def similar_documents(df: DataFrame, words: int = 5, percent: int = 80, key: str
     near = probes.join(hubs, "shingle").where("text_id <> hub").select("text_id", "hub")
     groups = connected_components(near, "text_id", "hub")
 
-    # Groups of many or of very long texts are cut into sides, and each side meets each.
+    # Groups of many or of very long texts are cut by size, so that sets in other than neighbouring sizes can't
+    # be similar. Each size is cut into sides, and each side meets those of its own and of neighbouring sizes.
     members = groups.withColumnRenamed("node", "text_id").join(texts.drop("first"), "text_id")
     sides = F.greatest(F.ceil(F.count("*") / GROUP), F.least(F.count("*"), F.ceil(F.sum("volume") / VOLUME)))
-    members = members.join(members.groupBy("component").agg(sides.alias("sides")), "component")
-    members = members.withColumn("side", F.pmod(F.xxhash64("text_id"), F.col("sides")))
-    members = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("sides") - 1)))
-    members = members.select(
+    members = members.join(members.groupBy("component").agg(sides.alias("whole")), "component")
+    step = log(100 / percent) * (1 + 1e-9) + 1e-6
+    members = members.withColumn("size_class", F.when(F.col("whole") > 1, F.floor(F.log("volume") / step)).otherwise(0))
+    members = materialize(members.drop("whole"))
+    counts = materialize(members.groupBy("component", "size_class").agg(sides.alias("sides")))
+    for name, shift in (("smaller", 1), ("larger", -1)):
+        near = counts.select("component", (F.col("size_class") + shift).alias("size_class"), F.col("sides").alias(name))
+        members = members.join(near, ["component", "size_class"], "left")
+    members = members.join(counts, ["component", "size_class"]).fillna(0, ["smaller", "larger"])
+
+    def places(size_class: Column, n: str) -> Column:
+        """One number for each of the ``n`` sides of a size."""
+        return F.transform(F.slice(F.sequence(F.lit(0), F.col(n)), F.lit(1), F.col(n).cast("int")), lambda side: size_class * (1 << 32) + side)
+
+    own = F.col("size_class")
+    members = members.withColumn("side", own * (1 << 32) + F.pmod(F.xxhash64("text_id"), F.col("sides")))
+    others = F.concat(places(own - 1, "smaller"), places(own, "sides"), places(own + 1, "larger"))
+    members = members.withColumn("other", F.explode(others)).select(
         "component", "text_id", "documents", "side", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high")
     )
     members = members.join(shared.drop("probed"), "text_id")

@@ -25,6 +25,7 @@ from trademill.llm.workers import keyed, texts_by_key, texts_of
 WORDS = 1 << 14  #: word buckets
 DIMENSIONS = 32
 REACH = 2  #: neighbours on each side
+STRETCH = 1 << 18  #: words that are pooled at once
 
 
 class QualityModel(NamedTuple):
@@ -42,22 +43,28 @@ def _words(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes, rows_of(before), before
 
 
+def _add_contexts(total: np.ndarray, hashes: np.ndarray, rows: np.ndarray, words: int) -> None:
+    """Add the index vectors of the first ``words`` words and their next neighbours to each other's word vectors."""
+    cell = (hashes % np.uint64(WORDS)).astype(np.int64) * DIMENSIONS
+    plus = (hashes >> np.uint64(20)).astype(np.int64) % DIMENSIONS
+    minus = (plus + 1 + (hashes >> np.uint64(40)).astype(np.int64) % (DIMENSIONS - 1)) % DIMENSIONS
+    near, far = [], []
+    for step in range(1, REACH + 1):
+        left = np.flatnonzero(rows[step:][:words] == rows[:-step][:words])
+        for word, other in ((left, left + step), (left + step, left)):
+            near.append(cell[word] + plus[other])
+            far.append(cell[word] + minus[other])
+    total += np.bincount(np.concatenate(near), minlength=len(total))
+    total -= np.bincount(np.concatenate(far), minlength=len(total))
+
+
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(WORDS * DIMENSIONS)
     for batch in batches:
         for block in text_blocks(batch["text"]):
             hashes, rows, _ = _words(block)
-            cell = (hashes % np.uint64(WORDS)).astype(np.int64) * DIMENSIONS
-            plus = (hashes >> np.uint64(20)).astype(np.int64) % DIMENSIONS
-            minus = (plus + 1 + (hashes >> np.uint64(40)).astype(np.int64) % (DIMENSIONS - 1)) % DIMENSIONS
-            near, far = [], []
-            for step in range(1, REACH + 1):
-                same = rows[step:] == rows[:-step]
-                for word, other in ((slice(None, -step), slice(step, None)), (slice(step, None), slice(None, -step))):
-                    near.append((cell[word] + plus[other])[same])
-                    far.append((cell[word] + minus[other])[same])
-            total += np.bincount(np.concatenate(near), minlength=len(total))
-            total -= np.bincount(np.concatenate(far), minlength=len(total))
+            for start in range(0, len(hashes), STRETCH):  # each with the first neighbours after it
+                _add_contexts(total, hashes[start : start + STRETCH + REACH], rows[start : start + STRETCH + REACH], STRETCH)
     yield slots(total, 64)
 
 
@@ -73,15 +80,16 @@ def learn_word_vectors(documents: DataFrame, text: str = "text") -> np.ndarray:
 def pool(block: TextBlock, vectors: np.ndarray) -> np.ndarray:
     """A row of features for each text; texts without words are zeros."""
     hashes, rows, before = _words(block)
-    pooled = np.zeros((block.rows, 2 * DIMENSIONS), np.float32)
-    if len(hashes):
-        words = vectors[(hashes % np.uint64(WORDS)).astype(np.int64)]
-        pairs = np.zeros_like(words)
-        pairs[:-1] = words[:-1] * words[1:] * (rows[1:] == rows[:-1])[:, None]
-        filled = np.flatnonzero(np.diff(before))
-        sums = np.concatenate([np.add.reduceat(x, before[filled], axis=0) for x in (words, pairs)], axis=1)
-        pooled[filled] = sums / np.diff(before)[filled, None]
-    return pooled
+    sums = np.zeros((block.rows, 2 * DIMENSIONS), np.float32)
+    for start in range(0, len(hashes), STRETCH):  # only a very long text has several
+        own = rows[start : start + STRETCH]
+        words = vectors[(hashes[start : start + STRETCH + 1] % np.uint64(WORDS)).astype(np.int64)]
+        pairs = np.zeros((len(own), DIMENSIONS), np.float32)
+        follows = rows[start + 1 : start + STRETCH + 1] == own[: len(words) - 1]
+        pairs[: len(follows)] = words[:-1] * words[1:] * follows[:, None]
+        firsts = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
+        sums[own[firsts]] += np.concatenate([np.add.reduceat(x, firsts, axis=0) for x in (words[: len(own)], pairs)], axis=1)
+    return sums / np.maximum(np.diff(before), 1)[:, None].astype(np.float32)
 
 
 def _forward(x: np.ndarray, layers: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -167,7 +175,7 @@ def learn_quality(
 def score_quality(df: DataFrame, model: QualityModel, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per input row: the key and ``score``, the calibrated probability of label 1.
 
-    NULL, empty and blank texts all get the score of a text without words.
+    NULL, empty and blank texts all get the score of a text without words. Very long ones are read whole.
     """
     shared = df.sparkSession.sparkContext.broadcast(model)  # WORDS x DIMENSIONS numbers and a small network
 

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 BLOCK_ROWS = 512
 
 _BASE = 0x9E3779B97F4A7C15
@@ -101,33 +101,45 @@ def mix(hashes: np.ndarray) -> np.ndarray:
 
 
 class SpanHasher:
-    """64-bit hashes of spans of one byte array, each in constant time from running sums."""
+    """64-bit hashes of spans of one byte array, each in constant time from running sums.
 
-    _powers = np.ones(1, _U64)
-    _inverse = np.ones(1, _U64)
+    The sums are made for a section of the array at a time, so a very long text takes no more room than a
+    section and the longest span together.
+    """
+
+    _powers = np.ones((2, 1), _U64)
 
     def __init__(self, data: np.ndarray) -> None:
-        powers = self._up_to(len(data) + 1)
-        self._sums = np.zeros(len(data) + 1, _U64)
-        np.cumsum((data.astype(_U64) + _U64(1)) * powers[: len(data)], out=self._sums[1:])
+        self._data = data
 
     @classmethod
     def _up_to(cls, n: int) -> np.ndarray:
-        if len(cls._powers) < n:
-            size = max(n, BLOCK_BYTES + 1)
-            steps = np.full((2, size), _BASE, _U64)
-            steps[1] = _U64(pow(_BASE, -1, 1 << 64))
-            steps[:, 0] = 1
-            powers = np.cumprod(steps, axis=1, dtype=_U64)
-            if size > 8 * BLOCK_BYTES:  # a single huge text; don't hold its tables
-                cls._long = powers[1]
-                return powers[0]
-            cls._powers, cls._inverse = powers
-        cls._long = cls._inverse
-        return cls._powers
+        """Powers of the base, and of its inverse."""
+        if cls._powers.shape[1] >= n:
+            return cls._powers
+        powers = np.full((2, max(n, 2 * BLOCK_BYTES)), _BASE, _U64)
+        powers[1] = _U64(pow(_BASE, -1, 1 << 64))
+        powers[:, 0] = 1
+        np.cumprod(powers, axis=1, out=powers)
+        if n <= 2 * BLOCK_BYTES:  # longer ones are rare; don't hold their tables
+            cls._powers = powers
+        return powers
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mix((self._sums[ends] - self._sums[starts]) * self._long[starts])
+        """The hashes of spans whose starts ascend."""
+        hashes = np.zeros(len(starts), _U64)
+        for section in range(0, len(self._data), BLOCK_BYTES):
+            first, stop = np.searchsorted(starts, [section, section + BLOCK_BYTES])
+            if first < stop:
+                own, last = starts[first:stop] - section, ends[first:stop] - section
+                data = self._data[section : section + int(last.max())]
+                powers, inverse = self._up_to(len(data) + 1)
+                sums = np.zeros(len(data) + 1, _U64)
+                np.add(data, _U64(1), out=sums[1:])
+                sums[1:] *= powers[: len(data)]
+                np.cumsum(sums, out=sums)
+                hashes[first:stop] = (sums[last] - sums[own]) * inverse[own]
+        return mix(hashes)
 
 
 def rows_of(bounds: np.ndarray) -> np.ndarray:

@@ -34,16 +34,14 @@ class ToxicityModel(NamedTuple):
     weights: list[np.ndarray]
 
 
-def _terms(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed words and stems, and the row of each."""
+def _terms(block: TextBlock) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashed words and the row of each, then the same for their stems of each size."""
     starts, ends, before = token_spans(block, LETTERS_AND_DIGITS)
     hasher, rows = SpanHasher(LOWER[block.data]), rows_of(before)
-    found, owners = [hasher(starts, ends)], [rows]
+    yield (hasher(starts, ends) % np.uint64(BUCKETS)).astype(np.int64), rows
     for size in STEMS:
-        longer = ends - starts > size
-        found.append(hasher(starts[longer], starts[longer] + size))
-        owners.append(rows[longer])
-    return (np.concatenate(found) % np.uint64(BUCKETS)).astype(np.int64), np.concatenate(owners)
+        longer = np.flatnonzero(ends - starts > size)
+        yield (hasher(starts[longer], starts[longer] + size) % np.uint64(BUCKETS)).astype(np.int64), rows[longer]
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -143,8 +141,7 @@ def learn_toxicity(
         for batch in batches:
             found: list[bytes] = []
             for block in text_blocks(batch["text"]):
-                ids, rows = _terms(block)
-                pairs = np.unique(rows * BUCKETS + ids)
+                pairs = np.unique(np.concatenate([np.unique(rows * BUCKETS + ids) for ids, rows in _terms(block)]))
                 cuts = np.searchsorted(pairs, np.arange(block.rows + 1) * BUCKETS)
                 ids = (pairs % BUCKETS).astype(np.int32)
                 found += [ids[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
@@ -176,7 +173,7 @@ def score_toxicity(
     """One row per input row: the key, a probability per category, and ``is_toxic``.
 
     A document is toxic when its ``toxic`` probability reaches ``threshold``. NULL and empty texts hold
-    no words and get what the models say of that.
+    no words and get what the models say of that. Very long texts are read whole.
     """
     shared = df.sparkSession.sparkContext.broadcast(model)  # as many terms as the model was allowed
     names = model.categories
@@ -188,10 +185,10 @@ def score_toxicity(
         for batch in batches:
             found = [np.zeros((0, len(names)))]
             for block in text_blocks(texts_of(batch, text)):
-                ids, rows = _terms(block)
-                at = place[ids]
                 x = np.zeros((block.rows, len(model.terms)), np.float32)
-                x[rows[at >= 0], at[at >= 0]] = 1
+                for ids, rows in _terms(block):
+                    at = place[ids]
+                    x[rows[at >= 0], at[at >= 0]] = 1
                 found.append(apply_chain(x, model.weights))
             columns = np.concatenate(found).T
             yield pa.RecordBatch.from_arrays([batch["key"], *(pa.array(c, pa.float64()) for c in columns)], ["key", *names])

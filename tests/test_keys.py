@@ -89,6 +89,12 @@ KEYS = {
     "refresh_reports": ["report", "item"],
     "reconcile_archive": ["location"],
     "reparse_archive": ["path"],
+    "similar_marks": ["id"],
+    "goods_search": ["id", "rank"],
+    "party_clusters": ["name", "country"],
+    "distinct_applicants": ["nice_class", "period"],
+    "peak_concurrency": ["run_id", "day"],
+    "error_templates": ["error_type", "template"],
 }
 
 

@@ -7,14 +7,19 @@ case, and turns an empty result into NULL. It is idempotent and never lengthens
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterable
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Unicode white space and separators: ASCII white space, every Z-category character and the
 # byte-order mark.
 WHITE = r"[\s\p{Z}\x{FEFF}]"
+#: A letter, combining mark or number.
+WORD = r"[\p{L}\p{M}\p{N}]"
 _ENDS = rf"\A{WHITE}+|{WHITE}+\z"
 
 
@@ -31,3 +36,14 @@ def clean(c: Column) -> Column:
 def clean_text(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     """Clean the named string columns in place."""
     return df.withColumns({c: clean(F.col(c)) for c in cols})
+
+
+@F.pandas_udf(StringType())
+def fold_case(texts: pd.Series) -> pd.Series:
+    """Text in Unicode form NFKC and lower case, so that widths, ligatures and capitals compare equal."""
+    return texts.map(lambda t: unicodedata.normalize("NFKC", t).lower(), na_action="ignore")
+
+
+def words_of(folded: Column) -> Column:
+    """The runs of letters, combining marks and numbers, in order, repeats kept; NULL has none."""
+    return F.coalesce(F.regexp_extract_all(folded, F.lit(f"({WORD}+)")), F.array().cast("array<string>"))

@@ -20,7 +20,9 @@ from trademill.functions.text import clean
 from trademill.operators import archive
 from trademill.operators import artifacts as art
 from trademill.operators import images as img
+from trademill.operators import likeness
 from trademill.operators import marks as mk
+from trademill.operators import monitoring
 from trademill.operators import navigations as nav
 from trademill.operators import pages as pg
 from trademill.operators import register as reg
@@ -431,6 +433,42 @@ def refresh_reports(spark: SparkSession, folder: str, clock=None) -> DataFrame:
     return stored.read_reports(spark, f"{work}/reports")
 
 
+def similar_marks(spark: SparkSession, folder: str) -> DataFrame:
+    """Register marks with earlier marks of confusingly close wording in a shared class."""
+    marks = _observed_marks(spark, folder).select(
+        "id", "collected_at", *reg.REGISTER_KEY, "application_date", "characters", "classifications"
+    )
+    return likeness.similar_marks(reg.current_register(marks))
+
+
+def goods_search(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """The ``k`` register marks whose goods match those of each watched application best."""
+    register = reg.current_register(_observed_marks(spark, folder).select("id", "collected_at", *reg.REGISTER_KEY, "classifications"))
+    watch = _t(spark, folder, "watch_captures").withColumn("run_id", F.lit(None).cast("string"))
+    return likeness.goods_search(register, mk.page_marks(watch).select("application_number"), k)
+
+
+def party_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Applicants, owners and representatives grouped by party, over all pages and good Mark records."""
+    roles = ["applicants", "owners", "representatives"]
+    names = [F.transform(role, lambda p: F.struct(p["name"].alias("name"), p["country"].alias("country"))) for role in roles]
+    names = [F.coalesce(n, F.array().cast("array<struct<name:string,country:string>>")) for n in names]
+    named = [
+        marks.select("application_number", F.inline(F.concat(*names)))
+        for marks in (_observed_marks(spark, folder), _imported_marks(spark, folder))
+    ]
+    return likeness.party_clusters(named[0].unionByName(named[1]))
+
+
+def distinct_applicants(spark: SparkSession, folder: str) -> DataFrame:
+    """Different applicants per class, month and year of filing, from three deliveries."""
+    work = scratch_folder(spark, "applicants")
+    watch = _t(spark, folder, "watch_captures").withColumn("run_id", F.lit(None).cast("string"))
+    for delivery in (_page_marks(spark, folder), mk.page_marks(watch), _imported_marks(spark, folder)):
+        stored.add_applicants(delivery, f"{work}/sketches")
+    return stored.read_applicants(spark, f"{work}/sketches")
+
+
 def reconcile_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Logged and archived page and screenshot locations: stored, missing or orphan."""
     return archive.reconcile_archive(_t(spark, folder, "navigation_events"), _t(spark, folder, "artifact_files"))
@@ -595,6 +633,16 @@ def crawl_health(spark: SparkSession, folder: str) -> DataFrame:
     return nav.crawl_health(_t(spark, folder, "navigation_events"))
 
 
+def peak_concurrency(spark: SparkSession, folder: str) -> DataFrame:
+    """The most attempts open at once, per run and day and over all runs."""
+    return monitoring.peak_concurrency(_t(spark, folder, "navigation_events"))
+
+
+def error_templates(spark: SparkSession, folder: str, variants: int = 10) -> DataFrame:
+    """Exceptions grouped by the fixed words of their messages."""
+    return monitoring.error_templates(_t(spark, folder, "navigation_events"), variants)
+
+
 def retry_backlog(spark: SparkSession, folder: str) -> DataFrame:
     """Requests whose last attempt failed for good, ready to queue again."""
     return nav.retry_backlog(_t(spark, folder, "navigation_events"))

@@ -156,3 +156,32 @@ def refresh_reports(spark: SparkSession, marks: str, dest: str) -> None:
 
 def read_reports(spark: SparkSession, dest: str) -> DataFrame:
     return read_newest(spark, dest)
+
+
+# --- distinct applicants -------------------------------------------------------------------
+
+#: Sketches of 2**14 cells: counts are right to about 0.8 percent, small ones exactly.
+SKETCH_BITS = 14
+
+
+def add_applicants(marks: DataFrame, dest: str) -> None:
+    """Add a delivery to the applicants counted at ``dest``, without reading earlier ones.
+
+    A sketch for each class and month of filing is stored beside those of other deliveries. Sketches merge, and
+    names that were in one before change nothing, so a delivery may be split or repeated.
+    """
+    names = F.when(F.size("applicants") > 0, F.transform("applicants", lambda a: a["name"])).otherwise(F.array(F.lit(None).cast("string")))
+    filed = marks.where("application_date IS NOT NULL").select(
+        F.date_format("application_date", "yyyy-MM").alias("month"), names.alias("names"), F.explode("classifications.nice_class").alias("nice_class")
+    )
+    filed = filed.where("nice_class IS NOT NULL").select("nice_class", "month", F.explode("names").alias("name"))
+    sketches = filed.groupBy("nice_class", "month").agg(F.hll_sketch_agg("name", SKETCH_BITS).alias("names"))
+    sketches.write.mode("append").parquet(dest)
+
+
+def read_applicants(spark: SparkSession, dest: str) -> DataFrame:
+    """How many different applicants filed in each class, by month and by year."""
+    rows = spark.read.schema("nice_class string, month string, names binary").parquet(dest)
+    periods = F.explode(F.array("month", F.substring("month", 1, 4))).alias("period")
+    merged = rows.select("nice_class", periods, "names").groupBy("nice_class", "period").agg(F.hll_union_agg("names").alias("names"))
+    return merged.select("nice_class", "period", F.hll_sketch_estimate("names").alias("applicants"))

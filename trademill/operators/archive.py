@@ -1,13 +1,56 @@
-"""Using the archive: comparing it with the navigation log, and reading marks from its pages again."""
+"""Using the archive: reading its folders, comparing it with the navigation log, and reading marks from its pages again."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trademill.operators.artifacts import ARTIFACT_PATH, artifact_location, scan_artifacts
 from trademill.operators.marks import marks_of_details, rejects_of_details
 from trademill.operators.pages import detail_pages
+from trademill.sources.tables import subfolders
+
+ARCHIVED_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def _day_folders(spark: SparkSession, root: str) -> list[str]:
+    """The ``{env}/{yyyyMMdd}`` folders at any depth below ``root``; what lies in them is not listed."""
+    days, open_ = [], [root]
+    while open_:
+        for folder in subfolders(spark, open_.pop()):
+            (days if re.search(r"/\d{8}$", folder) else open_).append(folder)
+    return days
+
+
+def read_archive(
+    spark: SparkSession, root: str, env: str | None = None, first: dt.date | None = None, last: dt.date | None = None
+) -> DataFrame:
+    """The archived pages and screenshots in the folder tree ``root``, as a file table with their ``content``.
+
+    Only the folders of the environment ``env`` and of the days from ``first`` to ``last`` are opened; each
+    of the three may be left out. Asking for days without a folder gives no rows.
+    """
+    wanted = []
+    for folder in _day_folders(spark, root):
+        folder_env, day = folder.rsplit("/", 2)[1:]
+        after = first is None or day >= f"{first:%Y%m%d}"
+        before = last is None or day <= f"{last:%Y%m%d}"
+        if after and before and env in (None, folder_env):
+            wanted.append(folder)
+    if not wanted:
+        return spark.createDataFrame([], ARCHIVED_FILE)
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(wanted)
+
+
+def archived_files(files: DataFrame) -> DataFrame:
+    """Each archived page and screenshot with the size and SHA-256 of its content."""
+    found = scan_artifacts(files, keep=("content",))
+    return found.select(
+        "path", "env", "day", "owner_id", "kind", F.length("content").cast("bigint").alias("bytes"), F.sha2("content", 256).alias("sha256")
+    )
 
 
 def reconcile_archive(events: DataFrame, files: DataFrame) -> DataFrame:

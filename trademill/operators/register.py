@@ -17,6 +17,7 @@ from trademill.functions.ids import mint_id
 from trademill.functions.timeutil import utc_date
 from trademill.operators.marks import clock_literal
 from trademill.operators.ranking import global_rank, grouped_rank
+from trademill.sources.tables import materialize
 
 REGISTER_KEY = ["office_code", "application_number"]
 
@@ -56,7 +57,8 @@ def current_register(marks: DataFrame) -> DataFrame:
     return latest.select(*[F.col(c if c in REGISTER_KEY else "m." + c).alias(c) for c in cols], "observations")
 
 
-def _search_column(key: str, column: str | None) -> str:
+def search_column(key: str, column: str | None = None) -> str:
+    """The register column that a search by ``key`` looks at; ``column`` overrides it."""
     if key not in SEARCH_COLUMNS:
         raise ValueError(f"unknown search key {key!r}")
     col = column or SEARCH_COLUMNS[key]
@@ -75,7 +77,7 @@ def _lit_date(day) -> Column:
 
 def search_day(register: DataFrame, key: str, day, column: str | None = None) -> DataFrame:
     """Register rows whose ``key`` date equals ``day``, ranked by office, number and id."""
-    col = _search_column(key, column)
+    col = search_column(key, column)
     d = _lit_date(day)
     if col == "priorities":
         matched = register.where(F.exists(_priority_dates(), lambda x: x == d)).withColumn("matched_date", d)
@@ -90,7 +92,7 @@ def search_day(register: DataFrame, key: str, day, column: str | None = None) ->
 
 def search_range(register: DataFrame, key: str, start, end, column: str | None = None) -> DataFrame:
     """Register rows whose ``key`` date lies in ``[start, end]``; start after end gives none."""
-    col = _search_column(key, column)
+    col = search_column(key, column)
     s, e = _lit_date(start), _lit_date(end)
     if col == "priorities":
         inside = F.filter(_priority_dates(), lambda x: x.between(s, e))
@@ -118,7 +120,7 @@ def paginate(register: DataFrame, key: str = "ApplicationDate", size: int = 50,
     A search is one date value. Ranks come from ``grouped_rank``, so a date that holds a large
     share of the register is still numbered across many tasks.
     """
-    col = _search_column(key, column)
+    col = search_column(key, column)
     if col == "priorities":
         rows = register.select("id", "office_code", "application_number", F.explode(F.array_distinct(_priority_dates())).alias("search_day"))
     else:
@@ -198,8 +200,8 @@ def publication_status(events: Column) -> Column:
     return F.try_element_at(F.try_element_at(events, F.lit(1)), F.lit("publication_status"))
 
 
-def _value_changes(observations: DataFrame) -> DataFrame:
-    """Observations whose ``value`` differs from that of the application's previous one, ``prev``.
+def with_previous(observations: DataFrame) -> DataFrame:
+    """Each observation's ``value`` with ``prev``, the id and value of the application's previous one (NULL for its first).
 
     Observations are windowed per application *and day*, so a much-watched application is
     spread over many tasks. Inside a day, each row compares with the row before it. Across
@@ -219,13 +221,14 @@ def _value_changes(observations: DataFrame) -> DataFrame:
     within = rows.where(F.col("prev").isNotNull())
     edges = rows.where(F.col("prev").isNull() | F.col("next_id").isNull())
     across = Window.partitionBy(*REGISTER_KEY).orderBy("collected_at", "id")
-    first_rows = edges.withColumn("prev_edge", F.lag(F.struct("id", "value")).over(across)).where(
-        F.col("prev").isNull() & F.col("prev_edge").isNotNull()
-    )
-    changes = within.select(*REGISTER_KEY, "id", "collected_at", "value", "prev").unionByName(
-        first_rows.select(*REGISTER_KEY, "id", "collected_at", "value", F.col("prev_edge").alias("prev"))
-    )
-    return changes.where(~F.col("prev.value").eqNullSafe(F.col("value")))
+    first_rows = edges.withColumn("prev_edge", F.lag(F.struct("id", "value")).over(across)).where(F.col("prev").isNull())
+    cols = [*REGISTER_KEY, "day", "id", "collected_at", "value"]
+    return within.select(*cols, "prev").unionByName(first_rows.select(*cols, F.col("prev_edge").alias("prev")))
+
+
+def _value_changes(observations: DataFrame) -> DataFrame:
+    """Observations whose ``value`` differs from that of the application's previous one, ``prev``."""
+    return with_previous(observations).where(F.col("prev").isNotNull() & ~F.col("prev.value").eqNullSafe(F.col("value")))
 
 
 def _change_columns(changes: DataFrame, name: str) -> DataFrame:
@@ -264,12 +267,13 @@ def _joined_periods(periods: DataFrame, within: list[str]) -> DataFrame:
     begins = ~F.col("value").eqNullSafe(F.lag("value").over(order))
     numbered = periods.withColumn("begins", begins.cast("int")).withColumn("run", F.sum("begins").over(order))
     return numbered.groupBy(*within, "run").agg(
-        F.min("valid_from").alias("valid_from"), F.any_value("value").alias("value"), F.sum("observations").alias("observations")
+        F.min("valid_from").alias("valid_from"), F.max("last_seen").alias("last_seen"),
+        F.any_value("value").alias("value"), F.sum("observations").alias("observations"),
     )
 
 
-def register_history(observations: DataFrame) -> DataFrame:
-    """The periods over which each application's status, registration number and expiry date held.
+def _periods(observations: DataFrame) -> DataFrame:
+    """The periods over which ``HISTORY_VALUES`` held, from their first observation to their last.
 
     Of several observations at one moment the one with the largest id counts, then the greatest
     ``path``. Periods are joined within each day first, so that a much-watched application brings
@@ -279,12 +283,42 @@ def register_history(observations: DataFrame) -> DataFrame:
         F.max_by(F.struct(*HISTORY_VALUES), F.struct("id", "path")).alias("value")
     )
     periods = moments.select(
-        *REGISTER_KEY, utc_date(F.col("collected_at")).alias("day"), F.col("collected_at").alias("valid_from"), "value",
-        F.lit(1).cast("bigint").alias("observations"),
+        *REGISTER_KEY, utc_date(F.col("collected_at")).alias("day"), F.col("collected_at").alias("valid_from"),
+        F.col("collected_at").alias("last_seen"), "value", F.lit(1).cast("bigint").alias("observations"),
     )
-    periods = _joined_periods(_joined_periods(periods, [*REGISTER_KEY, "day"]), REGISTER_KEY)
+    return _joined_periods(_joined_periods(periods, [*REGISTER_KEY, "day"]), REGISTER_KEY)
+
+
+def register_history(observations: DataFrame) -> DataFrame:
+    """The periods over which each application's status, registration number and expiry date held."""
     later = F.lead("valid_from").over(Window.partitionBy(*REGISTER_KEY).orderBy("valid_from"))
-    return periods.select(*REGISTER_KEY, "valid_from", later.alias("valid_to"), "value.*", "observations")
+    return _periods(observations).select(*REGISTER_KEY, "valid_from", later.alias("valid_to"), "value.*", "observations")
+
+
+def recrawl_plan(observations: DataFrame, budget: int = 100, as_of: dt.datetime | None = None) -> DataFrame:
+    """The day on which to look up each application again, ``budget`` lookups a day, likely changes first.
+
+    An application's rate of change is the number of its periods over the days it was watched, with 30
+    days added so that a short watch does not count for much. Times the days since it was last seen, that
+    gives ``expected_changes``. ``as_of`` (UTC) is the latest observation's time if not given.
+    """
+    seen = _periods(observations).groupBy(*REGISTER_KEY).agg(
+        (F.count(F.lit(1)) - 1).alias("changes"), F.min("valid_from").alias("first_seen"), F.max("last_seen").alias("last_seen")
+    )
+    # Read twice (the newest time, then the rows): computed once.
+    seen = materialize(seen)
+    now = seen.agg(F.max("last_seen").alias("now")) if as_of is None else seen.sparkSession.range(1).select(clock_literal(as_of).alias("now"))
+
+    def days(start: str, end: str) -> Column:
+        return (F.unix_micros(end) - F.unix_micros(start)) / F.lit(86_400_000_000)
+
+    expected = (F.col("changes") + 1) * days("last_seen", "now") / (30 + days("first_seen", "last_seen"))
+    rows = seen.join(F.broadcast(now)).withColumn("expected_changes", expected)  # now is one row
+    ranked = global_rank(rows, [F.round("expected_changes", 6).desc(), *REGISTER_KEY], "place")
+    day = F.date_add(utc_date(F.col("now")), F.ceil(F.col("place") / budget).cast("int"))
+    return ranked.select(
+        *REGISTER_KEY, "changes", "last_seen", "expected_changes", F.col("place").cast("bigint").alias("place"), day.alias("planned_for")
+    )
 
 
 def standing_reports(register: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from trademill.functions.dates import format_iso_date
 from trademill.functions.text import clean
 from trademill.functions.timeutil import iso_midnight, utc_date
+from trademill.operators.marks import clock_literal
 from trademill.operators.pages import CAPTURE_KEY, label_pages, listing_candidates
 from trademill.operators.htmlparse import parse_pages
 
@@ -205,6 +206,15 @@ def case_requests(runs: DataFrame) -> DataFrame:
     )
 
 
+def case_lookups(applications: DataFrame, clock=None) -> DataFrame:
+    """One Value request for each row's ``case_number``, stamped with the UTC day of ``clock`` (now, when absent)."""
+    return applications.select(
+        F.coalesce("office_code", F.lit(OFFICE)).alias("office_code"), F.lit(CASE_KEY).alias("filter_key"),
+        F.lit("Value").alias("filter_strategy"), "case_number", utc_date(clock_literal(clock)).alias("request_date"),
+        F.lit(1).alias("page_number"),
+    )
+
+
 def plan_run_requests(runs: DataFrame) -> DataFrame:
     """Seed requests of each run by the first matching rule: case lookup, single date key,
     date sweep, or a sweep of the run's own day."""
@@ -465,8 +475,6 @@ def missing_days(runs: DataFrame, events: DataFrame) -> DataFrame:
 def coverage_records(captures: DataFrame, clock=None) -> DataFrame:
     """A coverage row per Day search: what the office said it holds for that key and day."""
     from trademill.functions.ids import id_time, mint_id
-    from trademill.operators.marks import clock_literal
-
     parsed = _parsed_listing(captures)
     parsed = parsed.select(*SEARCH, *CAPTURE_KEY, "page_number", "captured_at", "label", "hits", "hits_listed")
     totals = _totals(_listing_pages(parsed.dropDuplicates(CAPTURE_KEY))).where(F.col("filter_strategy") == "Day")

@@ -279,70 +279,61 @@ def extract_with_specs(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- register ------------------------------------------------------------------------------
 
-REGISTER_INPUT = [
-    "id", "collected_at", "office_code", "name", "application_number", "application_date", "publication_date",
-    "registration_date", "issue_date", "expiry_date", "feature", "applicants", "classifications", "status_raw",
-]
-
-
 def _register_marks(spark: SparkSession, folder: str) -> DataFrame:
-    """Mark rows with the columns the register reports use (same rows and ids as the table)."""
+    """Mark rows with the columns that the register reports choose from (same rows and ids as the table)."""
     m = _page_marks(spark, folder)
-    m = m.withColumns(
-        {"collected_at": id_time(F.col("id")), "priorities": F.array().cast(mk.PRIORITY_ARRAY)}
-    )
-    return m.select(*REGISTER_INPUT, "priorities", "events")
+    return m.withColumns({"collected_at": id_time(F.col("id")), "priorities": F.array().cast(mk.PRIORITY_ARRAY)})
 
 
-def _register(spark: SparkSession, folder: str) -> DataFrame:
-    return reg.current_register(_register_marks(spark, folder).drop("events"))
+def _register(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """The register with the named columns only, since each one crosses the shuffle."""
+    columns = dict.fromkeys(["id", "collected_at", *reg.REGISTER_KEY, *columns])
+    return reg.current_register(_register_marks(spark, folder).select(*columns))
 
 
 def current_register(spark: SparkSession, folder: str) -> DataFrame:
     """The latest observation of each application."""
-    return _register(spark, folder).select(
-        "office_code", "application_number", "id", "collected_at", "name", "feature", "application_date",
-        "publication_date", "registration_date", "expiry_date", "status_raw", "observations",
-    )
+    shown = ["name", "feature", "application_date", "publication_date", "registration_date", "expiry_date", "status_raw"]
+    return _register(spark, folder, *shown).select(*reg.REGISTER_KEY, "id", "collected_at", *shown, "observations")
 
 
 def search_day(spark: SparkSession, folder: str, key: str = "ApplicationDate", day: str = "2023-03-21") -> DataFrame:
     """Register marks whose ``key`` date equals ``day``."""
-    return reg.search_day(_register(spark, folder), key, day)
+    return reg.search_day(_register(spark, folder, reg.search_column(key)), key, day)
 
 
 def search_range(
     spark: SparkSession, folder: str, key: str = "ApplicationDate", start: str = "2023-01-01", end: str = "2023-12-31"
 ) -> DataFrame:
     """Register marks whose ``key`` date lies within ``[start, end]``."""
-    return reg.search_range(_register(spark, folder), key, start, end)
+    return reg.search_range(_register(spark, folder, reg.search_column(key)), key, start, end)
 
 
 def search_case(spark: SparkSession, folder: str, number: str = "TM20167777700") -> DataFrame:
     """Register marks with the given application number."""
-    return reg.search_case(_register(spark, folder), number)
+    return reg.search_case(_register(spark, folder, "name"), number)
 
 
 def paginate(spark: SparkSession, folder: str, key: str = "ApplicationDate", size: int = 50) -> DataFrame:
     """Page number and position of every register hit of every day search."""
-    return reg.paginate(_register(spark, folder), key, size)
+    return reg.paginate(_register(spark, folder, reg.search_column(key)), key, size)
 
 
 def result_page(
     spark: SparkSession, folder: str, key: str = "ApplicationDate", day: str = "2023-03-21", page: int = 1, size: int = 50
 ) -> DataFrame:
     """Page ``page`` of one day search over the register."""
-    return reg.result_page(_register(spark, folder), key, day, page, size)
+    return reg.result_page(_register(spark, folder, reg.search_column(key)), key, day, page, size)
 
 
 def compute_coverage(spark: SparkSession, folder: str, source: str = "register", column: str = "application_date") -> DataFrame:
     """Per office: count, earliest and latest of a date column, and the last update."""
-    return reg.compute_coverage(_register(spark, folder), source, column)
+    return reg.compute_coverage(_register(spark, folder, column), source, column)
 
 
 def build_coverages(spark: SparkSession, folder: str, clock=None) -> DataFrame:
     """Coverage rows of the register per office and date column."""
-    return reg.coverage_rows(_register(spark, folder), clock)
+    return reg.coverage_rows(_register(spark, folder, *reg.COVERAGE_COLUMNS), clock)
 
 
 def status_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -352,25 +343,25 @@ def status_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def applicant_portfolios(spark: SparkSession, folder: str) -> DataFrame:
     """Per applicant and country: register marks held, classes covered, first filing."""
-    return reg.applicant_portfolios(_register(spark, folder))
+    return reg.applicant_portfolios(_register(spark, folder, "application_date", "applicants", "classifications"))
 
 
 def class_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Register marks per Nice class."""
-    return reg.class_counts(_register(spark, folder))
+    return reg.class_counts(_register(spark, folder, "classifications"))
 
 
 def filings_by_feature_country(spark: SparkSession, folder: str, year: int = 2023) -> DataFrame:
     """Applications filed in ``year`` by feature and first applicant's country."""
-    return reg.filings_by_feature_country(_register(spark, folder), year)
+    return reg.filings_by_feature_country(_register(spark, folder, "application_date", "feature", "applicants"), year)
 
 
 def merge_register(spark: SparkSession, folder: str) -> DataFrame:
-    """The register of imported Mark records merged with the marks built from captures."""
-    imported = wire.import_marks(_t(spark, folder, "wire_records")).where(F.col("reject_reason").isNull())
-    cols = ["id", "collected_at", "office_code", "application_number", "name"]
-    built = _register_marks(spark, folder).select(*cols)
-    return reg.merged_register(imported.select(*cols).unionByName(built))
+    """Merge the imported Mark records, then the marks of captured pages, into a stored register, and return what it holds."""
+    path = f"{scratch_folder(spark, 'register')}/merged"
+    for delivery in (_imported_marks(spark, folder), _page_marks(spark, folder).withColumn("collected_at", id_time(F.col("id")))):
+        stored.merge_register(spark, delivery, path)
+    return stored.read_register(spark, path)
 
 
 def _observed_marks(spark: SparkSession, folder: str) -> DataFrame:
@@ -408,18 +399,28 @@ def compact_register(spark: SparkSession, folder: str) -> DataFrame:
     return stored.read_register(spark, f"{work}/compacted")
 
 
-def register_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Periods over which each application's status, registration number and expiry date held,
-    from two deliveries: the pages, then the JSON records, many of them older."""
-    work = scratch_folder(spark, "history")
+def _dated_states(spark: SparkSession, folder: str) -> list[DataFrame]:
+    """Observations with their status, as two deliveries: the pages, then the JSON records, many of them older."""
     pages = _observed_marks(spark, folder)
     records = wire.import_marks(_t(spark, folder, "wire_records")).where(F.col("reject_reason").isNull())
-    for delivery in (pages, records):
-        rows = delivery.withColumn("status", reg.publication_status(F.col("events")))
-        stored.add_history(spark, rows, work)
+    status = reg.publication_status(F.col("events"))
+    return [delivery.withColumn("status", status).select(*stored.HISTORY_INPUT) for delivery in (pages, records)]
+
+
+def register_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods over which each application's status, registration number and expiry date held, stored delivery by delivery."""
+    work = scratch_folder(spark, "history")
+    for delivery in _dated_states(spark, folder):
+        stored.add_history(spark, delivery, work)
     return stored.read_history(spark, work)
 
 
+def recrawl_plan(spark: SparkSession, folder: str, budget: int = 100, as_of=None) -> DataFrame:
+    """The day on which to look up each application again, those most likely to have changed unseen first."""
+    pages, records = _dated_states(spark, folder)
+    return reg.recrawl_plan(pages.unionByName(records), budget, as_of)
+
+
 def refresh_reports(spark: SparkSession, folder: str, clock=None) -> DataFrame:
     """Store every mark once and count the stored register by class, feature, status, country and year."""
     work = scratch_folder(spark, "reports")
@@ -479,6 +480,22 @@ def reparse_archive(spark: SparkSession, folder: str) -> DataFrame:
     return archive.rebuilt_marks(archive.archived_details(_t(spark, folder, "artifact_files")))
 
 
+def parser_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, the mark fields that vanished from applications that had them before."""
+    return monitoring.parser_drift(pg.detail_pages(_observed_captures(spark, folder)))
+
+
+def uncaptured_marks(spark: SparkSession, folder: str, clock=None) -> DataFrame:
+    """Applications that result pages list but that were never captured, with a case lookup written for each."""
+    results = pg.result_pages(_t(spark, folder, "captures"), ["hits_listed"])
+    captured = _observed_marks(spark, folder).select(*reg.REGISTER_KEY)
+    captured = captured.unionByName(_imported_marks(spark, folder).select(*reg.REGISTER_KEY))
+    # Both written and returned: computed once.
+    rows = materialize(monitoring.uncaptured_marks(results, captured))
+    wl.case_lookups(rows, clock).write.parquet(f"{scratch_folder(spark, 'lookups')}/requests")
+    return rows
+
+
 # --- work lists ----------------------------------------------------------------------------
 
 
@@ -704,6 +721,17 @@ def stream_navigations(spark: SparkSession, folder: str, timeout_seconds: int =
     )
 
 
+def stalled_attempts(spark: SparkSession, folder: str, limit_seconds: int = 12_000) -> DataFrame:
+    """Run the event log through the stall alarms and return those that stand: attempts that exceeded their time limit."""
+    from trademill.streaming import stalls, streams
+
+    work = scratch_folder(spark, "stalls")
+    schema = _t(spark, folder, "navigation_events").schema
+    source = streams.one_file_glob(folder, "navigation_events")
+    stalls.start_stall_alarms(spark, source, schema, f"{work}/out", f"{work}/checkpoint", limit_seconds).awaitTermination()
+    return stalls.read_stalled(spark, f"{work}/out")
+
+
 def stream_marks(spark: SparkSession, folder: str, clock=None) -> DataFrame:
     """Run captures through the streaming marks build and return the final marks table."""
     from trademill.streaming import streams
@@ -782,7 +810,7 @@ def sweep_progress(spark: SparkSession, folder: str) -> DataFrame:
 
 def class_trends(spark: SparkSession, folder: str) -> DataFrame:
     """Register applications per Nice class and month of filing."""
-    return reg.class_trends(_register(spark, folder))
+    return reg.class_trends(_register(spark, folder, "application_date", "classifications"))
 
 
 def image_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -790,7 +818,7 @@ def image_coverage(spark: SparkSession, folder: str) -> DataFrame:
     m = _page_marks(spark, folder).withColumn("collected_at", id_time(F.col("id")))
     m = img.attach_images(
         m.select(*KEY3, "id", "collected_at", "office_code", "application_number", "application_date", "image_url"),
-        img.resolve_image_fetches(_t(spark, folder, "image_fetches")),
+        img.resolve_image_fetches(_t(spark, folder, "image_fetches"), bodies=False),
     )
     return reg.image_coverage(m.drop("image_url", "reproduction", "reproduction_content_type"))
 

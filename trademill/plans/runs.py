@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from trademill.operators import marks as mk
 from trademill.operators import navigations as nav
 from trademill.operators.archive import archived_details, rebuilt_marks, rejected_pages
-from trademill.operators.artifacts import archive_artifacts, failure_exports, write_failure_files
+from trademill.operators.artifacts import archive_artifacts, failure_exports, write_files
 from trademill.operators.pages import CAPTURE_KEY, detail_pages
 from trademill.sources import sinks, wire
 from trademill.sources.tables import materialize, next_version, path_exists, read_table
@@ -128,11 +128,11 @@ def run_archive_artifacts(
 def run_export_failures(spark: SparkSession, folder: str, out: str) -> None:
     """Write the page and screenshot of each request's last failed attempt into ``out``."""
     attempts = nav.attempt_fields(nav.fold_attempts(read_table(spark, folder, "navigation_events"))).where("has_end")
+    files = read_table(spark, folder, "artifact_files")
     exports = failure_exports(
-        attempts.select("id", "attempt", "request_id", "outcome", "content_location", "screenshot_location"),
-        read_table(spark, folder, "artifact_files"),
+        attempts.select("id", "attempt", "request_id", "outcome", "content_location", "screenshot_location"), files
     )
-    write_failure_files(exports, out).write.format("noop").mode("overwrite").save()
+    write_files(exports.join(files.select("path", "content"), "path"), out).write.format("noop").mode("overwrite").save()
 
 
 def run_reparse_archive(spark: SparkSession, folder: str, root: str) -> None:

@@ -24,7 +24,7 @@ from trademill.sources.tables import materialize, next_version, path_exists, rea
 
 REGISTER_COLUMNS = ["office_code", "application_number", "id", "collected_at", "name"]
 REGISTER_SCHEMA = (
-    "office_code string, application_number string, id string, collected_at timestamp, name string, "
+    "office_code string, application_number string, id string, collected_at timestamp, name string, path string, "
     "observations bigint, kind string, id_month int"
 )
 
@@ -50,17 +50,37 @@ def _register_rows(spark: SparkSession, path: str, kind: str) -> DataFrame:
 def merge_register(spark: SparkSession, observations: DataFrame, path: str) -> None:
     """Merge mark observations into the register stored at ``path``.
 
-    Only observations whose id is new are added, as two kinds of rows in one write: ``seen`` holds
-    the ids, ``state`` each key's latest new observation and the number of new ones. A merge reads
+    ``observations`` may name the record that each was loaded from in a column ``path``. Of several
+    records with one id, the one with the greatest path holds, in whatever order they are delivered; they
+    are taken to describe the same application.
+
+    Only what is new is added, as two kinds of rows in one write: ``seen`` holds the ids and their
+    record paths, ``state`` each key's latest new observation and the number of new ids. A merge reads
     the ids of its own months, and writes in proportion to the delivery.
     """
-    rows = observations.select(*REGISTER_COLUMNS).dropDuplicates(["id"]).withColumn("id_month", id_month(F.col("id")))
+    record = F.coalesce("path", F.lit("")) if "path" in observations.columns else F.lit("")
+    rows = one_per_id(observations.select(*REGISTER_COLUMNS, record.alias("path")))
+    rows = rows.withColumns({"id_month": id_month(F.col("id")), "observations": F.lit(1).cast("bigint")})
     if path_exists(spark, path):
         rows = materialize(rows)
         seen = _register_rows(spark, path, "seen").where(F.col("id_month").isin(_months(rows)))
-        rows = rows.join(seen.select("id"), "id", "left_anti")
+        seen = seen.groupBy("id").agg(F.max("path").alias("held"))
+        rows = rows.join(seen, "id", "left").where("held IS NULL OR path > held")
+        rows = rows.withColumn("observations", F.when(F.col("held").isNull(), 1).otherwise(0).cast("bigint")).drop("held")
     # Both kinds of rows are written from it: compute it once.
-    _write_register(reg.merged_register(rows := materialize(rows)), rows.select("id"), path, "append")
+    rows = materialize(rows)
+    _write_register(_latest(rows), rows.select("id", "path"), path, "append")
+
+
+def _latest(rows: DataFrame) -> DataFrame:
+    """Each key's latest observation, with the observations of all its rows; marks without an
+    application number are all kept."""
+    lone = F.when(F.col("application_number").isNull(), F.col("id"))
+    latest = rows.groupBy(*reg.REGISTER_KEY, lone.alias("__lone")).agg(
+        F.max_by(F.struct("id", "collected_at", "name", "path"), F.struct("collected_at", "id", "path")).alias("m"),
+        F.sum("observations").alias("observations"),
+    )
+    return latest.select(*reg.REGISTER_KEY, "m.*", "observations")
 
 
 def _write_register(state: DataFrame, ids: DataFrame, path: str, mode: str) -> None:
@@ -74,12 +94,7 @@ def _write_register(state: DataFrame, ids: DataFrame, path: str, mode: str) -> N
 def read_register(spark: SparkSession, path: str) -> DataFrame:
     """The latest observation and the number of observations of each key; marks without an
     application number are all kept."""
-    lone = F.when(F.col("application_number").isNull(), F.col("id"))
-    latest = _register_rows(spark, path, "state").groupBy(*reg.REGISTER_KEY, lone.alias("__lone")).agg(
-        F.max_by(F.struct("id", "collected_at", "name"), F.struct("collected_at", "id")).alias("m"),
-        F.sum("observations").alias("observations"),
-    )
-    return latest.select(*reg.REGISTER_KEY, "m.*", "observations")
+    return _latest(_register_rows(spark, path, "state")).drop("path")
 
 
 def compact_register(spark: SparkSession, path: str, dest: str) -> None:
@@ -88,7 +103,8 @@ def compact_register(spark: SparkSession, path: str, dest: str) -> None:
     Superseded observations are left out; only their ids go along, so that ``dest`` takes later
     merges, and repeated ones, as ``path`` would.
     """
-    _write_register(read_register(spark, path), _register_rows(spark, path, "seen").select("id"), dest, "error")
+    seen = _register_rows(spark, path, "seen").groupBy("id").agg(F.max("path").alias("path"))
+    _write_register(_latest(_register_rows(spark, path, "state")), seen, dest, "error")
 
 
 # --- history -------------------------------------------------------------------------------

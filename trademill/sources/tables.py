@@ -65,6 +65,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The folders directly below ``path``."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    entries = p.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(p)
+    return [f.getPath().toString() for f in entries if f.isDirectory()]
+
+
 def _versions(spark: SparkSession, path: str) -> list[int]:
     """Numbers of the versions in ``path``, begun ones included."""
     if not path_exists(spark, path):

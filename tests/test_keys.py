@@ -95,6 +95,10 @@ KEYS = {
     "distinct_applicants": ["nice_class", "period"],
     "peak_concurrency": ["run_id", "day"],
     "error_templates": ["error_type", "template"],
+    "parser_drift": ["day", "field"],
+    "recrawl_plan": ["office_code", "application_number"],
+    "uncaptured_marks": ["office_code", "case_number"],
+    "stalled_attempts": ["id", "attempt"],
 }
 
 

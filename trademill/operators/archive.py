@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from collections.abc import Iterator
 
+import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trademill.operators.artifacts import ARTIFACT_PATH, artifact_location, scan_artifacts
+from trademill.operators.artifacts import ARTIFACT_PATH, artifact_location, open_folder, scan_artifacts
 from trademill.operators.marks import marks_of_details, rejects_of_details
 from trademill.operators.pages import detail_pages
 from trademill.sources.tables import subfolders
@@ -25,6 +28,17 @@ def _day_folders(spark: SparkSession, root: str) -> list[str]:
     return days
 
 
+def _empty_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Paths of the empty files below each folder."""
+    for batch in batches:
+        for folder in batch.column("folder").to_pylist():
+            filesystem, base = open_folder(folder)
+            found = filesystem.get_file_info(FileSelector(base, recursive=True))
+            paths = [folder + f.path[len(base):] for f in found if f.is_file and f.size == 0]
+            times = [f.mtime for f in found if f.is_file and f.size == 0]
+            yield pa.RecordBatch.from_arrays([pa.array(paths, pa.string()), pa.array(times, pa.timestamp("us", "UTC"))], ["path", "modificationTime"])
+
+
 def read_archive(
     spark: SparkSession, root: str, env: str | None = None, first: dt.date | None = None, last: dt.date | None = None
 ) -> DataFrame:
@@ -42,7 +56,11 @@ def read_archive(
             wanted.append(folder)
     if not wanted:
         return spark.createDataFrame([], ARCHIVED_FILE)
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(wanted)
+    filled = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(wanted)
+    # Spark's file sources leave out empty files, so those are listed, by the executors.
+    folders = spark.createDataFrame([(f,) for f in wanted], "folder string")
+    empty = folders.mapInArrow(_empty_files, "path string, modificationTime timestamp")
+    return filled.unionByName(empty.select("*", F.lit(0).cast("bigint").alias("length"), F.lit(b"").alias("content")))
 
 
 def archived_files(files: DataFrame) -> DataFrame:

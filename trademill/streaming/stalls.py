@@ -63,7 +63,7 @@ def _judge(spark: SparkSession, batch: DataFrame, version: int, out: str, limit:
     rows = batch.where(F.col("kind").isin("start", "end")).select(
         "id", F.coalesce("attempt", F.lit(0)).cast("smallint").alias("attempt"), "seq", "kind", "ts", "outcome",
         F.coalesce(id_folder(F.col("id")), F.lit("none")).alias("id_day"),
-    )
+    ).persist()
     rows.write.mode("append").partitionBy("id_day").parquet(f"{out}/events")
     starts = rows.where("kind = 'start'").select(*ATTEMPT, "ts", utc_date(F.col("ts")).alias("day"))
     starts.write.mode("append").partitionBy("day").parquet(f"{out}/starts")
@@ -87,6 +87,7 @@ def _judge(spark: SparkSession, batch: DataFrame, version: int, out: str, limit:
     news = attempts.join(_latest(alarms), ATTEMPT, "left").where(changed).drop("held")
     news = news.withColumns({"version": F.lit(version).cast("bigint"), "id_day": id_day})
     news.write.mode("append").partitionBy("id_day").parquet(f"{out}/alarms")
+    rows.unpersist()
     # Last, so that a batch that fails before it is judged again from the same time.
     spark.createDataFrame([(newest, version)], CLOCK).coalesce(1).write.mode("append").parquet(f"{out}/clock")
 

@@ -16,6 +16,8 @@ from trademill.llm.chat import format_examples, read_trained, read_turns, summar
 from trademill.llm.packing import Tokenizer, build_sequences, pack_pieces, plan_best_fit, read_merges, tokenize_pieces
 from trademill.llm.shingle_join import find_similar, similar_documents
 from trademill.llm.vector_search import top_products
+from trademill.operators import components
+from trademill.sources.tables import materialize
 
 
 def best_fit(lengths, capacity):
@@ -156,6 +158,20 @@ def test_join_equals_all_pairs(spark, documents, nothing):
     assert similar_documents(nothing).count() == 0
 
 
+def test_join_never_gathers_a_table_on_the_driver(spark, documents, monkeypatch):
+    plans = []
+
+    def recorded(df):
+        plans.append(df._jdf.queryExecution().sparkPlan().toString())
+        return materialize(df)
+
+    for module in (shingle_join, components):
+        monkeypatch.setattr(module, "materialize", recorded)
+    plans.append(similar_documents(documents, 4, 85)._jdf.queryExecution().sparkPlan().toString())
+    assert any("SortMergeJoin" in p for p in plans)
+    assert not any("Broadcast" in p for p in plans)
+
+
 def test_join_of_long_texts_in_small_parts(spark, monkeypatch):
     monkeypatch.setattr(shingle_join, "VOLUME", 3000)
     rng = np.random.default_rng(3)

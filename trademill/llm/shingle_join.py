@@ -267,7 +267,8 @@ def similar_documents(df: DataFrame, words: int = 5, percent: int = 80, key: str
     Documents are linked when their shingle sets overlap in at least ``percent`` of their union.
     ``n_links`` counts the rows linked with this one, ``component_id`` is the smallest key that can be
     reached over links. Texts that are NULL, empty or blank have no shingles and no links. Every link
-    is found; shingles are told apart by 64-bit hashes.
+    is found; shingles are told apart by 64-bit hashes. All joins merge: their tables grow with the
+    documents, and a broadcast would gather them on the driver.
     """
     rows = materialize(describe_texts(df, words, key, text))
     texts = rows.where("text_id IS NOT NULL").groupBy("text_id").agg(
@@ -281,22 +282,22 @@ def similar_documents(df: DataFrame, words: int = 5, percent: int = 80, key: str
     # Texts that have one of their rarest shared shingles in common fall into one group.
     probes = shared.select("text_id", F.explode(F.slice("shingles", F.lit(1), F.col("probed"))).alias("shingle"))
     hubs = probes.groupBy("shingle").agg(F.min("text_id").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    near = probes.join(hubs, "shingle").where("text_id <> hub").select("text_id", "hub")
+    near = probes.join(hubs.hint("merge"), "shingle").where("text_id <> hub").select("text_id", "hub")
     groups = connected_components(near, "text_id", "hub")
 
     # Groups of many or of very long texts are cut by size, so that sets in other than neighbouring sizes can't
     # be similar. Each size is cut into sides, and each side meets those of its own and of neighbouring sizes.
-    members = groups.withColumnRenamed("node", "text_id").join(texts.drop("first"), "text_id")
+    members = groups.withColumnRenamed("node", "text_id").join(texts.drop("first").hint("merge"), "text_id")
     sides = F.greatest(F.ceil(F.count("*") / GROUP), F.least(F.count("*"), F.ceil(F.sum("volume") / VOLUME)))
-    members = members.join(members.groupBy("component").agg(sides.alias("whole")), "component")
+    members = members.join(members.groupBy("component").agg(sides.alias("whole")).hint("merge"), "component")
     step = log(100 / percent) * (1 + 1e-9) + 1e-6
     members = members.withColumn("size_class", F.when(F.col("whole") > 1, F.floor(F.log("volume") / step)).otherwise(0))
     members = materialize(members.drop("whole"))
     counts = materialize(members.groupBy("component", "size_class").agg(sides.alias("sides")))
     for name, shift in (("smaller", 1), ("larger", -1)):
         near = counts.select("component", (F.col("size_class") + shift).alias("size_class"), F.col("sides").alias(name))
-        members = members.join(near, ["component", "size_class"], "left")
-    members = members.join(counts, ["component", "size_class"]).fillna(0, ["smaller", "larger"])
+        members = members.join(near.hint("merge"), ["component", "size_class"], "left")
+    members = members.join(counts.hint("merge"), ["component", "size_class"]).fillna(0, ["smaller", "larger"])
 
     def places(size_class: Column, n: str) -> Column:
         """One number for each of the ``n`` sides of a size."""
@@ -308,7 +309,7 @@ def similar_documents(df: DataFrame, words: int = 5, percent: int = 80, key: str
     members = members.withColumn("other", F.explode(others)).select(
         "component", "text_id", "documents", "side", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high")
     )
-    members = members.join(shared.drop("probed"), "text_id")
+    members = members.join(shared.drop("probed").hint("merge"), "text_id")
     found = members.groupBy("component", "low", "high").applyInArrow(
         lambda group: _search_group(group, percent), "text_id long, links long, relative long"
     )
@@ -316,10 +317,10 @@ def similar_documents(df: DataFrame, words: int = 5, percent: int = 80, key: str
 
     links = found.groupBy("text_id").agg(F.sum("links").alias("links"))
     related = connected_components(found, "text_id", "relative").withColumnRenamed("node", "text_id")
-    firsts = related.join(texts, "text_id").groupBy("component").agg(F.min("first").alias("component_id"))
-    related = related.join(firsts, "component").join(links, "text_id").drop("component")
-    texts = texts.drop("volume").join(related, "text_id", "left")
-    return rows.join(texts, "text_id", "left").select(
+    firsts = related.join(texts.hint("merge"), "text_id").groupBy("component").agg(F.min("first").alias("component_id"))
+    related = related.join(firsts.hint("merge"), "component").join(links.hint("merge"), "text_id").drop("component")
+    texts = texts.drop("volume").join(related.hint("merge"), "text_id", "left")
+    return rows.join(texts.hint("merge"), "text_id", "left").select(
         F.col("key").alias(key),
         F.col("size").alias("n_shingles"),
         F.coalesce(F.col("links") + F.col("documents") - 1, F.col("documents") - 1, F.lit(0)).alias("n_links"),

@@ -6,12 +6,14 @@ The pages are invented to fit the register's element ids; they are not real port
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from trademill.operators import htmlparse
 from trademill.operators.htmlparse import extract_page
 from trademill.operators.marks import page_marks
 from trademill.operators.pages import classify_pages, pager_links, result_positions
@@ -205,3 +207,48 @@ def test_visibility_rules():
 def test_parser_never_fails_on_tag_soup(parts):
     out = extract_page("".join(parts))
     assert set(out) >= {"title", "raw_application_number", "applicants", "hits_listed"}
+
+
+def outline(node):
+    return node if isinstance(node, str) else (node.tag, node.attrs, node.hidden, [outline(c) for c in joined(node.children)])
+
+
+def joined(children):
+    """Neighbouring texts as one."""
+    out = []
+    for c in children:
+        if isinstance(c, str) and out and isinstance(out[-1], str):
+            out[-1] += c
+        else:
+            out.append(c)
+    return out
+
+
+@settings(max_examples=400, deadline=None)
+@given(
+    st.lists(
+        st.sampled_from(
+            [
+                "<!DOCTYPE html>", "<title>", "</title>", "<table>", "</table>", "<tr>", "<TR>", "</tr>", "<td>", "</td >", "</td>", "<th>",
+                '<div style="display: none">', "<div hidden>", "</div>", '<span id="a&amp;b" name="x>y">', '<span id="&lt" ID="2">', "</span>",
+                "<br/>", "<br>", '<i class="a"/>', "<!-- c -->", "<!-->", "<script>", "</script>", "<textarea>", "&amp", "&nbsp;", "text", " ",
+                "<", ">", "< b>", "</>", "<?x?>",
+            ]
+        ),
+        max_size=25,
+    )
+)
+def test_plainly_written_pages_give_the_same_tree(parts):
+    page = "".join(parts)
+    general = htmlparse._TreeBuilder()
+    general.feed(page)
+    general.close()
+    assert outline(htmlparse.parse_html(page)) == outline(general.tree.root)
+
+
+def test_each_different_tag_is_read_once():
+    htmlparse._plain_tag.cache_clear()
+    for _ in range(3):
+        assert extract_page(DETAIL)["raw_application_number"] == " TM00000042 "
+    read = htmlparse._plain_tag.cache_info()
+    assert 0 < read.misses <= len(set(re.findall("<[^<>]*>", DETAIL))) < read.hits

@@ -75,6 +75,7 @@ def extract_spec(html: str | None, spec: dict) -> tuple[dict, dict]:
             continue
         rows = hp.party_grid_rows(table) if rule.get("rows", "party") == "party" else hp.direct_grid_rows(table)
         grids[name] = [hp.row_cells(r) for r in rows]
+    page.release()
     return fields, grids
 
 

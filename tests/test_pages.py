@@ -232,7 +232,7 @@ def joined(children):
                 "<!DOCTYPE html>", "<title>", "</title>", "<table>", "</table>", "<tr>", "<TR>", "</tr>", "<td>", "</td >", "</td>", "<th>",
                 '<div style="display: none">', "<div hidden>", "</div>", '<span id="a&amp;b" name="x>y">', '<span id="&lt" ID="2">', "</span>",
                 "<br/>", "<br>", '<i class="a"/>', "<!-- c -->", "<!-->", "<script>", "</script>", "<textarea>", "&amp", "&nbsp;", "text", " ",
-                "<", ">", "< b>", "</>", "<?x?>",
+                "<", ">", "< b>", "</>", "<?x?>", "<tr><td>a</td><td></td></tr>", "<tr><th>b &amp; c</th></tr>", "<tr><td>d</td><th>e</th></tr>",
             ]
         ),
         max_size=25,
@@ -252,3 +252,11 @@ def test_each_different_tag_is_read_once():
         assert extract_page(DETAIL)["raw_application_number"] == " TM00000042 "
     read = htmlparse._plain_tag.cache_info()
     assert 0 < read.misses <= len(set(re.findall("<[^<>]*>", DETAIL))) < read.hits
+
+
+def test_plain_rows_are_read_as_a_whole():
+    rows = "".join(f"<tr><td>day {i}</td><td>a &amp; b</td><td></td></tr>" for i in range(50))
+    page = f'<div id="MainContent_divMainTab"><table id="MainContent_ctrlHistoryList_gvHistory"><tr><th>Date</th></tr>{rows}</table></div>'
+    assert extract_page(page)["histories"] == [["Date"], *([f"day {i}", "a & b", ""] for i in range(50))]
+    # An element for each row, none for its cells.
+    assert len(htmlparse.Page(page).all) == 2 + 51

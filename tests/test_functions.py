@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from trademill.functions.dates import find_date_in_text, parse_date_text, parse_timestamp_text
 from trademill.functions.domains import enrich_domains
 from trademill.functions.ids import id_month, id_time, mint_id
-from trademill.functions.text import clean
+from trademill.functions.text import WHITE, WHITE_CHARACTERS, clean, strip_text
 from trademill.functions.timeutil import iso_millis, parse_utc_timestamp
 
 
@@ -112,3 +113,13 @@ def test_utc_results_do_not_depend_on_the_session_zone(spark):
         assert back == 1541322540000000
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_every_white_character_is_trimmed_and_no_other(spark):
+    letters = [chr(n) for n in range(1, 0x11000) if not 0xD800 <= n < 0xE000]
+    texts = spark.createDataFrame(pa.table({"c": letters, "t": [f"{c}{c}a{c}b{c}" for c in letters]}))
+    pattern = rf"\A{WHITE}+|{WHITE}+\z"
+    assert texts.where(strip_text(F.col("t")) != F.regexp_replace("t", pattern, "")).count() == 0
+    assert "".join(r.c for r in texts.where(strip_text(F.col("c")) == "").orderBy("c").collect()) == WHITE_CHARACTERS
+    # Trimmed as a list of characters, since a pattern search of every field took most of a mark's time.
+    assert "regexp" not in str(clean(F.col("t")))

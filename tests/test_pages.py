@@ -260,3 +260,13 @@ def test_plain_rows_are_read_as_a_whole():
     assert extract_page(page)["histories"] == [["Date"], *([f"day {i}", "a & b", ""] for i in range(50))]
     # An element for each row, none for its cells.
     assert len(htmlparse.Page(page).all) == 2 + 51
+
+
+def test_elements_of_text_are_read_as_a_whole():
+    htmlparse._plain_tag.cache_clear()
+    spans = "".join(f'<span id="s{i}">text {i} &amp; more</span>' for i in range(50))
+    page = htmlparse.Page(f"<div>{spans}</div>")
+    assert [n.text() for n in page.tagged("span")] == [f"text {i} & more" for i in range(50)]
+    # Their end tags are not looked up.
+    read = htmlparse._plain_tag.cache_info()
+    assert read.hits + read.misses == 50 + 2

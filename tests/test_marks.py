@@ -116,3 +116,9 @@ def test_groups_become_aligned_parallel_arrays(spark, marks):
     assert record["licensees"] == {"name": [], "identifier": [], "address": [], "country": []}
     assert "status" not in record
     assert isinstance(record["scrape"], dict)
+
+
+def test_a_record_is_parsed_once(spark, tiny):
+    good = wire.import_marks(read_table(spark, tiny, "wire_records"), CLOCK).where("reject_reason IS NULL")
+    plan = good.select("application_number", "applicants")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1

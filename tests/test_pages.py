@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from trademill.operators import htmlparse
 from trademill.operators.htmlparse import extract_page
-from trademill.operators.marks import page_marks
-from trademill.operators.pages import classify_pages, pager_links, result_positions
+from trademill.operators.marks import PAGE_FIELDS, mark_columns, page_marks
+from trademill.operators.pages import DETAIL_COLUMNS, classify_pages, detail_pages, pager_links, result_positions
 
 DETAIL = """<html><head><title>TM00000042 - BLUE HERON</title></head><body>
 <div id="MainContent_divMainTab">
@@ -270,3 +270,43 @@ def test_elements_of_text_are_read_as_a_whole():
     # Their end tags are not looked up.
     read = htmlparse._plain_tag.cache_info()
     assert read.hits + read.misses == 50 + 2
+
+
+def full_page():
+    """An invented page with every field and grid."""
+    texts = [f'<span id="a{ends[0]}" name="a{ends[0]}">12/03/2024</span>' for _, _, ends in htmlparse.TEXT_FIELDS.values()]
+    data = [f'<div id="a{ends[0]}"><div class="data">Word</div></div>' for _, ends in htmlparse.DATA_FIELDS.values()]
+    ids = [f"a_ctrlApplicant_ctrl{role}_gv" for role in ("Applicant", "Agent", "AddressForService", "Owner")] + ["a_ctrlClassif_gvClassifications"]
+    grids = [f'<table id="{i}"><tr><td>one</td><td>two</td><td>three (MY)</td></tr></table>' for i in ids]
+    documents = '<table id="MainContent_ctrlDocumentList_gvDocuments"><tr><td><a href="/get?id=1">img</a></td><td>TM Image</td></tr></table>'
+    history = '<table id="MainContent_ctrlHistoryList_gvHistory"><tr><td>2024-03-12</td><td>Filed</td></tr></table>'
+    status = '<span id="a_lblCurrentStatus">Filed</span>'
+    inner = "".join([*texts, *data, *grids, documents, history, status])
+    return f'<title>A mark</title><div id="MainContent_divMainTab">{inner}</div>'
+
+
+def test_only_the_asked_for_fields_are_read():
+    page, every = full_page(), extract_page(full_page())
+    assert all(every[field] for field in htmlparse.DETAILS)
+    for asked in ((), ("raw_status",), ("classifications", "raw_expiry_date")):
+        some = extract_page(page, asked)
+        assert {f: some[f] for f in htmlparse.DETAILS} == {f: every[f] if f in asked else None for f in htmlparse.DETAILS}
+
+
+def test_mark_columns_are_made_of_the_fields_named_for_them(spark):
+    details = detail_pages(captures(spark, [(full_page(), 1)])).cache()
+    every = mark_columns(details)
+    assert set(every.columns) == set(PAGE_FIELDS)
+
+    def value(marks, column):
+        return marks.select(F.lit(column).alias("column"), F.to_json(F.struct(column)).alias("value"))
+
+    whole = some = None
+    for column, fields in PAGE_FIELDS.items():
+        unread = {f: F.lit(None).cast(details.schema[f].dataType) for f in DETAIL_COLUMNS if f not in (*fields, "title")}
+        one = value(mark_columns(details.withColumns(unread)), column)
+        some = one if some is None else some.union(one)
+        whole = value(every, column) if whole is None else whole.union(value(every, column))
+    whole = {r.column: r.value for r in whole.collect()}
+    assert "{}" not in whole.values()
+    assert {r.column: r.value for r in some.collect()} == whole

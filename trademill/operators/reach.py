@@ -37,7 +37,7 @@ def reachable_requests(requests: DataFrame, captures: DataFrame) -> DataFrame:
     if folder is not None:
         spark.sparkContext.setCheckpointDir(folder)
     keep = [c for c in captures.columns if c not in ("html", "screenshot")]
-    parsed = label_pages(parse_pages(listing_candidates(captures), keep=keep, details=False)).where(F.col("label") == "results")
+    parsed = label_pages(parse_pages(listing_candidates(captures), keep=keep, details=())).where(F.col("label") == "results")
     results = parsed.select(*keep, "pager_links", "pager_span").dropDuplicates(CAPTURE_KEY)
     parent_key, _ = answered_key(F.col("page_number"))
     parent_of = results.select("navigation_id", "attempt", parent_key.alias("parent_key")).dropDuplicates(

@@ -73,7 +73,7 @@ def extract_spec(html: str | None, spec: dict) -> tuple[dict, dict]:
         if table is None:
             grids[name] = []
             continue
-        rows = hp.party_grid_rows(table) if rule.get("rows", "party") == "party" else hp.direct_grid_rows(table)
+        rows = hp.party_grid_rows(table) if rule.get("rows", "party") == "party" else hp.direct_grid_rows(table, page.having("sorted_header"))
         grids[name] = [hp.row_cells(r) for r in rows]
     page.release()
     return fields, grids
